@@ -39,11 +39,11 @@ from layerhouse.schemas import SILVER_SCHEMAS
 Clock = str | dt.datetime | dt.date
 
 
-def _stamp(df: DataFrame, run_ts: Clock, table: str) -> DataFrame:
-    """Add ``dwh_create_date`` and conform to the declared silver schema."""
+def _stamp(df: DataFrame, run_ts: Clock, table: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``dwh_create_date`` and conform to the declared silver schema (plus ``carry``)."""
     out = df.withColumn("dwh_create_date", as_timestamp(run_ts))
     schema = SILVER_SCHEMAS[table]
-    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return out.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields], *carry)
 
 
 def cleanse_customers(bronze: DataFrame) -> DataFrame:
@@ -70,10 +70,11 @@ def silver_customers(bronze: DataFrame, run_ts: Clock) -> DataFrame:
     return _stamp(cleanse_customers(latest), run_ts, "crm_cust_info")
 
 
-def product_columns(bronze: DataFrame, end: str = "prd_end_dt") -> DataFrame:
+def product_columns(bronze: DataFrame, end: str = "prd_end_dt", carry: tuple[str, ...] = ()) -> DataFrame:
     """Row-level product rules applied next to an already derived end column ``end``
     (a timestamp of the next version's start)."""
     return bronze.select(
+        *carry,
         "prd_id",
         category_id("prd_key").alias("cat_id"),
         product_code("prd_key").alias("prd_key"),
@@ -85,15 +86,16 @@ def product_columns(bronze: DataFrame, end: str = "prd_end_dt") -> DataFrame:
     )
 
 
-def silver_products(bronze: DataFrame, run_ts: Clock) -> DataFrame:
+def silver_products(bronze: DataFrame, run_ts: Clock, carry: tuple[str, ...] = ()) -> DataFrame:
     """Product versions with category id, product code, decoded line and validity end.
 
     The end of a version is the day before the next version of the same *raw* key starts
     (ordered by the full start datetime, NULL first; ``prd_id`` settles ties); the current
     version gets NULL.  The source's own end date is ignored.  Costs default to 0.
+    ``carry`` names input columns passed through unchanged after the silver columns.
     """
     with_next = bronze.withColumn("_next_start", next_start("prd_key", "prd_start_dt", ("prd_id",)))
-    return _stamp(product_columns(with_next, "_next_start"), run_ts, "crm_prd_info")
+    return _stamp(product_columns(with_next, "_next_start", carry), run_ts, "crm_prd_info", carry)
 
 
 def cleanse_sales(bronze: DataFrame) -> DataFrame:
