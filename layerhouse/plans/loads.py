@@ -3,7 +3,7 @@
 Every table is replaced whole through ``Warehouse.publish`` (write a new version, validate,
 then swap the catalog location), so a rerun never adds duplicates and a failed load leaves
 the previously published contents in place.  Each table load and each layer gets an audit
-row; the first failure stops the job.
+row, appended when the layer finishes or fails; the first failure stops the job.
 """
 
 from __future__ import annotations
@@ -141,6 +141,7 @@ def load_bronze(
     """
     run_id = run_id or new_run_id()
     results: list[FeedResult] = []
+    entries: list[AuditEntry] = []
     layer_clock = Stopwatch()
     failure: str | None = None
     for feed in feeds:
@@ -154,31 +155,26 @@ def load_bronze(
             result = FeedResult(feed.file_base_name, feed.table, FAILED, error=f"{type(exc).__name__}: {exc}")
         results.append(result)
         status = SUCCEEDED if result.status == LOADED else FAILED
-        record(
-            warehouse,
-            [
-                AuditEntry(
-                    run_id, BRONZE, feed.table, status, result.rows_loaded, clock.seconds(), result.error, clock.started_at
-                )
-            ],
+        entries.append(
+            AuditEntry(
+                run_id, BRONZE, feed.table, status, result.rows_loaded, clock.seconds(), result.error, clock.started_at
+            )
         )
         if result.status == FAILED:
             failure = result.error
-    record(
-        warehouse,
-        [
-            AuditEntry(
-                run_id,
-                BRONZE,
-                None,
-                FAILED if failure else SUCCEEDED,
-                sum(r.rows_loaded for r in results),
-                layer_clock.seconds(),
-                failure,
-                layer_clock.started_at,
-            )
-        ],
+    entries.append(
+        AuditEntry(
+            run_id,
+            BRONZE,
+            None,
+            FAILED if failure else SUCCEEDED,
+            sum(r.rows_loaded for r in results),
+            layer_clock.seconds(),
+            failure,
+            layer_clock.started_at,
+        )
     )
+    record(warehouse, entries)
     return results
 
 
@@ -206,6 +202,7 @@ def load_silver(
     run_id = run_id or new_run_id()
     layer_clock = Stopwatch()
     counts: dict[str, int] = {}
+    entries: list[AuditEntry] = []
     for table in TABLE_ORDER:
         clock = Stopwatch()
         try:
@@ -216,6 +213,7 @@ def load_silver(
             record(
                 warehouse,
                 [
+                    *entries,
                     AuditEntry(run_id, SILVER, table, FAILED, 0, clock.seconds(), message, clock.started_at),
                     AuditEntry(
                         run_id,
@@ -231,15 +229,13 @@ def load_silver(
             )
             raise LoadError(message) from exc
         counts[table] = rows
-        record(warehouse, [AuditEntry(run_id, SILVER, table, SUCCEEDED, rows, clock.seconds(), None, clock.started_at)])
-    record(
-        warehouse,
-        [
-            AuditEntry(
-                run_id, SILVER, None, SUCCEEDED, sum(counts.values()), layer_clock.seconds(), None, layer_clock.started_at
-            )
-        ],
+        entries.append(AuditEntry(run_id, SILVER, table, SUCCEEDED, rows, clock.seconds(), None, clock.started_at))
+    entries.append(
+        AuditEntry(
+            run_id, SILVER, None, SUCCEEDED, sum(counts.values()), layer_clock.seconds(), None, layer_clock.started_at
+        )
     )
+    record(warehouse, entries)
     return counts
 
 
