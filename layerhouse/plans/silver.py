@@ -5,8 +5,9 @@ Each is a pure ``DataFrame -> DataFrame`` function of the bronze table and the r
 * ``run_ts`` stamps ``dwh_create_date`` on every row;
 * ``as_of`` is the instant after which a birthdate counts as "in the future".
 
-Only customers and products shuffle (one exchange each, on the key they group by); the
-other four are single map-only projections.
+Only customers and products shuffle: customers once, on the id they are grouped by;
+products through a range partitioning that splits large keys.  The other four are single
+map-only projections.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from layerhouse.functions import (
     trim_spaces,
 )
 from layerhouse.operators.dedup import drop_null_keys, keep_latest
-from layerhouse.operators.validity import next_start
+from layerhouse.operators.validity import with_next_start
 from layerhouse.schemas import SILVER_SCHEMAS
 
 Clock = str | dt.datetime | dt.date
@@ -91,10 +92,11 @@ def silver_products(bronze: DataFrame, run_ts: Clock, carry: tuple[str, ...] = (
 
     The end of a version is the day before the next version of the same *raw* key starts
     (ordered by the full start datetime, NULL first; ``prd_id`` settles ties); the current
-    version gets NULL.  The source's own end date is ignored.  Costs default to 0.
+    version gets NULL.  Computed with ``with_next_start``, so a key with very many versions
+    (NULL keys included) is spread over many tasks.  The source's own end date is ignored.  Costs default to 0.
     ``carry`` names input columns passed through unchanged after the silver columns.
     """
-    with_next = bronze.withColumn("_next_start", next_start("prd_key", "prd_start_dt", ("prd_id",)))
+    with_next = with_next_start(bronze, "prd_key", "prd_start_dt", "_next_start", ("prd_id",))
     return _stamp(product_columns(with_next, "_next_start", carry), run_ts, "crm_prd_info", carry)
 
 
