@@ -23,19 +23,35 @@ def distinct_values_by_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_column_profile(df: DataFrame, table_name: str, rsd: float = 0.02) -> DataFrame:
+def approx_column_profile(df: DataFrame, table_name: str, lg_config_k: int = 12, salts: int = 32) -> DataFrame:
     """For every string column: estimated distinct non-NULL values and exact NULL count.
 
-    The string columns are unpivoted into (``column_name``, ``value``) pairs and aggregated
-    per column name, so each task keeps one HyperLogLog++ sketch per column and the sketches
-    are merged after a shuffle of a few rows per task.  Memory per column is fixed however
-    many values there are.  ``rsd`` is the sketch's relative standard deviation (0.02 keeps
-    95% of estimates within about 3.3% of the exact count).
+    The string columns are unpivoted into (``column_name``, ``value``) pairs and counted with
+    HyperLogLog sketches in two levels: first per column and value-hash salt (each task keeps
+    one small sketch per group and map-side partial aggregation merges them), then the
+    ``salts`` sketches of each column are unioned.  Memory per column is fixed however many
+    values there are, and no single task merges the sketches of every map task.
+    ``lg_config_k`` = 12 gives a relative standard error of about 1.6%.
     """
     cols = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
     pairs = df.select(*cols).unpivot([], cols, "column_name", "value")
-    return pairs.groupBy("column_name").agg(
-        F.lit(table_name).alias("table_name"),
-        F.approx_count_distinct("value", rsd).cast("long").alias("approx_distinct"),
-        F.count_if(F.col("value").isNull()).cast("long").alias("null_count"),
-    ).select("table_name", "column_name", "approx_distinct", "null_count")
+    # The sketch ignores empty strings; a fixed prefix keeps values distinct and counts ''.
+    counted = F.concat(F.lit("v"), F.col("value"))
+    partial = (
+        pairs.withColumn("_salt", F.pmod(F.xxhash64("value"), F.lit(salts)))
+        .groupBy("column_name", "_salt")
+        .agg(
+            F.hll_sketch_agg(counted, lg_config_k).alias("_sketch"),
+            F.count_if(F.col("value").isNull()).alias("_nulls"),
+        )
+    )
+    return (
+        partial.groupBy("column_name")
+        .agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_nulls").alias("_nulls"))
+        .select(
+            F.lit(table_name).alias("table_name"),
+            "column_name",
+            F.hll_sketch_estimate("_sketch").cast("long").alias("approx_distinct"),
+            F.col("_nulls").cast("long").alias("null_count"),
+        )
+    )
