@@ -48,15 +48,16 @@ def with_next_start(
 ) -> DataFrame:
     """Add column ``out``, the ``next_start`` of every row, safe for keys of any size.
 
-    ``partitions`` is the number of range partitions (default: the session's shuffle
-    partitions); each holds about ``rows / partitions`` rows whatever the key distribution.
+    ``partitions`` fixes the number of range partitions; by default adaptive execution sizes
+    them to its advisory partition size (coalescing only merges neighbouring ranges, so the
+    partitioning stays contiguous).  Each holds about ``rows / partitions`` rows whatever
+    the key distribution.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [key, start, *tie_breakers, "_row_id"]
     ascending = [F.col(c).asc_nulls_first() for c in order]
+    with_id = df.withColumn("_row_id", F.monotonically_increasing_id())
     ranged = (
-        df.withColumn("_row_id", F.monotonically_increasing_id())
-        .repartitionByRange(n, *ascending)
+        (with_id.repartitionByRange(partitions, *ascending) if partitions else with_id.repartitionByRange(*ascending))
         .sortWithinPartitions(*ascending)
         .withColumn("_pos", F.monotonically_increasing_id())
     )

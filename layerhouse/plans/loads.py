@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from layerhouse.plans import quality
 from layerhouse.plans.audit import FAILED, SUCCEEDED, AuditEntry, Stopwatch, record
-from layerhouse.plans.silver import build_silver
+from layerhouse.plans.silver import build_silver, product_keys
 from layerhouse.plans.warehouse import OPS, Warehouse, new_version
 from layerhouse.schemas import (
     BRONZE,
@@ -256,7 +256,7 @@ def write_bronze_report(warehouse: Warehouse, bronze: dict[str, DataFrame], as_o
     tables, so the report describes the inputs whether or not silver has been rebuilt.
     """
     customers = build_silver("crm_cust_info", bronze["crm_cust_info"], run_ts)
-    products = build_silver("crm_prd_info", bronze["crm_prd_info"], run_ts)
+    products = product_keys(bronze["crm_prd_info"])
     report = quality.bronze_quality_report(bronze, customers, products, as_of)
     warehouse.publish(OPS, BRONZE_REPORT, report, REPORT_SCHEMA)
     return warehouse.read(OPS, BRONZE_REPORT)

@@ -125,7 +125,7 @@ def demographics_orphans(demographics: DataFrame, silver_customers: DataFrame) -
 
 
 def unused_categories(categories: DataFrame, silver_products: DataFrame) -> DataFrame:
-    """Category ids that no silver product uses."""
+    """Category ids that no silver product uses (``silver_products`` needs only ``cat_id``)."""
     return find_orphans(categories.select("id"), "id", silver_products, "cat_id")
 
 
@@ -138,7 +138,7 @@ def sales_customer_orphans(sales: DataFrame, silver_customers: DataFrame) -> Dat
 
 
 def sales_product_orphans(sales: DataFrame, silver_products: DataFrame) -> DataFrame:
-    """Sales lines whose product key matches no silver product code."""
+    """Sales lines whose product key matches no silver product code (only ``prd_key`` is read)."""
     return find_orphans(sales.select("sls_ord_num", "sls_prd_key"), "sls_prd_key", silver_products, "prd_key")
 
 
@@ -196,7 +196,10 @@ def bronze_quality_report(
     silver_products: DataFrame,
     as_of: Clock,
 ) -> DataFrame:
-    """Violation counts of every pre-cleansing check, one row per check."""
+    """Violation counts of every pre-cleansing check, one row per check.
+
+    ``silver_products`` needs only the ``cat_id`` column (see ``silver.product_keys``).
+    """
     customers = _keyed_counts(bronze["crm_cust_info"], "cst_id", untrimmed("cst_firstname"), "firstname_whitespace")
     products = (
         bronze["crm_prd_info"]

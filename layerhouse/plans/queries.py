@@ -136,9 +136,13 @@ def check_demographics_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.demographics_orphans(_t(spark, data_dir, "erp_cust_az12"), silver_customers(spark, data_dir))
 
 
+def _silver_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transforms.product_keys(_t(spark, data_dir, "crm_prd_info"))
+
+
 def check_unused_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ids that no silver product uses."""
-    return quality.unused_categories(_t(spark, data_dir, "erp_px_cat_g1v2"), silver_products(spark, data_dir))
+    return quality.unused_categories(_t(spark, data_dir, "erp_px_cat_g1v2"), _silver_product_keys(spark, data_dir))
 
 
 def check_sales_customer_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +152,7 @@ def check_sales_customer_orphans(spark: SparkSession, data_dir: str) -> DataFram
 
 def check_sales_product_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose product key matches no silver product code."""
-    return quality.sales_product_orphans(_t(spark, data_dir, "crm_sales_details"), silver_products(spark, data_dir))
+    return quality.sales_product_orphans(_t(spark, data_dir, "crm_sales_details"), _silver_product_keys(spark, data_dir))
 
 
 def check_product_validity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,6 +87,15 @@ def product_columns(bronze: DataFrame, end: str = "prd_end_dt", carry: tuple[str
     )
 
 
+def product_keys(bronze: DataFrame) -> DataFrame:
+    """The ``cat_id`` and ``prd_key`` columns of ``silver_products``, row for row.
+
+    Both are per-row functions of the raw key, so checks that only need the set of silver
+    product keys read them from here and skip the validity derivation and its shuffles.
+    """
+    return bronze.select(category_id("prd_key").alias("cat_id"), product_code("prd_key").alias("prd_key"))
+
+
 def silver_products(bronze: DataFrame, run_ts: Clock, carry: tuple[str, ...] = ()) -> DataFrame:
     """Product versions with category id, product code, decoded line and validity end.
 

@@ -35,11 +35,17 @@ def _rows(seed, n, hot_share):
     return rows
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 8, 17])
+@pytest.mark.parametrize("partitions", [1, 3, 8, 17, None])
 def test_hot_null_key_split_across_partitions(spark, partitions):
     # Made-up versions: a third of them share the NULL key.
     df = spark.createDataFrame(_rows(7, 600, 0.34), SCHEMA)
-    _compare(df, partitions)
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    saved = spark.conf.get(advisory)
+    spark.conf.set(advisory, "2k")  # many small adaptive partitions when none is fixed
+    try:
+        _compare(df, partitions)
+    finally:
+        spark.conf.set(advisory, saved)
 
 
 def test_single_key_and_identical_rows(spark):
