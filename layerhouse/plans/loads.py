@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -99,19 +100,24 @@ def load_feed(
 ) -> FeedResult:
     """Load one feed into its bronze table; quarantine its rejected lines.
 
-    The accepted rows are written (one scan of the lines) while the number of lines and of
-    rejects is observed; the rejects are appended to the quarantine table.  The new version
-    is published only when the rejects stay within ``max_errors`` (no limit when None).
+    The lines are parsed once and kept (memory, spilling to disk; lost blocks are
+    recomputed): the accepted rows are written while the number of lines and of rejects is
+    observed, and the rejects are appended to the quarantine table from the same parse.
+    The new version is published only when the rejects stay within ``max_errors`` (no
+    limit when None).
     """
-    parsed = parse_feed(feed_data_lines(lines, feed), feed)
-    obs = Observation()
-    observed = parsed.observe(
-        obs, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col(ACCEPTED)).alias("rejected")
-    )
-    path, loaded = warehouse.stage(BRONZE, feed.table, accepted_rows(observed, feed), feed.schema)
-    lines_read, rejected = int(obs.get["lines"]), int(obs.get["rejected"])
-    quarantine = rejected_lines(parsed).withColumn("run_id", F.lit(run_id))
-    warehouse.append(OPS, QUARANTINE_TABLE, quarantine, QUARANTINE_SCHEMA)
+    parsed = parse_feed(feed_data_lines(lines, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        obs = Observation()
+        observed = parsed.observe(
+            obs, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col(ACCEPTED)).alias("rejected")
+        )
+        path, loaded = warehouse.stage(BRONZE, feed.table, accepted_rows(observed, feed), feed.schema)
+        lines_read, rejected = int(obs.get["lines"]), int(obs.get["rejected"])
+        quarantine = rejected_lines(parsed).withColumn("run_id", F.lit(run_id))
+        warehouse.append(OPS, QUARANTINE_TABLE, quarantine, QUARANTINE_SCHEMA)
+    finally:
+        parsed.unpersist()
     if max_errors is not None and rejected > max_errors:
         return FeedResult(
             feed.file_base_name,
