@@ -12,14 +12,16 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def date_from_key(key: Column | str) -> Column:
+def date_from_key(key: Column | str, strict: bool = False) -> Column:
     """Integer ``yyyyMMdd`` key to a date.
 
     The key's decimal text must have exactly eight characters and be a real calendar date;
     0, other lengths, negative keys, impossible dates (``20230230``) and NULL give NULL.
+    With ``strict``, an eight-character key that is not a date fails the query instead.
     """
     text = _c(key).cast("string")
-    return F.when(F.length(text) == 8, F.try_to_date(text, "yyyyMMdd"))
+    parse = F.to_date(text, "yyyyMMdd") if strict else F.try_to_date(text, "yyyyMMdd")
+    return F.when(F.length(text) == 8, parse)
 
 
 def date_key_malformed(key: Column | str) -> Column:

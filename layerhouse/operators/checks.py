@@ -17,15 +17,20 @@ def key_duplicates(df: DataFrame, key: str, count_name: str = "row_count") -> Da
     return counts.where((F.col(count_name) > 1) | F.col(key).isNull())
 
 
-def untrimmed(col: Column | str) -> Column:
-    """True when a value differs from itself with U+0020 spaces removed at both ends (NULL never)."""
+def untrimmed(col: Column | str, sides: str = "both") -> Column:
+    """True when a value differs from itself with U+0020 spaces removed (NULL never).
+
+    ``sides`` is ``"both"``, ``"leading"`` or ``"trailing"``.  ``"leading"`` reproduces
+    comparisons that ignore trailing spaces, as SQL Server's ``=`` does.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return c != F.trim(c)
+    stripped = {"both": F.trim, "leading": F.ltrim, "trailing": F.rtrim}[sides](c)
+    return c != stripped
 
 
-def untrimmed_values(df: DataFrame, col: str) -> DataFrame:
-    """Values of ``col`` with leading or trailing spaces, one row per offending row."""
-    return df.where(untrimmed(col)).select(col)
+def untrimmed_values(df: DataFrame, col: str, sides: str = "both") -> DataFrame:
+    """Values of ``col`` with unwanted spaces, one row per offending row."""
+    return df.where(untrimmed(col, sides)).select(col)
 
 
 def find_orphans(
@@ -34,6 +39,7 @@ def find_orphans(
     parent: DataFrame,
     parent_key: Column | str,
     fold_case: bool = False,
+    null_aware: bool = False,
 ) -> DataFrame:
     """Rows of ``child`` whose ``child_key`` matches no key of ``parent``; repeats kept.
 
@@ -45,7 +51,13 @@ def find_orphans(
     The join itself is a plain anti join: adaptive execution broadcasts the parent keys when
     their measured size is small and otherwise runs a shuffled join whose skewed partitions
     it splits, so a hot child key does not land whole in one task.
+
+    ``null_aware`` gives the exact result of ``child_key NOT IN (parent keys)`` instead: no
+    rows at all once a parent key is NULL, and NULL child keys only when the parent is
+    empty.  Both facts come from one single-row aggregate of the parent.
     """
+    if null_aware:
+        return _not_in(child, child_key, parent, parent_key, fold_case)
     keys = (
         parent.select(match_key(parent_key, fold_case).alias("_parent_key"))
         .where(F.col("_parent_key").isNotNull())
@@ -53,3 +65,13 @@ def find_orphans(
     )
     probe = child.withColumn("_child_key", match_key(child_key, fold_case)).where(F.col("_child_key").isNotNull())
     return probe.join(keys, probe["_child_key"] == keys["_parent_key"], "left_anti").select(*child.columns)
+
+
+def _not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: Column | str, fold_case: bool) -> DataFrame:
+    pk = match_key(parent_key, fold_case)
+    facts = parent.agg(F.count_if(pk.isNull()).alias("nulls"), F.count(F.lit(1)).alias("rows")).first()
+    if facts["nulls"] > 0:
+        return child.limit(0)
+    if facts["rows"] == 0:
+        return child
+    return find_orphans(child, child_key, parent, parent_key, fold_case)

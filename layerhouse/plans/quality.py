@@ -50,10 +50,14 @@ def negative_cost(cost: Column) -> Column:
     return (cost < 0) | cost.isNull()
 
 
-def ordered_late() -> Column:
-    """Ordered after shipping or after falling due, comparing the raw integer keys."""
+def ordered_late(later: tuple[str, ...] = ("sls_ship_dt", "sls_due_dt")) -> Column:
+    """Ordered after any of the ``later`` date keys (shipping and due date by default),
+    comparing the raw integers; a comparison with NULL is not a violation."""
     order = F.col("sls_order_dt")
-    return F.coalesce((order > F.col("sls_ship_dt")) | (order > F.col("sls_due_dt")), F.lit(False))
+    cond = None
+    for c in later:
+        cond = (order > F.col(c)) if cond is None else cond | (order > F.col(c))
+    return F.coalesce(cond, F.lit(False))
 
 
 def inconsistent_sales() -> Column:
@@ -80,12 +84,12 @@ def product_key_duplicates(products: DataFrame) -> DataFrame:
     return key_duplicates(products, "prd_id")
 
 
-def firstname_whitespace(customers: DataFrame) -> DataFrame:
-    return customers.where(untrimmed("cst_firstname")).select("cst_firstname")
+def firstname_whitespace(customers: DataFrame, sides: str = "both") -> DataFrame:
+    return customers.where(untrimmed("cst_firstname", sides)).select("cst_firstname")
 
 
-def product_name_whitespace(products: DataFrame) -> DataFrame:
-    return products.where(untrimmed("prd_nm")).select("prd_nm")
+def product_name_whitespace(products: DataFrame, sides: str = "both") -> DataFrame:
+    return products.where(untrimmed("prd_nm", sides)).select("prd_nm")
 
 
 def negative_costs(products: DataFrame) -> DataFrame:
@@ -99,8 +103,9 @@ def order_date_keys(sales: DataFrame) -> DataFrame:
     )
 
 
-def order_date_sequence(sales: DataFrame) -> DataFrame:
-    return sales.where(ordered_late()).select(*SALES_COLUMNS)
+def order_date_sequence(sales: DataFrame, later: tuple[str, ...] = ("sls_ship_dt", "sls_due_dt")) -> DataFrame:
+    """Sales lines ordered after one of the ``later`` dates, all columns."""
+    return sales.where(ordered_late(later)).select(*SALES_COLUMNS)
 
 
 def sales_consistency(sales: DataFrame) -> DataFrame:

@@ -163,3 +163,38 @@ def test_silver_tables_keep_row_counts_and_declared_schemas(spark, data_root):
             (f.name, f.dataType) for f in SILVER_SCHEMAS[table].fields
         ]
         assert out.count() == read_table(spark, folder, table).count()
+
+
+def test_orphans_default_and_not_in(spark):
+    from layerhouse.operators.checks import find_orphans
+
+    child = spark.createDataFrame([("A",), ("B",), (None,), ("A  ",)], "k STRING")
+
+    def run(parent_keys, null_aware):
+        parent = spark.createDataFrame([(k,) for k in parent_keys], "p STRING")
+        return sorted((r.k for r in find_orphans(child, "k", parent, "p", null_aware=null_aware).collect()), key=repr)
+
+    assert run(["A"], False) == ["B"]
+    assert run(["A", None], False) == ["B"]
+    assert run([], False) == sorted(["A", "A  ", "B"], key=repr)
+    assert run(["A"], True) == ["B"]
+    assert run(["A", None], True) == []
+    assert run([], True) == sorted(["A", "B", None, "A  "], key=repr)
+
+
+def test_whitespace_sides(spark):
+    from layerhouse.operators.checks import untrimmed_values
+
+    df = spark.createDataFrame([(" a",), ("a ",), ("a",), (None,), ("\ta",)], "c STRING")
+    assert sorted(r.c for r in untrimmed_values(df, "c").collect()) == [" a", "a "]
+    assert [r.c for r in untrimmed_values(df, "c", "leading").collect()] == [" a"]
+
+
+def test_strict_date_keys_fail_loudly(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    df = spark.createDataFrame([(20230230,)], "k INT")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        df.select(date_from_key("k", strict=True)).collect()
