@@ -14,7 +14,7 @@ from layerhouse.plans import loads
 from layerhouse.plans.audit import read_audit
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.plans.warehouse import OPS, Warehouse
-from layerhouse.plans.silver import build_silver
+from layerhouse.plans.silver import build_silver, product_attributes
 from layerhouse.schemas import FEEDS, QUARANTINE_SCHEMA, TABLE_ORDER
 from layerhouse.sources.feeds import feed_data_lines, parse_feed, read_feed_lines, rejected_lines
 from layerhouse.sources.tables import read_table
@@ -95,4 +95,6 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_layers()
     bronze = _bronze(spark, data_dir)
     silver = {t: build_silver(t, bronze[t], run_ts(spark), as_of(spark)) for t in TABLE_ORDER}
+    # The report reads only product ids, which silver copies row for row.
+    silver["crm_prd_info"] = product_attributes(bronze["crm_prd_info"])
     return loads.write_silver_report(wh, silver, as_of(spark))

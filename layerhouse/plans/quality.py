@@ -275,7 +275,10 @@ def bronze_quality_report(
 
 
 def silver_quality_report(silver: dict[str, DataFrame], as_of: Clock) -> DataFrame:
-    """Violation counts of the post-cleansing checks, one row per check."""
+    """Violation counts of the post-cleansing checks, one row per check.
+
+    Of the products only ``prd_id`` is read (see ``silver.product_attributes``).
+    """
     customers = _keyed_counts(silver["crm_cust_info"], "cst_id", untrimmed("cst_firstname"), "firstname_whitespace")
     products = key_duplicates(silver["crm_prd_info"], "prd_id").agg(F.count(F.lit(1)).alias("n"))
     sales = silver_sales_consistency(silver["crm_sales_details"]).agg(F.count(F.lit(1)).alias("n"))

@@ -122,8 +122,8 @@ def check_silver_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_silver_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver product version ids that repeat or are NULL."""
-    return quality.product_key_duplicates(silver_products(spark, data_dir))
+    """Silver product version ids that repeat or are NULL (ids are copied row for row)."""
+    return quality.product_key_duplicates(transforms.product_attributes(_t(spark, data_dir, "crm_prd_info")))
 
 
 def check_location_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,8 +240,9 @@ def profile_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_silver_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values left in the standardised silver columns (product line, gender, country)."""
+    products = transforms.product_attributes(_t(spark, data_dir, "crm_prd_info"))
     parts = [
-        distinct_values_by_column(silver_products(spark, data_dir), ["prd_line"]),
+        distinct_values_by_column(products, ["prd_line"]),
         distinct_values_by_column(silver_demographics(spark, data_dir), ["gen"]),
         distinct_values_by_column(silver_locations(spark, data_dir), ["cntry"]),
     ]

@@ -87,13 +87,20 @@ def product_columns(bronze: DataFrame, end: str = "prd_end_dt", carry: tuple[str
     )
 
 
-def product_keys(bronze: DataFrame) -> DataFrame:
-    """The ``cat_id`` and ``prd_key`` columns of ``silver_products``, row for row.
+def product_attributes(bronze: DataFrame) -> DataFrame:
+    """Every column of ``silver_products`` except ``prd_end_dt`` and the stamp, row for row.
 
-    Both are per-row functions of the raw key, so checks that only need the set of silver
-    product keys read them from here and skip the validity derivation and its shuffles.
+    These are per-row functions of the bronze row, so checks and profiles that need only
+    them read them from here and skip the validity derivation and its shuffles.
     """
-    return bronze.select(category_id("prd_key").alias("cat_id"), product_code("prd_key").alias("prd_key"))
+    return product_columns(bronze.withColumn("_no_end", F.lit(None).cast("timestamp_ntz")), "_no_end").drop(
+        "prd_end_dt"
+    )
+
+
+def product_keys(bronze: DataFrame) -> DataFrame:
+    """The ``cat_id`` and ``prd_key`` columns of ``silver_products``, row for row."""
+    return product_attributes(bronze).select("cat_id", "prd_key")
 
 
 def silver_products(bronze: DataFrame, run_ts: Clock, carry: tuple[str, ...] = ()) -> DataFrame:
