@@ -10,5 +10,3 @@ The package is organised the way the data flows:
   bronze and silver loads, audit, quality reports, the full refresh).
 * ``streaming`` – incremental, restart-safe versions of the loads.
 """
-
-__all__ = ["schemas"]

@@ -17,7 +17,7 @@ from layerhouse.sources.feeds import feed_data_lines, ingest_feed, parse_feed, r
 from layerhouse.sources.tables import read_table
 
 
-def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _bronze(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
@@ -26,32 +26,32 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current, cleansed row per CRM customer id."""
-    return transforms.silver_customers(_t(spark, data_dir, "crm_cust_info"), run_ts(spark))
+    return transforms.silver_customers(_bronze(spark, data_dir, "crm_cust_info"), run_ts(spark))
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM product versions with category id, product code, line label and validity end."""
-    return transforms.silver_products(_t(spark, data_dir, "crm_prd_info"), run_ts(spark))
+    return transforms.silver_products(_bronze(spark, data_dir, "crm_prd_info"), run_ts(spark))
 
 
 def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM order lines with real dates and repaired sales and price."""
-    return transforms.silver_sales(_t(spark, data_dir, "crm_sales_details"), run_ts(spark))
+    return transforms.silver_sales(_bronze(spark, data_dir, "crm_sales_details"), run_ts(spark))
 
 
 def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP demographics: prefix stripped, future birthdates nulled, gender standardised."""
-    return transforms.silver_demographics(_t(spark, data_dir, "erp_cust_az12"), run_ts(spark), as_of(spark))
+    return transforms.silver_demographics(_bronze(spark, data_dir, "erp_cust_az12"), run_ts(spark), as_of(spark))
 
 
 def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP locations: hyphen-free ids, country names."""
-    return transforms.silver_locations(_t(spark, data_dir, "erp_loc_a101"), run_ts(spark))
+    return transforms.silver_locations(_bronze(spark, data_dir, "erp_loc_a101"), run_ts(spark))
 
 
 def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """ERP categories copied unchanged and stamped."""
-    return transforms.silver_categories(_t(spark, data_dir, "erp_px_cat_g1v2"), run_ts(spark))
+    return transforms.silver_categories(_bronze(spark, data_dir, "erp_px_cat_g1v2"), run_ts(spark))
 
 
 # ------------------------------------------------------------------------------ ingest
@@ -106,12 +106,12 @@ def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_customer_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze customer ids that repeat or are NULL, with their row counts."""
-    return quality.customer_key_duplicates(_t(spark, data_dir, "crm_cust_info"))
+    return quality.customer_key_duplicates(_bronze(spark, data_dir, "crm_cust_info"))
 
 
 def check_product_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze product version ids that repeat or are NULL, with their row counts."""
-    return quality.product_key_duplicates(_t(spark, data_dir, "crm_prd_info"))
+    return quality.product_key_duplicates(_bronze(spark, data_dir, "crm_prd_info"))
 
 
 def check_silver_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,36 +123,36 @@ def check_silver_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_silver_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver product version ids that repeat or are NULL (ids are copied row for row)."""
-    return quality.product_key_duplicates(transforms.product_attributes(_t(spark, data_dir, "crm_prd_info")))
+    return quality.product_key_duplicates(transforms.product_attributes(_bronze(spark, data_dir, "crm_prd_info")))
 
 
 def check_location_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location customer ids, hyphens removed, that match no silver customer key."""
-    return quality.location_orphans(_t(spark, data_dir, "erp_loc_a101"), silver_customers(spark, data_dir))
+    return quality.location_orphans(_bronze(spark, data_dir, "erp_loc_a101"), silver_customers(spark, data_dir))
 
 
 def check_demographics_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographic customer ids, prefix removed, that match no silver customer key."""
-    return quality.demographics_orphans(_t(spark, data_dir, "erp_cust_az12"), silver_customers(spark, data_dir))
+    return quality.demographics_orphans(_bronze(spark, data_dir, "erp_cust_az12"), silver_customers(spark, data_dir))
 
 
 def _silver_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transforms.product_keys(_t(spark, data_dir, "crm_prd_info"))
+    return transforms.product_keys(_bronze(spark, data_dir, "crm_prd_info"))
 
 
 def check_unused_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category ids that no silver product uses."""
-    return quality.unused_categories(_t(spark, data_dir, "erp_px_cat_g1v2"), _silver_product_keys(spark, data_dir))
+    return quality.unused_categories(_bronze(spark, data_dir, "erp_px_cat_g1v2"), _silver_product_keys(spark, data_dir))
 
 
 def check_sales_customer_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose customer id matches no silver customer."""
-    return quality.sales_customer_orphans(_t(spark, data_dir, "crm_sales_details"), silver_customers(spark, data_dir))
+    return quality.sales_customer_orphans(_bronze(spark, data_dir, "crm_sales_details"), silver_customers(spark, data_dir))
 
 
 def check_sales_product_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose product key matches no silver product code."""
-    return quality.sales_product_orphans(_t(spark, data_dir, "crm_sales_details"), _silver_product_keys(spark, data_dir))
+    return quality.sales_product_orphans(_bronze(spark, data_dir, "crm_sales_details"), _silver_product_keys(spark, data_dir))
 
 
 def check_product_validity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,12 +162,12 @@ def check_product_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_firstname_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze first names with leading or trailing spaces."""
-    return quality.firstname_whitespace(_t(spark, data_dir, "crm_cust_info"))
+    return quality.firstname_whitespace(_bronze(spark, data_dir, "crm_cust_info"))
 
 
 def check_product_name_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze product names with leading or trailing spaces."""
-    return quality.product_name_whitespace(_t(spark, data_dir, "crm_prd_info"))
+    return quality.product_name_whitespace(_bronze(spark, data_dir, "crm_prd_info"))
 
 
 def check_silver_firstname_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,22 +177,22 @@ def check_silver_firstname_whitespace(spark: SparkSession, data_dir: str) -> Dat
 
 def check_negative_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product costs that are negative or missing."""
-    return quality.negative_costs(_t(spark, data_dir, "crm_prd_info"))
+    return quality.negative_costs(_bronze(spark, data_dir, "crm_prd_info"))
 
 
 def check_order_date_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed integer order-date keys (0 shown as NULL)."""
-    return quality.order_date_keys(_t(spark, data_dir, "crm_sales_details"))
+    return quality.order_date_keys(_bronze(spark, data_dir, "crm_sales_details"))
 
 
 def check_order_date_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines ordered after they shipped or fell due, on the raw keys."""
-    return quality.order_date_sequence(_t(spark, data_dir, "crm_sales_details"))
+    return quality.order_date_sequence(_bronze(spark, data_dir, "crm_sales_details"))
 
 
 def check_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct bronze sales lines whose measures disagree or are missing or not positive."""
-    return quality.sales_consistency(_t(spark, data_dir, "crm_sales_details"))
+    return quality.sales_consistency(_bronze(spark, data_dir, "crm_sales_details"))
 
 
 def check_silver_sales_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +202,7 @@ def check_silver_sales_consistency(spark: SparkSession, data_dir: str) -> DataFr
 
 def check_birthdate_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Birthdates before 1924-01-01 or after the run's clock."""
-    return quality.birthdate_range(_t(spark, data_dir, "erp_cust_az12"), as_of(spark))
+    return quality.birthdate_range(_bronze(spark, data_dir, "erp_cust_az12"), as_of(spark))
 
 
 def check_silver_future_birthdates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,32 +215,32 @@ def check_silver_future_birthdates(spark: SparkSession, data_dir: str) -> DataFr
 
 def profile_customer_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw CRM gender code."""
-    return distinct_values(_t(spark, data_dir, "crm_cust_info"), "cst_gender")
+    return distinct_values(_bronze(spark, data_dir, "crm_cust_info"), "cst_gender")
 
 
 def profile_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw product line code."""
-    return distinct_values(_t(spark, data_dir, "crm_prd_info"), "prd_line")
+    return distinct_values(_bronze(spark, data_dir, "crm_prd_info"), "prd_line")
 
 
 def profile_erp_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw ERP gender value."""
-    return distinct_values(_t(spark, data_dir, "erp_cust_az12"), "gen")
+    return distinct_values(_bronze(spark, data_dir, "erp_cust_az12"), "gen")
 
 
 def profile_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct raw country value."""
-    return distinct_values(_t(spark, data_dir, "erp_loc_a101"), "cntry")
+    return distinct_values(_bronze(spark, data_dir, "erp_loc_a101"), "cntry")
 
 
 def profile_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct category and maintenance values of the category table, from one scan."""
-    return distinct_values_by_column(_t(spark, data_dir, "erp_px_cat_g1v2"), ["cat", "maintenance"])
+    return distinct_values_by_column(_bronze(spark, data_dir, "erp_px_cat_g1v2"), ["cat", "maintenance"])
 
 
 def profile_silver_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values left in the standardised silver columns (product line, gender, country)."""
-    products = transforms.product_attributes(_t(spark, data_dir, "crm_prd_info"))
+    products = transforms.product_attributes(_bronze(spark, data_dir, "crm_prd_info"))
     parts = [
         distinct_values_by_column(products, ["prd_line"]),
         distinct_values_by_column(silver_demographics(spark, data_dir), ["gen"]),
@@ -254,7 +254,7 @@ def approx_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze tables; one aggregate (one scan) per table."""
     out = None
     for name in TABLE_ORDER:
-        part = approx_column_profile(_t(spark, data_dir, name), name)
+        part = approx_column_profile(_bronze(spark, data_dir, name), name)
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -264,14 +264,14 @@ def approx_domain_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_sales_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct before-and-after sales and price values of the failing bronze lines."""
-    return quality.preview_sales_repair(_t(spark, data_dir, "crm_sales_details"))
+    return quality.preview_sales_repair(_bronze(spark, data_dir, "crm_sales_details"))
 
 
 def preview_customer_key_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each demographic row's customer id before and after prefix removal."""
-    return quality.preview_customer_key_cleanup(_t(spark, data_dir, "erp_cust_az12"))
+    return quality.preview_customer_key_cleanup(_bronze(spark, data_dir, "erp_cust_az12"))
 
 
 def preview_country_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned location ids with raw and mapped country values."""
-    return quality.preview_country_mapping(_t(spark, data_dir, "erp_loc_a101"))
+    return quality.preview_country_mapping(_bronze(spark, data_dir, "erp_loc_a101"))
