@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layerhouse.operators.profiles import approx_column_profile, distinct_values, distinct_values_by_column
-from layerhouse.plans import quality
+from layerhouse.plans import gold, quality
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.schemas import FEEDS, FEEDS_BY_TABLE, TABLE_ORDER
@@ -275,3 +275,24 @@ def preview_customer_key_cleanup(spark: SparkSession, data_dir: str) -> DataFram
 def preview_country_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cleaned location ids with raw and mapped country values."""
     return quality.preview_country_mapping(_bronze(spark, data_dir, "erp_loc_a101"))
+
+
+# -------------------------------------------------------------------------------- gold
+
+
+def gold_dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: silver customers with ERP birthdate, gender fallback and country."""
+    return gold.dim_customers(
+        silver_customers(spark, data_dir), silver_demographics(spark, data_dir), silver_locations(spark, data_dir)
+    )
+
+
+def gold_dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: the current version of every product with its category."""
+    return gold.dim_products(silver_products(spark, data_dir), silver_categories(spark, data_dir))
+
+
+def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales fact: silver sales lines with the product version valid on the order date."""
+    products = transforms.product_attributes(_bronze(spark, data_dir, "crm_prd_info"))
+    return gold.fact_sales(silver_sales(spark, data_dir), products, silver_customers(spark, data_dir))
