@@ -144,12 +144,20 @@ class Warehouse:
         path = f"{self.root}/{layer}/{table}/data"
         conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         conformed.write.mode("append").parquet(path)
-        name = self.qualified(layer, table)
         if not self.exists(layer, table) or self._location(layer, table) != _normal(path):
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-            self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+            self.register(layer, table, schema, path)
         else:
-            self.spark.catalog.refreshTable(name)
+            self.spark.catalog.refreshTable(self.qualified(layer, table))
+
+    def register(self, layer: str, table: str, schema: StructType, path: str) -> None:
+        """(Re)create the catalog table over ``path`` with the declared schema."""
+        name = self.qualified(layer, table)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+
+    def points_at(self, layer: str, table: str, path: str) -> bool:
+        """True when the table exists and is stored at ``path``."""
+        return self.exists(layer, table) and self._location(layer, table) == _normal(path)
 
     def _location(self, layer: str, table: str) -> str:
         rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()

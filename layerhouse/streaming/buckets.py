@@ -28,14 +28,31 @@ def with_bucket(schema: StructType) -> StructType:
     return StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
 
 
-def create_bucketed(warehouse: Warehouse, layer: str, table: str, schema: StructType) -> None:
-    """(Re)create an empty table partitioned by ``key_bucket``."""
+def create_partitioned(
+    warehouse: Warehouse, layer: str, table: str, schema: StructType, column: str, path: str | None = None
+) -> None:
+    """(Re)create an empty table of ``schema`` plus an INT/BIGINT partition ``column``.
+
+    ``schema`` must already end with ``column``.
+    """
     name = warehouse.qualified(layer, table)
-    path = warehouse.version_path(layer, table)
-    warehouse.spark.createDataFrame([], with_bucket(schema)).write.partitionBy(BUCKET).parquet(path)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in with_bucket(schema).fields)
+    path = path or warehouse.version_path(layer, table)
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString().upper()}" for f in schema.fields)
     warehouse.spark.sql(f"DROP TABLE IF EXISTS {name}")
-    warehouse.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({BUCKET}) LOCATION '{path}'")
+    warehouse.spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({column}) LOCATION '{path}'")
+
+
+def point_partition(warehouse: Warehouse, layer: str, table: str, column: str, value: int, path: str) -> None:
+    """Make partition ``column=value`` of the table read ``path`` (added if missing)."""
+    name = warehouse.qualified(layer, table)
+    spark = warehouse.spark
+    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({column}={value}) LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} PARTITION ({column}={value}) SET LOCATION '{path}'")
+
+
+def create_bucketed(warehouse: Warehouse, layer: str, table: str, schema: StructType) -> None:
+    """(Re)create an empty table partitioned by ``key_bucket``."""
+    create_partitioned(warehouse, layer, table, with_bucket(schema), BUCKET)
 
 
 def touched_buckets(df: DataFrame) -> list[int]:
@@ -56,11 +73,7 @@ def replace_buckets(
     path = f"{warehouse.root}/{layer}/{table}/v={new_version()}"
     conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in with_bucket(schema).fields])
     conformed.write.partitionBy(BUCKET).parquet(path)
-    name = warehouse.qualified(layer, table)
-    spark = warehouse.spark
     for b in buckets:
-        part = f"{path}/{BUCKET}={b}"
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION ({BUCKET}={b}) LOCATION '{part}'")
-        spark.sql(f"ALTER TABLE {name} PARTITION ({BUCKET}={b}) SET LOCATION '{part}'")
-    spark.catalog.refreshTable(name)
+        point_partition(warehouse, layer, table, BUCKET, b, f"{path}/{BUCKET}={b}")
+    warehouse.spark.catalog.refreshTable(warehouse.qualified(layer, table))
 

@@ -18,13 +18,15 @@ from layerhouse.functions import as_timestamp
 from layerhouse.operators.dedup import drop_null_keys, keep_latest
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.warehouse import OPS, Warehouse, new_version, work_root
-from layerhouse.schemas import BRONZE, BRONZE_SCHEMAS, FEEDS_BY_TABLE, SILVER, SILVER_SCHEMAS
+from layerhouse.schemas import BRONZE, BRONZE_SCHEMAS, FEEDS_BY_TABLE, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS
 from layerhouse.sources.feeds import LINE_COLUMNS, accepted_rows, feed_data_lines, parse_feed, rejected_lines
 from layerhouse.sources.tables import stream_table
 from layerhouse.streaming.buckets import (
     BUCKET,
     bucket_of,
     create_bucketed,
+    create_partitioned,
+    point_partition,
     read_buckets,
     replace_buckets,
     touched_buckets,
@@ -56,17 +58,28 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
 
 # --------------------------------------------------------------------------- silver sales
 
+SALES_STREAM_FOLDER = "stream"
+STREAM_QUARANTINE = "stream_quarantine"
+
 
 def silver_sales_stream(
-    sales: DataFrame, sink: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+    sales: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Cleanse streamed sales lines row by row and append them to ``sink``.
+    """Cleanse streamed sales lines row by row and append them to ``silver.crm_sales_details``.
 
-    The file sink commits each micro-batch in its metadata log, so a restarted query neither
-    loses nor repeats lines.  ``dwh_create_date`` is the micro-batch's timestamp.
+    The table reads the folder of an exactly-once file sink, which commits each micro-batch
+    in its log: a restarted query neither loses nor repeats lines, and readers never see a
+    half-written batch.  ``dwh_create_date`` is the micro-batch's timestamp.
     """
-    cleansed = transforms.cleanse_sales(sales).withColumn("dwh_create_date", F.localtimestamp())
     schema = SILVER_SCHEMAS["crm_sales_details"]
+    sink = f"{warehouse.root}/{SILVER}/crm_sales_details/{SALES_STREAM_FOLDER}"
+    if not warehouse.points_at(SILVER, "crm_sales_details", sink):
+        warehouse.register(SILVER, "crm_sales_details", schema, sink)
+    cleansed = transforms.cleanse_sales(sales).withColumn("dwh_create_date", F.localtimestamp())
     out = cleansed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     writer = out.writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, available_now, processing_time).start(sink)
@@ -77,25 +90,41 @@ def silver_sales_stream(
 
 def sales_lines_stream(
     lines: DataFrame,
-    bronze_sink: str,
-    quarantine_sink: str,
+    warehouse: Warehouse,
     checkpoint: str,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
     """Parse streamed extract lines of the sales feed into typed bronze rows.
 
-    Accepted rows go to ``bronze_sink`` and rejected lines to ``quarantine_sink``, each
-    micro-batch into its own ``batch_id=<n>`` folder written with overwrite, so a batch
-    replayed after a failure replaces its own earlier output instead of adding to it.
+    Accepted rows are appended to ``bronze.crm_sales_details`` and rejected lines to
+    ``ops.stream_quarantine``, both partitioned by ``batch_id``.  Each attempt at a batch
+    writes a new folder and then points the batch's partition at it, so readers see a batch
+    whole or not at all, and a batch replayed after a failure replaces its earlier output
+    instead of adding to it.
     """
     feed = FEEDS_BY_TABLE["crm_sales_details"]
+    bronze_schema = StructType([*feed.schema.fields, StructField(BATCH_ID, LongType(), True)])
+    quarantine_schema = StructType(
+        [*[f for f in QUARANTINE_SCHEMA.fields if f.name != "run_id"], StructField(BATCH_ID, LongType(), True)]
+    )
+    if not warehouse.exists(BRONZE, "crm_sales_details") or BATCH_ID not in warehouse.read(
+        BRONZE, "crm_sales_details"
+    ).columns:
+        create_partitioned(warehouse, BRONZE, "crm_sales_details", bronze_schema, BATCH_ID)
+    if not warehouse.exists(OPS, STREAM_QUARANTINE):
+        create_partitioned(warehouse, OPS, STREAM_QUARANTINE, quarantine_schema, BATCH_ID)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(feed_data_lines(batch.select(*LINE_COLUMNS), feed), feed).persist()
         try:
-            accepted_rows(parsed, feed).write.mode("overwrite").parquet(f"{bronze_sink}/{BATCH_ID}={batch_id}")
-            rejected_lines(parsed).write.mode("overwrite").parquet(f"{quarantine_sink}/{BATCH_ID}={batch_id}")
+            for layer, table, rows in (
+                (BRONZE, "crm_sales_details", accepted_rows(parsed, feed)),
+                (OPS, STREAM_QUARANTINE, rejected_lines(parsed)),
+            ):
+                path = f"{warehouse.root}/{layer}/{table}/{BATCH_ID}={batch_id}/v={new_version()}"
+                rows.write.parquet(path)
+                point_partition(warehouse, layer, table, BATCH_ID, batch_id, path)
         finally:
             parsed.unpersist()
 
@@ -204,27 +233,18 @@ def _checkpoint(spark: SparkSession, job: str) -> str:
 def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales table through the silver rules; the appended silver rows."""
     wh = Warehouse.fresh(spark, "stream_silver_sales")
-    sink = f"{wh.root}/{SILVER}/crm_sales_details/stream"
-    query = silver_sales_stream(stream_table(spark, data_dir, "crm_sales_details"), sink, _checkpoint(spark, "sales"))
-    query.awaitTermination()
-    return spark.read.schema(SILVER_SCHEMAS["crm_sales_details"]).parquet(sink)
+    wh.create_layers()
+    silver_sales_stream(stream_table(spark, data_dir, "crm_sales_details"), wh, _checkpoint(spark, "sales")).awaitTermination()
+    return wh.read(SILVER, "crm_sales_details")
 
 
 def stream_ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw extract lines into typed bronze sales rows; the accepted rows."""
     wh = Warehouse.fresh(spark, "stream_ingest_feed_lines")
-    bronze_sink = f"{wh.root}/{BRONZE}/crm_sales_details/stream"
-    quarantine_sink = f"{wh.root}/{OPS}/quarantine/stream"
+    wh.create_layers()
     lines = stream_table(spark, data_dir, "feed_lines", schema=FEED_LINES_SCHEMA)
-    query = sales_lines_stream(lines, bronze_sink, quarantine_sink, _checkpoint(spark, "sales-lines"))
-    query.awaitTermination()
-    return read_batches(spark, bronze_sink, BRONZE_SCHEMAS["crm_sales_details"])
-
-
-def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Rows written by a ``batch_id``-foldered stream sink, in the declared columns."""
-    full = StructType([*schema.fields, StructField(BATCH_ID, LongType(), True)])
-    return spark.read.schema(full).parquet(path).select(*schema.fieldNames())
+    sales_lines_stream(lines, wh, _checkpoint(spark, "sales-lines")).awaitTermination()
+    return wh.read(BRONZE, "crm_sales_details").select(*BRONZE_SCHEMAS["crm_sales_details"].fieldNames())
 
 
 def stream_latest_customers(spark: SparkSession, data_dir: str) -> DataFrame:

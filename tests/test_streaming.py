@@ -53,17 +53,18 @@ def _run(start, drops, path, checkpoint):
 
 def test_silver_sales_stream_survives_restarts_and_replays(spark, odd, scratch_dir):
     path, drops = _drop_files(spark, odd, "crm_sales_details", scratch_dir, 4)
-    sink = os.path.join(scratch_dir, "silver_sales")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.create_layers()
     checkpoint = os.path.join(scratch_dir, "ck")
 
     def start(ck):
         source = stream_table(spark, scratch_dir, "crm_sales_details", max_files_per_trigger=1)
-        return streams.silver_sales_stream(source, sink, ck)
+        return streams.silver_sales_stream(source, wh, ck)
 
     _run(start, drops, path, checkpoint)
     _forget_last_commit(checkpoint)
     start(checkpoint).awaitTermination()
-    got = spark.read.parquet(sink).drop("dwh_create_date")
+    got = wh.read(SILVER, "crm_sales_details").drop("dwh_create_date")
     _same(got, queries.silver_sales(spark, odd).drop("dwh_create_date"))
 
 
@@ -109,19 +110,19 @@ def test_sales_lines_stream_quarantines_and_survives_replays(spark, data_root, s
     lines = read_table(spark, small, "feed_lines", schema=streams.FEED_LINES_SCHEMA)
     path = os.path.join(scratch_dir, "feed_lines.parquet")
     drops = [lines.where(F.pmod(F.col("line_no"), F.lit(3)) == p) for p in range(3)]
-    bronze = os.path.join(scratch_dir, "bronze")
-    quarantine = os.path.join(scratch_dir, "quarantine")
+    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh.create_layers()
     checkpoint = os.path.join(scratch_dir, "ck")
 
     def start(ck):
         source = stream_table(spark, scratch_dir, "feed_lines", schema=streams.FEED_LINES_SCHEMA, max_files_per_trigger=1)
-        return streams.sales_lines_stream(source, bronze, quarantine, ck)
+        return streams.sales_lines_stream(source, wh, ck)
 
     _run(start, drops, path, checkpoint)
     _forget_last_commit(checkpoint)
     start(checkpoint).awaitTermination()
-    got = streams.read_batches(spark, bronze, BRONZE_SCHEMAS["crm_sales_details"])
+    got = wh.read("bronze", "crm_sales_details").select(*BRONZE_SCHEMAS["crm_sales_details"].fieldNames())
     _same(got, queries.ingest_sales_details_csv(spark, small))
-    rejected = spark.read.parquet(quarantine).drop("batch_id")
+    rejected = wh.read("ops", streams.STREAM_QUARANTINE).drop("batch_id")
     expected_rejects = queries.rejected_feed_lines(spark, small).where(F.col("file_name").endswith("sales_details.csv"))
     _same(rejected, expected_rejects)
