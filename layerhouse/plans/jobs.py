@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from layerhouse.plans import loads
 from layerhouse.plans.audit import read_audit
@@ -17,7 +18,7 @@ from layerhouse.plans.warehouse import OPS, Warehouse
 from layerhouse.plans.silver import build_silver, product_attributes
 from layerhouse.schemas import FEEDS, QUARANTINE_SCHEMA, TABLE_ORDER
 from layerhouse.sources.feeds import feed_data_lines, parse_feed, read_feed_lines, rejected_lines
-from layerhouse.sources.tables import read_table
+from layerhouse.sources.tables import read_table, table_path
 
 #: Rejected lines a feed may have before the bronze load fails it.
 DEFAULT_MAX_ERRORS = 10
@@ -28,9 +29,16 @@ def _bronze(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def create_layer_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create both layers and their twelve empty tables; list every declared column."""
-    del data_dir  # the layout is declared, not read from data
-    return loads.create_layer_tables(Warehouse.fresh(spark, "create_layer_tables"))
+    """Create both layers and their twelve empty tables; list every declared column.
+
+    Bronze tables take the column names, order and types of the given tables (read from
+    the Parquet footers, no data is scanned); silver layouts follow by the silver rules.
+    """
+    given = {}
+    for table in TABLE_ORDER:
+        schema = spark.read.parquet(table_path(data_dir, table)).schema
+        given[table] = StructType([StructField(f.name, f.dataType, True) for f in schema.fields])
+    return loads.create_layer_tables(Warehouse.fresh(spark, "create_layer_tables"), given)
 
 
 def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from layerhouse.schemas import (
     SILVER_SCHEMAS,
     TABLE_ORDER,
     Feed,
+    silver_schema,
 )
 from layerhouse.sources.feeds import ACCEPTED, accepted_rows, feed_data_lines, parse_feed, rejected_lines
 
@@ -50,15 +51,19 @@ def new_run_id() -> str:
 # ---------------------------------------------------------------------- layer tables
 
 
-def create_layer_tables(warehouse: Warehouse) -> DataFrame:
+def create_layer_tables(warehouse: Warehouse, bronze_schemas: dict[str, StructType] | None = None) -> DataFrame:
     """Create the layers if missing and (re)create all twelve tables empty.
 
-    Returns one row per column of each table as the catalog now declares it:
-    ``layer``, ``table_name``, ``position`` (1-based), ``column_name``, ``data_type``.
+    ``bronze_schemas`` gives the bronze layouts (default: the declared ones); the silver
+    layouts follow from them by the silver rules.  Returns one row per column of each table
+    as the catalog now declares it: ``layer``, ``table_name``, ``position`` (1-based),
+    ``column_name``, ``data_type``.
     """
+    bronze_schemas = bronze_schemas or BRONZE_SCHEMAS
+    silver_schemas = {t: silver_schema(t, bronze_schemas[t]) for t in TABLE_ORDER}
     warehouse.create_layers()
     listing = []
-    for layer, schemas in ((BRONZE, BRONZE_SCHEMAS), (SILVER, SILVER_SCHEMAS)):
+    for layer, schemas in ((BRONZE, bronze_schemas), (SILVER, silver_schemas)):
         for table in TABLE_ORDER:
             warehouse.create_empty(layer, table, schemas[table])
             for pos, (name, dtype) in enumerate(warehouse.columns(layer, table), start=1):

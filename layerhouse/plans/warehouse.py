@@ -133,9 +133,12 @@ class Warehouse:
         return rows
 
     def create_empty(self, layer: str, table: str, schema: StructType) -> None:
-        """Drop the table and create it again, empty, with the declared schema."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
-        self.publish(layer, table, self.spark.createDataFrame([], schema), schema)
+        """Drop the table and create it again, empty, with the declared schema.
+
+        The table points at a new version folder that holds nothing yet, so files of earlier
+        versions are never read again (and never deleted).
+        """
+        self.register(layer, table, schema, self.version_path(layer, table))
 
     # ------------------------------------------------------------------ append-only
 

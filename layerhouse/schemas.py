@@ -82,31 +82,31 @@ BRONZE_SCHEMAS: dict[str, StructType] = {
 AUDIT_COLUMN = StructField("dwh_create_date", TimestampNTZType(), True)
 
 
-def _silver(name: str, overrides: dict[str, DataType], after: dict[str, StructField] | None = None) -> StructType:
+#: Per table, the silver rule's column changes: new types, and columns added after another.
+SILVER_TYPE_CHANGES: dict[str, dict[str, DataType]] = {
+    "crm_prd_info": {"prd_start_dt": DateType(), "prd_end_dt": DateType()},
+    "crm_sales_details": {"sls_order_dt": DateType(), "sls_ship_dt": DateType(), "sls_due_dt": DateType()},
+}
+SILVER_ADDED_COLUMNS: dict[str, dict[str, StructField]] = {
+    "crm_prd_info": {"prd_id": StructField("cat_id", StringType(), True)},
+}
+
+
+def silver_schema(table: str, bronze: StructType) -> StructType:
+    """The silver layout of ``table`` given its bronze layout: the same columns, with the
+    rule's type changes and added columns, all nullable, then ``dwh_create_date``."""
+    changes = SILVER_TYPE_CHANGES.get(table, {})
+    added = SILVER_ADDED_COLUMNS.get(table, {})
     fields: list[StructField] = []
-    for f in BRONZE_SCHEMAS[name].fields:
-        fields.append(StructField(f.name, overrides.get(f.name, f.dataType), True))
-        if after and f.name in after:
-            fields.append(after[f.name])
+    for f in bronze.fields:
+        fields.append(StructField(f.name, changes.get(f.name, f.dataType), True))
+        if f.name in added:
+            fields.append(added[f.name])
     fields.append(AUDIT_COLUMN)
     return StructType(fields)
 
 
-SILVER_SCHEMAS: dict[str, StructType] = {
-    "crm_cust_info": _silver("crm_cust_info", {}),
-    "crm_prd_info": _silver(
-        "crm_prd_info",
-        {"prd_start_dt": DateType(), "prd_end_dt": DateType()},
-        after={"prd_id": StructField("cat_id", StringType(), True)},
-    ),
-    "crm_sales_details": _silver(
-        "crm_sales_details",
-        {"sls_order_dt": DateType(), "sls_ship_dt": DateType(), "sls_due_dt": DateType()},
-    ),
-    "erp_cust_az12": _silver("erp_cust_az12", {}),
-    "erp_loc_a101": _silver("erp_loc_a101", {}),
-    "erp_px_cat_g1v2": _silver("erp_px_cat_g1v2", {}),
-}
+SILVER_SCHEMAS: dict[str, StructType] = {t: silver_schema(t, s) for t, s in BRONZE_SCHEMAS.items()}
 
 TABLE_ORDER = (
     "crm_cust_info",

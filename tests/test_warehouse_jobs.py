@@ -26,8 +26,11 @@ def _bronze(spark, folder):
     return {t: read_table(spark, folder, t) for t in TABLE_ORDER}
 
 
-def test_create_layer_tables_lists_declared_columns(spark):
-    listing = {(r.layer, r.table_name, r.position): (r.column_name, r.data_type) for r in jobs.create_layer_tables(spark, "").collect()}
+def test_create_layer_tables_lists_declared_columns(spark, small):
+    listing = {
+        (r.layer, r.table_name, r.position): (r.column_name, r.data_type)
+        for r in jobs.create_layer_tables(spark, small).collect()
+    }
     assert len(listing) == 71
     assert listing[(SILVER, "crm_prd_info", 2)] == ("cat_id", "STRING")
     assert listing[(SILVER, "crm_prd_info", 7)] == ("prd_start_dt", "DATE")
