@@ -20,8 +20,8 @@ def key_duplicates(df: DataFrame, key: str, count_name: str = "row_count") -> Da
 def untrimmed(col: Column | str, sides: str = "both") -> Column:
     """True when a value differs from itself with U+0020 spaces removed (NULL never).
 
-    ``sides`` is ``"both"``, ``"leading"`` or ``"trailing"``.  ``"leading"`` reproduces
-    comparisons that ignore trailing spaces, as SQL Server's ``=`` does.
+    ``sides`` is ``"both"``, ``"leading"`` or ``"trailing"``; ``"leading"`` suits data whose
+    consumers compare strings ignoring trailing spaces.
     """
     c = F.col(col) if isinstance(col, str) else col
     stripped = {"both": F.trim, "leading": F.ltrim, "trailing": F.rtrim}[sides](c)
