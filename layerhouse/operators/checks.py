@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from layerhouse.functions.keys import match_key
 
 
-def key_duplicates(df: DataFrame, key: str, count_name: str = "row_count") -> DataFrame:
+def key_duplicates(df: DataFrame, key: str, count_name: str = "row_count", fold: bool = False) -> DataFrame:
     """Each ``key`` value occurring more than once, plus NULL if it occurs at all, with its row count.
 
-    A grouped count: partial aggregation on the map side keeps hot keys cheap.
+    Keys compare exactly; ``fold`` compares string keys on ``upper(rtrim(key))`` instead, so
+    case and padding variants count as one key.  A grouped count: partial aggregation on
+    the map side keeps hot keys cheap.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(count_name))
+    grouping = match_key(key, fold_case=True).alias(key) if fold else F.col(key)
+    counts = df.groupBy(grouping).agg(F.count(F.lit(1)).alias(count_name))
     return counts.where((F.col(count_name) > 1) | F.col(key).isNull())
 
 

@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 
-def distinct_values(df: DataFrame, col: str) -> DataFrame:
-    """Every distinct value of ``col``, NULL included once, compared exactly as stored."""
+def distinct_values(df: DataFrame, col: str, fold: bool = False) -> DataFrame:
+    """Every distinct value of ``col``, NULL included once, compared exactly as stored.
+
+    ``fold`` lists ``upper(rtrim(col))`` instead, merging case and padding variants.
+    """
+    if fold:
+        return df.select(F.upper(F.rtrim(F.col(col))).alias(col)).distinct()
     return df.select(col).distinct()
 
 

@@ -198,3 +198,15 @@ def test_strict_date_keys_fail_loudly(spark):
     df = spark.createDataFrame([(20230230,)], "k INT")
     with pytest.raises((PySparkException, Py4JJavaError)):
         df.select(date_from_key("k", strict=True)).collect()
+
+
+def test_folded_keys_and_profiles(spark):
+    from layerhouse.operators.checks import key_duplicates
+    from layerhouse.operators.profiles import distinct_values
+
+    # Made-up keys with case and padding variants.
+    df = spark.createDataFrame([("ab",), ("AB ",), ("Ab",), ("cd",), (None,)], "k STRING")
+    assert sorted((r.k, r.row_count) for r in key_duplicates(df, "k").collect() if r.k) == []
+    folded = {r.k: r.row_count for r in key_duplicates(df, "k", fold=True).collect()}
+    assert folded == {"AB": 3, None: 1}
+    assert sorted(r.k for r in distinct_values(df, "k", fold=True).collect() if r.k) == ["AB", "CD"]
