@@ -62,12 +62,16 @@ def create_layer_tables(warehouse: Warehouse, bronze_schemas: dict[str, StructTy
     bronze_schemas = bronze_schemas or BRONZE_SCHEMAS
     silver_schemas = {t: silver_schema(t, bronze_schemas[t]) for t in TABLE_ORDER}
     warehouse.create_layers()
+    layouts = [
+        (layer, table, schemas[table])
+        for layer, schemas in ((BRONZE, bronze_schemas), (SILVER, silver_schemas))
+        for table in TABLE_ORDER
+    ]
+    warehouse.create_empty(layouts)
     listing = []
-    for layer, schemas in ((BRONZE, bronze_schemas), (SILVER, silver_schemas)):
-        for table in TABLE_ORDER:
-            warehouse.create_empty(layer, table, schemas[table])
-            for pos, (name, dtype) in enumerate(warehouse.columns(layer, table), start=1):
-                listing.append((layer, table, pos, name, dtype))
+    for layer, table, _ in layouts:
+        for pos, (name, dtype) in enumerate(warehouse.columns(layer, table), start=1):
+            listing.append((layer, table, pos, name, dtype))
     schema = "layer STRING, table_name STRING, position INT, column_name STRING, data_type STRING"
     return warehouse.spark.createDataFrame(listing, schema)
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -132,13 +133,22 @@ class Warehouse:
         self.commit(layer, table, path, schema, rows)
         return rows
 
-    def create_empty(self, layer: str, table: str, schema: StructType) -> None:
-        """Drop the table and create it again, empty, with the declared schema.
+    def create_empty(self, tables: list[tuple[str, str, StructType]]) -> None:
+        """Drop each (layer, table, schema) and create it again, empty, with that schema.
 
-        The table points at a new version folder that holds nothing yet, so files of earlier
-        versions are never read again (and never deleted).
+        Each table points at a new version folder holding only a schema-bearing empty file,
+        so files of earlier versions are never read again (and never deleted).  The small
+        writes run as concurrent Spark jobs.
         """
-        self.register(layer, table, schema, self.version_path(layer, table))
+        paths = [self.version_path(layer, table) for layer, table, _ in tables]
+
+        def write(i: int) -> None:
+            self.spark.createDataFrame([], tables[i][2]).coalesce(1).write.parquet(paths[i])
+
+        with ThreadPoolExecutor(max_workers=min(8, max(1, len(tables)))) as pool:
+            list(pool.map(write, range(len(tables))))
+        for (layer, table, schema), path in zip(tables, paths):
+            self.register(layer, table, schema, path)
 
     # ------------------------------------------------------------------ append-only
 
