@@ -83,23 +83,25 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def fact_validity(products: DataFrame) -> DataFrame:
-    """Per product code: (code, ``prd_id``, ``valid_from``, ``valid_to``) with disjoint intervals.
+    """Per product code: (code, ``prd_id``, ``cat_id``, ``valid_from``, ``valid_to``), disjoint.
 
     Versions of one code (across raw keys) are ordered by start date, then ``prd_id``; each
     is valid until the day before the next one starts.  Versions starting on the same day
     leave all but the last with an empty interval.  Versions without a start never match.
     """
     versions = products.where(F.col("prd_key").isNotNull() & F.col("prd_start_dt").isNotNull()).select(
-        match_key("prd_key").alias("_code"), "prd_id", F.col("prd_start_dt").alias("valid_from")
+        match_key("prd_key").alias("_code"), "prd_id", "cat_id", F.col("prd_start_dt").alias("valid_from")
     )
     nexts = with_next_start(versions, "_code", "valid_from", "_next", ("prd_id",))
-    return nexts.select("_code", "prd_id", "valid_from", F.date_sub(F.col("_next"), 1).alias("valid_to"))
+    return nexts.select("_code", "prd_id", "cat_id", "valid_from", F.date_sub(F.col("_next"), 1).alias("valid_to"))
 
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every silver sales line with the product version valid on its order date.
 
     Lines keep their repeats; a line whose product or customer is unknown keeps NULL keys.
+    ``category_id`` is the category of the matched version, so history is kept when a
+    product moves between categories.
     """
     validity = fact_validity(products)
     s = sales.withColumn("_code", match_key("sls_prd_key"))
@@ -116,6 +118,7 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_ord_num").alias("order_number"),
         F.col("prd_id").alias("product_id"),
         F.col("sls_prd_key").alias("product_number"),
+        F.col("cat_id").alias("category_id"),
         F.col("_cst_id").alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
         F.col("sls_ship_dt").alias("shipping_date"),
@@ -124,3 +127,33 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> D
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
     )
+
+
+def sales_by_month(fact: DataFrame, categories: DataFrame) -> DataFrame:
+    """Monthly totals per category: sales amount, quantity, order lines and distinct customers.
+
+    Lines without an order date are left out; lines without a matched product count under a
+    NULL category.  The grouped sums are pre-aggregated on the map side; the distinct
+    customer count is exact.
+    """
+    cats = _one_per_key(categories, "id", "cat")
+    monthly = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy(F.trunc("order_date", "month").alias("order_month"), F.col("category_id"))
+        .agg(
+            F.sum("sales_amount").alias("sales_amount"),
+            F.sum("quantity").alias("quantity"),
+            F.count(F.lit(1)).alias("order_lines"),
+            F.count_distinct("customer_id").alias("customers"),
+        )
+    )
+    m = monthly.withColumn("_ckey", match_key("category_id"))
+    return m.join(cats, m["_ckey"] == cats["_key"], "left").select(
+        "order_month",
+        "category_id",
+        F.col("cat").alias("category"),
+        F.col("sales_amount").cast("long").alias("sales_amount"),
+        F.col("quantity").cast("long").alias("quantity"),
+        F.col("order_lines").cast("long").alias("order_lines"),
+        F.col("customers").cast("long").alias("customers"),
+    )

@@ -296,3 +296,8 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales fact: silver sales lines with the product version valid on the order date."""
     products = transforms.product_attributes(_bronze(spark, data_dir, "crm_prd_info"))
     return gold.fact_sales(silver_sales(spark, data_dir), products, silver_customers(spark, data_dir))
+
+
+def gold_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales amount, quantity, order lines and distinct customers per category."""
+    return gold.sales_by_month(gold_fact_sales(spark, data_dir), _bronze(spark, data_dir, "erp_px_cat_g1v2"))
