@@ -71,3 +71,61 @@ def test_header_and_other_files_are_ignored(spark):
     lines = spark.createDataFrame(rows, "file_name STRING, line_no BIGINT, line STRING")
     parsed = parse_feed(feed_data_lines(lines, CUST), CUST)
     assert [r.cst_id for r in accepted_rows(parsed, CUST).collect()] == [3]
+
+
+def _python_accepts(line: str, schema) -> bool:
+    """Plain-Python statement of the acceptance rule, used as a brute-force check."""
+    import re
+
+    if line.endswith("\r"):
+        line = line[:-1]
+    fields = line.split(",")
+    if len(fields) != len(schema.fields):
+        return False
+    for raw, field in zip(fields, schema.fields):
+        if raw == "":
+            continue
+        kind = field.dataType.simpleString()
+        if kind == "string":
+            if len(raw) > 50:
+                return False
+        elif kind in ("int", "bigint"):
+            if not re.fullmatch(r" *-?[0-9]+ *", raw):
+                return False
+            bits = 31 if kind == "int" else 63
+            if not -(2**bits) <= int(raw.strip()) < 2**bits:
+                return False
+        elif kind == "date":
+            try:
+                if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", raw):
+                    return False
+                dt.date.fromisoformat(raw)
+            except ValueError:
+                return False
+        else:
+            m = re.fullmatch(r"([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]{1,6})?", raw)
+            if not m:
+                return False
+            try:
+                dt.datetime.fromisoformat(f"{m.group(1)} {m.group(2)}:{m.group(3)}:{m.group(4)}")
+            except ValueError:
+                return False
+    return True
+
+
+def test_quarantine_equals_a_brute_force_parse(spark, data_root):
+    import os
+
+    from layerhouse.plans import jobs
+    from layerhouse.schemas import FEEDS
+    from layerhouse.sources.feeds import read_feed_lines
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        expected = set()
+        for r in read_feed_lines(spark, path).collect():
+            feed = next((f for f in FEEDS if r.file_name.endswith(f.file_suffix)), None)
+            if feed is not None and r.line_no > 1 and not _python_accepts(r.line, feed.schema):
+                expected.add((r.file_name, r.line_no, r.line))
+        got = {(r.file_name, r.line_no, r.line) for r in jobs.quarantine_csv_rejects(spark, path).collect()}
+        assert got == expected
