@@ -234,7 +234,8 @@ def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales table through the silver rules; the appended silver rows."""
     wh = Warehouse.fresh(spark, "stream_silver_sales")
     wh.create_layers()
-    silver_sales_stream(stream_table(spark, data_dir, "crm_sales_details"), wh, _checkpoint(spark, "sales")).awaitTermination()
+    source = stream_table(spark, data_dir, "crm_sales_details")
+    silver_sales_stream(source, wh, _checkpoint(spark, "sales")).awaitTermination()
     return wh.read(SILVER, "crm_sales_details")
 
 
