@@ -74,7 +74,7 @@ def _not_in(child: DataFrame, child_key: str, parent: DataFrame, parent_key: Col
     pk = match_key(parent_key, fold_case)
     facts = parent.agg(F.count_if(pk.isNull()).alias("nulls"), F.count(F.lit(1)).alias("rows")).first()
     if facts["nulls"] > 0:
-        return child.limit(0)
+        return child.where(F.lit(False))  # NOT IN over a set holding NULL is never true
     if facts["rows"] == 0:
         return child
     return find_orphans(child, child_key, parent, parent_key, fold_case)
