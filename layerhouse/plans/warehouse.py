@@ -85,8 +85,7 @@ class Warehouse:
         """Point the catalog table at ``path``, creating or re-creating it if needed."""
         name = self.qualified(layer, table)
         if self.exists(layer, table) and self._columns(layer, table) == _ddl_columns(schema):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-            self.spark.catalog.refreshTable(name)
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")  # also uncaches the old files
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
             self.spark.sql(f"CREATE TABLE {name} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
