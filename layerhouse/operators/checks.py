@@ -50,10 +50,11 @@ def find_orphans(
     ``fold_case``).  NULL parent keys are ignored and NULL child keys are not listed, unlike a
     literal ``NOT IN``, where one NULL parent key hides every orphan.
 
-    The parent side is reduced to its distinct keys before the join (a partial aggregate).
-    The join itself is a plain anti join: adaptive execution broadcasts the parent keys when
-    their measured size is small and otherwise runs a shuffled join whose skewed partitions
-    it splits, so a hot child key does not land whole in one task.
+    The join is a plain anti join over the parent's key column (repeated parent keys do not
+    change an anti join's result, and no aggregate sits between the shuffles and the join):
+    adaptive execution broadcasts the parent keys when their measured size is small and
+    otherwise runs a sort-merge join whose skewed child partitions it splits, so a hot
+    child key does not land whole in one task.
 
     ``null_aware`` gives the exact result of ``child_key NOT IN (parent keys)`` instead: no
     rows at all once a parent key is NULL, and NULL child keys only when the parent is
@@ -61,10 +62,8 @@ def find_orphans(
     """
     if null_aware:
         return _not_in(child, child_key, parent, parent_key, fold_case)
-    keys = (
-        parent.select(match_key(parent_key, fold_case).alias("_parent_key"))
-        .where(F.col("_parent_key").isNotNull())
-        .distinct()
+    keys = parent.select(match_key(parent_key, fold_case).alias("_parent_key")).where(
+        F.col("_parent_key").isNotNull()
     )
     probe = child.withColumn("_child_key", match_key(child_key, fold_case)).where(F.col("_child_key").isNotNull())
     return probe.join(keys, probe["_child_key"] == keys["_parent_key"], "left_anti").select(*child.columns)

@@ -135,9 +135,10 @@ def unused_categories(categories: DataFrame, silver_products: DataFrame) -> Data
 
 
 def sales_customer_orphans(sales: DataFrame, silver_customers: DataFrame) -> DataFrame:
-    """Sales lines whose customer id matches no silver customer."""
+    """Sales lines whose customer id matches no silver customer (only ``cst_id`` is read;
+    see ``silver.customer_ids``)."""
     child = sales.select("sls_ord_num", "sls_prd_key", "sls_cust_id")
-    keys = silver_customers.select("cst_id").where(F.col("cst_id").isNotNull()).distinct()
+    keys = silver_customers.select("cst_id").where(F.col("cst_id").isNotNull())
     probe = child.where(F.col("sls_cust_id").isNotNull())
     return probe.join(keys, probe["sls_cust_id"] == keys["cst_id"], "left_anti")
 

@@ -147,7 +147,8 @@ def check_unused_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sales_customer_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales lines whose customer id matches no silver customer."""
-    return quality.sales_customer_orphans(_bronze(spark, data_dir, "crm_sales_details"), silver_customers(spark, data_dir))
+    customers = transforms.customer_ids(_bronze(spark, data_dir, "crm_cust_info"))
+    return quality.sales_customer_orphans(_bronze(spark, data_dir, "crm_sales_details"), customers)
 
 
 def check_sales_product_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

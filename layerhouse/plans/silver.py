@@ -71,6 +71,15 @@ def silver_customers(bronze: DataFrame, run_ts: Clock) -> DataFrame:
     return _stamp(cleanse_customers(latest), run_ts, "crm_cust_info")
 
 
+def customer_ids(bronze: DataFrame) -> DataFrame:
+    """The values of ``silver_customers``' ``cst_id`` column: every non-NULL bronze id.
+
+    Silver keeps exactly one row per non-NULL id, so this is the same set of ids (with
+    repeats) without the deduplication shuffle; anti joins against it give the same rows.
+    """
+    return bronze.select("cst_id").where(F.col("cst_id").isNotNull())
+
+
 def product_columns(bronze: DataFrame, end: str = "prd_end_dt", carry: tuple[str, ...] = ()) -> DataFrame:
     """Row-level product rules applied next to an already derived end column ``end``
     (a timestamp of the next version's start)."""

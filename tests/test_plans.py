@@ -72,7 +72,41 @@ def test_checks_read_only_the_columns_they_need(spark, folder):
     assert "rangepartitioning" not in text  # product codes come straight from the bronze keys
 
 
-def test_orphan_checks_reduce_the_parent_to_distinct_keys(spark, folder):
+def test_orphan_checks_are_plain_anti_joins(spark, folder):
     text = plan(queries.check_sales_customer_orphans(spark, folder))
     assert "LeftAnti" in text
     assert "BroadcastNestedLoopJoin" not in text  # never a null-aware NOT IN
+
+
+def test_anti_join_splits_a_hot_child_key(spark):
+    from pyspark.sql import functions as F
+
+    from layerhouse.operators.checks import find_orphans
+
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    saved = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        # Made-up keys: a third of the child rows share one key that no parent has.
+        ids = spark.range(30000)
+        child = ids.select(
+            F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.concat(F.lit("K"), (F.col("id") % 997).cast("string"))).alias("k"),
+            "id",
+        )
+        parent = spark.range(500).select(F.concat(F.lit("K"), F.col("id").cast("string")).alias("p"))
+        out = find_orphans(child, "k", parent, "p")
+        assert out.count() == 10000 + sum(1 for i in range(30000) if i % 3 and i % 997 >= 500)
+        out.collect()
+        final = out._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+        assert "SortMergeJoin(skew=true)" in final
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
