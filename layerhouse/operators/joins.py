@@ -1,0 +1,56 @@
+"""Joins that stay balanced when a few keys hold a large share of the rows.
+
+``salted_join`` spreads the left rows of *hot* keys over ``salts`` sub-keys and replicates
+only those keys' right rows once per salt, so no key lands whole in one task.  Left rows
+with a NULL key never match and are spread the same way.  Every other key keeps salt 0, so
+a join without hot keys costs one extra integer column.
+
+The hot keys come from ``hot_key_values``: the most frequent keys of a (cheap) source
+column, found with a map-side pre-aggregated count and capped at ``limit`` values, so the
+list brought to the driver and embedded in the plan has a fixed size bound whatever the
+data size.  Keys beyond the cap are less frequent than every listed key; they are joined
+normally, never dropped.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def hot_key_values(df: DataFrame, key: Column | str, min_rows: int = 1_000_000, limit: int = 1000) -> list:
+    """The up to ``limit`` most frequent non-NULL values of ``key`` occurring at least
+    ``min_rows`` times (one small job; the result has at most ``limit`` values)."""
+    k = F.col(key) if isinstance(key, str) else key
+    counts = df.select(k.alias("_k")).where(F.col("_k").isNotNull()).groupBy("_k").count()
+    top = counts.where(F.col("count") >= min_rows).orderBy(F.desc("count")).limit(limit)
+    return [r["_k"] for r in top.collect()]
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str,
+    hot: list,
+    how: str = "left",
+    condition: Column | None = None,
+    salts: int = 16,
+) -> DataFrame:
+    """``left.join(right, left_key == right_key [and condition], how)`` with hot keys salted.
+
+    ``hot`` lists the key values to spread (see ``hot_key_values``).  The salt columns are
+    dropped from the result.
+    """
+    left_hot = F.col(left_key).isin(hot) if hot else F.lit(False)
+    right_hot = F.col(right_key).isin(hot) if hot else F.lit(False)
+    spread = F.pmod(F.monotonically_increasing_id(), F.lit(salts)).cast("int")
+    lf = left.withColumn(SALT, F.when(left_hot | F.col(left_key).isNull(), spread).otherwise(F.lit(0)))
+    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
+    rf = right.withColumn(f"{SALT}_r", F.explode(F.when(right_hot, every_salt).otherwise(F.array(F.lit(0)))))
+    on = (lf[left_key] == rf[right_key]) & (lf[SALT] == rf[f"{SALT}_r"])
+    if condition is not None:
+        on = on & condition
+    return lf.join(rf, on, how).drop(SALT, f"{SALT}_r")

@@ -10,12 +10,17 @@ The ERP tables may repeat a customer id and the category table an id; each is re
 row per key before joining (an aggregate, so a repeated key never multiplies dimension or
 fact rows).  Keys are compared without trailing spaces.
 
+The fact's two lookups are salted joins (``operators.joins``): the most frequent product
+codes and customer ids of the sales lines (a top list of capped length, found by one small
+aggregate each) have their lines spread over several tasks and their dimension rows
+replicated, and lines without a product or customer are spread too, so neither a
+best-selling product nor a heavy buyer lands whole in one task.
+
 Product versions are given fact-validity intervals per *product code*: a code that moved
 between categories has versions under two raw keys, and ordering all of them by start date
 makes the intervals of one code disjoint, so every sales line matches at most one version
 and the fact needs no deduplication after the join.  That join is an equi-join on the code
-plus a date range; adaptive execution broadcasts the versions when small and otherwise
-splits the skewed partitions of a code that holds a large share of all lines.
+plus a date range.
 """
 
 from __future__ import annotations
@@ -25,6 +30,7 @@ from pyspark.sql import functions as F
 
 from layerhouse.functions.codes import UNKNOWN
 from layerhouse.functions.keys import match_key
+from layerhouse.operators.joins import hot_key_values, salted_join
 from layerhouse.operators.validity import with_next_start
 
 
@@ -96,24 +102,28 @@ def fact_validity(products: DataFrame) -> DataFrame:
     return nexts.select("_code", "prd_id", "cat_id", "valid_from", F.date_sub(F.col("_next"), 1).alias("valid_to"))
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def fact_sales(
+    sales: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    hot_min_rows: int = 1_000_000,
+    salts: int = 16,
+) -> DataFrame:
     """Every silver sales line with the product version valid on its order date.
 
     Lines keep their repeats; a line whose product or customer is unknown keeps NULL keys.
     ``category_id`` is the category of the matched version, so history is kept when a
     product moves between categories.
     """
-    validity = fact_validity(products)
+    validity = fact_validity(products).withColumnRenamed("_code", "_version_code")
     s = sales.withColumn("_code", match_key("sls_prd_key"))
     order = F.col("sls_order_dt")
-    on_date = (
-        (s["_code"] == validity["_code"])
-        & (order >= validity["valid_from"])
-        & (validity["valid_to"].isNull() | (order <= validity["valid_to"]))
-    )
-    with_product = s.join(validity, on_date, "left")
+    on_date = (order >= F.col("valid_from")) & (F.col("valid_to").isNull() | (order <= F.col("valid_to")))
+    hot_codes = hot_key_values(s, "_code", hot_min_rows)
+    with_product = salted_join(s, validity, "_code", "_version_code", hot_codes, "left", on_date, salts)
     known = customers.select(F.col("cst_id").alias("_cst_id"))
-    with_customer = with_product.join(known, with_product["sls_cust_id"] == known["_cst_id"], "left")
+    hot_customers = hot_key_values(sales, "sls_cust_id", hot_min_rows)
+    with_customer = salted_join(with_product, known, "sls_cust_id", "_cst_id", hot_customers, "left", None, salts)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("prd_id").alias("product_id"),

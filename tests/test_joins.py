@@ -1,0 +1,58 @@
+"""Salted joins return exactly what plain joins return, hot keys or not."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
+from layerhouse.operators.joins import hot_key_values, salted_join
+
+
+@pytest.fixture()
+def sides(spark):
+    # Made-up rows: a third of the left rows share key "H", some keys are NULL.
+    left = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("H"))
+        .when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("K"), (F.col("id") % 50).cast("string")))
+        .alias("k"),
+        F.col("id").alias("v"),
+    )
+    right = spark.createDataFrame(
+        [("H", 1, 0), ("H", 2, 1000), ("K1", 3, 0), ("K2", 4, 0), ("K2", 5, 500), ("X", 6, 0)],
+        "rk STRING, w INT, lo INT",
+    )
+    return left, right
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_salted_join_equals_plain_join(spark, sides, how):
+    left, right = sides
+    hot = hot_key_values(left, "k", min_rows=100)
+    assert hot == ["H"]
+    cond = F.col("v") >= F.col("lo")
+    salted = salted_join(left, right, "k", "rk", hot, how, cond, salts=7)
+    plain = left.join(right, (left["k"] == right["rk"]) & cond, how)
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
+
+
+def test_hot_keys_are_capped(spark, sides):
+    left, _ = sides
+    assert len(hot_key_values(left, "k", min_rows=1, limit=5)) == 5
+
+
+def test_fact_with_hot_keys_equals_reference(spark, data_root):
+    from layerhouse.plans import gold, queries
+    from layerhouse.plans.reference_sql import reference_sql
+    from layerhouse.plans import silver as transforms
+    from layerhouse.sources.tables import read_table
+    from tests.helpers import duck, duck_rows, spark_rows
+
+    folder = os.path.join(data_root, "sf0.01")
+    products = transforms.product_attributes(read_table(spark, folder, "crm_prd_info"))
+    fact = gold.fact_sales(
+        queries.silver_sales(spark, folder), products, queries.silver_customers(spark, folder), hot_min_rows=200
+    )
+    assert spark_rows(fact) == duck_rows(duck(folder), reference_sql("gold_fact_sales"))
