@@ -41,19 +41,26 @@ def _one_per_key(df: DataFrame, key: str, *values: str) -> DataFrame:
     )
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+def dim_customers(
+    customers: DataFrame,
+    demographics: DataFrame,
+    locations: DataFrame,
+    hot_min_rows: int = 1_000_000,
+    salts: int = 16,
+) -> DataFrame:
     """One row per silver customer with ERP birthdate, gender fallback and country.
 
     Per ERP id the latest birthdate is kept (NULL oldest), and the greatest country.
-    The CRM gender wins unless it is ``n/a``; then the ERP gender is used.
+    The CRM gender wins unless it is ``n/a``; then the ERP gender is used.  Both lookups
+    are salted joins, so customer keys shared by very many customers (NULL included) are
+    spread over several tasks.
     """
     demo = _one_per_key(demographics, "cid", "bdate", "gen")
-    loc = _one_per_key(locations, "cid", "cntry")
-    key = match_key("cst_key")
-    c = customers.withColumn("_ckey", key)
-    joined = c.join(demo, c["_ckey"] == demo["_key"], "left").drop("_key").join(
-        loc, c["_ckey"] == loc["_key"], "left"
-    )
+    loc = _one_per_key(locations, "cid", "cntry").withColumnRenamed("_key", "_loc_key")
+    c = customers.withColumn("_ckey", match_key("cst_key"))
+    hot = hot_key_values(c, "_ckey", hot_min_rows)
+    with_demo = salted_join(c, demo, "_ckey", "_key", hot, "left", None, salts).drop("_key")
+    joined = salted_join(with_demo, loc, "_ckey", "_loc_key", hot, "left", None, salts)
     crm_gender = F.col("cst_gender")
     gender = F.when(crm_gender != UNKNOWN, F.initcap(crm_gender)).otherwise(F.coalesce(F.col("gen"), F.lit(UNKNOWN)))
     return joined.select(

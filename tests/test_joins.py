@@ -56,3 +56,19 @@ def test_fact_with_hot_keys_equals_reference(spark, data_root):
         queries.silver_sales(spark, folder), products, queries.silver_customers(spark, folder), hot_min_rows=200
     )
     assert spark_rows(fact) == duck_rows(duck(folder), reference_sql("gold_fact_sales"))
+
+
+def test_customer_dimension_with_hot_keys_equals_reference(spark, data_root):
+    from layerhouse.plans import gold, queries
+    from layerhouse.plans.reference_sql import reference_sql
+    from tests.helpers import duck, duck_rows, spark_rows
+
+    folder = os.path.join(data_root, "odd")
+    dim = gold.dim_customers(
+        queries.silver_customers(spark, folder),
+        queries.silver_demographics(spark, folder),
+        queries.silver_locations(spark, folder),
+        hot_min_rows=1,
+        salts=5,
+    )
+    assert spark_rows(dim) == duck_rows(duck(folder), reference_sql("gold_dim_customers"))
