@@ -91,7 +91,7 @@ def test_anti_join_splits_a_hot_child_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    saved = {k: spark.conf.get(k) for k in settings}
+    saved = {k: spark.conf.get(k, None) for k in settings}
     try:
         for k, v in settings.items():
             spark.conf.set(k, v)
@@ -109,4 +109,7 @@ def test_anti_join_splits_a_hot_child_key(spark):
         assert "SortMergeJoin(skew=true)" in final
     finally:
         for k, v in saved.items():
-            spark.conf.set(k, v)
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
