@@ -174,3 +174,20 @@ def sales_by_month(fact: DataFrame, categories: DataFrame) -> DataFrame:
         F.col("order_lines").cast("long").alias("order_lines"),
         F.col("customers").cast("long").alias("customers"),
     )
+
+
+def customer_lifetime(fact: DataFrame) -> DataFrame:
+    """Per known customer: first and last order month, distinct orders, order lines and
+    total sales amount, from the lines that have an order date.
+
+    Grouped sums are pre-aggregated on the map side, so a heavy buyer does not reach one
+    reducer whole; the distinct order count is exact.
+    """
+    lines = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    return lines.groupBy("customer_id").agg(
+        F.trunc(F.min("order_date"), "month").alias("first_order_month"),
+        F.trunc(F.max("order_date"), "month").alias("last_order_month"),
+        F.count_distinct("order_number").cast("long").alias("orders"),
+        F.count(F.lit(1)).cast("long").alias("order_lines"),
+        F.sum("sales_amount").cast("long").alias("sales_amount"),
+    )

@@ -302,3 +302,8 @@ def gold_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales amount, quantity, order lines and distinct customers per category."""
     return gold.sales_by_month(gold_fact_sales(spark, data_dir), _bronze(spark, data_dir, "erp_px_cat_g1v2"))
+
+
+def gold_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: first and last order month, orders, order lines and total sales."""
+    return gold.customer_lifetime(gold_fact_sales(spark, data_dir))
