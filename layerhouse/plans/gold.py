@@ -25,7 +25,7 @@ plus a date range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.codes import UNKNOWN
@@ -191,3 +191,30 @@ def customer_lifetime(fact: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("order_lines"),
         F.sum("sales_amount").cast("long").alias("sales_amount"),
     )
+
+
+def product_performance(fact: DataFrame) -> DataFrame:
+    """Per order month, category and product code: sales amount, quantity and the
+    product's share of its category's monthly sales amount (NULL when that total is 0).
+
+    The lines are pre-aggregated to one row per (month, category, code) first, so the
+    window that totals each category-month only sees one row per product.
+    """
+    per_product = (
+        fact.where(F.col("order_date").isNotNull())
+        .groupBy(
+            F.trunc("order_date", "month").alias("order_month"),
+            F.col("category_id"),
+            F.col("product_number"),
+        )
+        .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"))
+    )
+    category_total = F.sum("sales_amount").over(Window.partitionBy("order_month", "category_id"))
+    return per_product.select(
+        "order_month",
+        "category_id",
+        "product_number",
+        F.col("sales_amount").cast("long").alias("sales_amount"),
+        F.col("quantity").cast("long").alias("quantity"),
+        F.round(F.col("sales_amount") / F.nullif(category_total, F.lit(0)), 6).alias("category_share"),
+    )

@@ -307,3 +307,8 @@ def gold_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer: first and last order month, orders, order lines and total sales."""
     return gold.customer_lifetime(gold_fact_sales(spark, data_dir))
+
+
+def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, category and product code: sales, quantity and share of the category."""
+    return gold.product_performance(gold_fact_sales(spark, data_dir))
