@@ -21,3 +21,24 @@ def test_gold_grain(spark, data_root, folder):
     current = queries.silver_products(spark, path).where("prd_end_dt IS NULL")
     assert products.count() == current.count()
     assert set(r.gender for r in customers.select("gender").distinct().collect()) <= {"Female", "Male", "n/a"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_reports_add_up(spark, data_root, folder):
+    from pyspark.sql import functions as F
+
+    path = os.path.join(data_root, folder)
+    fact = queries.gold_fact_sales(spark, path)
+    lifetime = queries.gold_customer_lifetime(spark, path)
+    assert lifetime.count() == lifetime.select("customer_id").distinct().count()
+    assert lifetime.where("first_order_month > last_order_month").count() == 0
+    dated_known = fact.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+    assert lifetime.agg(F.sum("order_lines")).first()[0] == dated_known.count()
+
+    performance = queries.gold_product_performance(spark, path)
+    shares = performance.groupBy("order_month", "category_id").agg(
+        F.sum("category_share").alias("total"), F.sum("sales_amount").alias("amount")
+    )
+    assert shares.where("amount != 0 AND abs(total - 1) > 1e-4").count() == 0
+    monthly = queries.gold_sales_by_month(spark, path)
+    assert performance.agg(F.sum("sales_amount")).first()[0] == monthly.agg(F.sum("sales_amount")).first()[0]
