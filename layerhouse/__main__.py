@@ -5,11 +5,13 @@ Examples::
     spark-submit -m layerhouse refresh --files s3://lake/extracts --warehouse s3://lake/wh
     python -m layerhouse refresh --tables /data/extract --warehouse /data/wh --run-ts "2026-01-01 00:00:00"
     python -m layerhouse load-silver --warehouse /data/wh
+    python -m layerhouse load-gold --warehouse /data/wh
 
 ``refresh`` reads the extract lines either from files (``--files``, any folder depth) or
 from a ``feed_lines`` table in a folder (``--tables``), then creates the layers, loads
 bronze, rebuilds silver and writes both quality reports.  ``load-silver`` rebuilds silver
-from the warehouse's bronze tables.  The run timestamp defaults to the current time.
+from the warehouse's bronze tables and ``load-gold`` the gold tables from its silver
+tables.  The run timestamp defaults to the current time.
 """
 
 from __future__ import annotations
@@ -37,7 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", help="folder holding a feed_lines table")
     refresh.add_argument("--max-errors", type=int, default=None, help="rejected lines allowed per feed")
     silver = sub.add_parser("load-silver", help="rebuild silver from the bronze layer")
-    for p in (refresh, silver):
+    gold = sub.add_parser("load-gold", help="rebuild the gold tables from the silver layer")
+    for p in (refresh, silver, gold):
         p.add_argument("--warehouse", required=True, help="warehouse root folder")
         p.add_argument("--run-ts", default=None, help="run timestamp, yyyy-MM-dd HH:mm:ss (default: now)")
         p.add_argument("--as-of", default=None, help="instant after which dates are in the future (default: run-ts)")
@@ -55,10 +58,14 @@ def main(argv: list[str] | None = None) -> int:
         lines = read_extract_files(spark, args.files) if args.files else read_feed_lines(spark, args.tables)
         written = loads.refresh_warehouse(warehouse, lines, run_ts, args.as_of, args.max_errors)
         summary = [{"layer": layer, "table": table, "rows": rows} for layer, table, rows in written]
-    else:
+    elif args.command == "load-silver":
         warehouse.create_layers()
         counts = loads.load_silver(warehouse, run_ts, args.as_of)
         summary = [{"layer": "silver", "table": table, "rows": rows} for table, rows in counts.items()]
+    else:
+        warehouse.create_layers()
+        counts = loads.load_gold(warehouse)
+        summary = [{"layer": "gold", "table": table, "rows": rows} for table, rows in counts.items()]
     print(json.dumps(summary))
     return 0
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from layerhouse.plans import quality
+from layerhouse.plans import gold, quality
 from layerhouse.plans.audit import FAILED, SUCCEEDED, AuditEntry, Stopwatch, record
 from layerhouse.plans.silver import build_silver, product_keys
 from layerhouse.plans.warehouse import OPS, Warehouse, new_version
@@ -24,6 +24,7 @@ from layerhouse.schemas import (
     BRONZE,
     BRONZE_SCHEMAS,
     FEEDS,
+    GOLD,
     QUARANTINE_SCHEMA,
     REPORT_SCHEMA,
     SILVER,
@@ -258,6 +259,75 @@ def counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
 
 
+# -------------------------------------------------------------------------- gold load
+
+GOLD_TABLES = (
+    "dim_customers",
+    "dim_products",
+    "fact_sales",
+    "sales_by_month",
+    "customer_lifetime",
+    "product_performance",
+)
+
+
+def load_gold(warehouse: Warehouse, run_id: str | None = None) -> dict[str, int]:
+    """Build the gold tables from the published silver tables and publish each one.
+
+    Dimensions and the fact are built from silver; the reports read the fact as just
+    published, so it is computed once.  Each table is validated before it is published,
+    audited like the other layers, and the first failure stops the job and is raised.
+    """
+    run_id = run_id or new_run_id()
+    silver = {t: warehouse.read(SILVER, t) for t in TABLE_ORDER}
+
+    def fact() -> DataFrame:
+        return warehouse.read(GOLD, "fact_sales")
+
+    builders = {
+        "dim_customers": lambda: gold.dim_customers(
+            silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]
+        ),
+        "dim_products": lambda: gold.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+        "fact_sales": lambda: gold.fact_sales(
+            silver["crm_sales_details"], silver["crm_prd_info"], silver["crm_cust_info"]
+        ),
+        "sales_by_month": lambda: gold.sales_by_month(fact(), silver["erp_px_cat_g1v2"]),
+        "customer_lifetime": lambda: gold.customer_lifetime(fact()),
+        "product_performance": lambda: gold.product_performance(fact()),
+    }
+    layer_clock = Stopwatch()
+    counts: dict[str, int] = {}
+    entries: list[AuditEntry] = []
+    for table in GOLD_TABLES:
+        clock = Stopwatch()
+        try:
+            df = builders[table]()
+            schema = StructType([StructField(f.name, f.dataType, True) for f in df.schema.fields])
+            rows = warehouse.publish(GOLD, table, df, schema)
+        except Exception as exc:
+            message = f"{table}: {type(exc).__name__}: {exc}"
+            record(
+                warehouse,
+                [
+                    *entries,
+                    AuditEntry(run_id, GOLD, table, FAILED, 0, clock.seconds(), message, clock.started_at),
+                    AuditEntry(
+                        run_id, GOLD, None, FAILED, sum(counts.values()), layer_clock.seconds(), message,
+                        layer_clock.started_at,
+                    ),
+                ],
+            )
+            raise LoadError(message) from exc
+        counts[table] = rows
+        entries.append(AuditEntry(run_id, GOLD, table, SUCCEEDED, rows, clock.seconds(), None, clock.started_at))
+    entries.append(
+        AuditEntry(run_id, GOLD, None, SUCCEEDED, sum(counts.values()), layer_clock.seconds(), None, layer_clock.started_at)
+    )
+    record(warehouse, entries)
+    return counts
+
+
 # ----------------------------------------------------------------------------- reports
 
 BRONZE_REPORT = "bronze_quality_report"

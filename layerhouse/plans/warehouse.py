@@ -1,7 +1,8 @@
 """Layer databases and safely published tables.
 
-A warehouse is a root folder plus one catalog database per layer (``bronze``, ``silver``)
-and one for operational tables (``ops``: load audit, quarantined lines, quality reports).
+A warehouse is a root folder plus one catalog database per layer (``bronze``, ``silver``,
+``gold``) and one for operational tables (``ops``: load audit, quarantined lines, quality
+reports).
 
 Tables are replaced whole, but never in place: each load writes a new version folder
 ``<root>/<layer>/<table>/v=<version>``, validates what was written, and only then points the
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from layerhouse.schemas import BRONZE, SILVER
+from layerhouse.schemas import BRONZE, GOLD, SILVER
 
 OPS = "ops"
 
@@ -58,7 +59,9 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    databases: Mapping[str, str] = field(default_factory=lambda: {BRONZE: BRONZE, SILVER: SILVER, OPS: OPS})
+    databases: Mapping[str, str] = field(
+        default_factory=lambda: {BRONZE: BRONZE, SILVER: SILVER, GOLD: GOLD, OPS: OPS}
+    )
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> Warehouse:

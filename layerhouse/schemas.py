@@ -25,6 +25,7 @@ MAX_STRING_LENGTH = 50
 
 BRONZE = "bronze"
 SILVER = "silver"
+GOLD = "gold"
 LAYERS = (BRONZE, SILVER)
 
 

@@ -182,3 +182,19 @@ def test_reports_count_what_the_checks_list(spark, data_root):
         "sales_consistency": queries.check_silver_sales_consistency(spark, folder).count(),
         "future_birthdates": queries.check_silver_future_birthdates(spark, folder).count(),
     }
+
+
+def test_gold_load_publishes_the_gold_tables(spark, small):
+    wh = Warehouse.fresh(spark, "test-gold")
+    loads.create_layer_tables(wh)
+    loads.load_silver(wh, RUN_TS, RUN_TS, _bronze(spark, small))
+    counts = loads.load_gold(wh, run_id="gold-run")
+    assert set(counts) == set(loads.GOLD_TABLES)
+    fact = wh.read("gold", "fact_sales")
+    expected = queries.gold_fact_sales(spark, small)
+    assert fact.count() == counts["fact_sales"] == expected.count()
+    assert fact.exceptAll(expected).count() == 0
+    by_month = wh.read("gold", "sales_by_month")
+    assert by_month.exceptAll(queries.gold_sales_by_month(spark, small)).count() == 0
+    audit = read_audit(wh, "gold-run").collect()
+    assert len(audit) == len(loads.GOLD_TABLES) + 1 and all(r.status == "succeeded" for r in audit)
