@@ -11,7 +11,8 @@ Examples::
 from a ``feed_lines`` table in a folder (``--tables``), then creates the layers, loads
 bronze, rebuilds silver and writes both quality reports.  ``load-silver`` rebuilds silver
 from the warehouse's bronze tables and ``load-gold`` the gold tables from its silver
-tables.  The run timestamp defaults to the current time.
+tables; both find those tables through the session catalog, so as separate runs they need
+a persistent catalog (a Hive metastore).  The run timestamp defaults to the current time.
 """
 
 from __future__ import annotations
@@ -38,6 +39,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--files", help="folder of extract files")
     source.add_argument("--tables", help="folder holding a feed_lines table")
     refresh.add_argument("--max-errors", type=int, default=None, help="rejected lines allowed per feed")
+    refresh.add_argument("--with-gold", action="store_true", help="also rebuild the gold tables")
     silver = sub.add_parser("load-silver", help="rebuild silver from the bronze layer")
     gold = sub.add_parser("load-gold", help="rebuild the gold tables from the silver layer")
     for p in (refresh, silver, gold):
@@ -57,6 +59,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         lines = read_extract_files(spark, args.files) if args.files else read_feed_lines(spark, args.tables)
         written = loads.refresh_warehouse(warehouse, lines, run_ts, args.as_of, args.max_errors)
+        if args.with_gold:
+            written += [("gold", table, rows) for table, rows in loads.load_gold(warehouse).items()]
         summary = [{"layer": layer, "table": table, "rows": rows} for layer, table, rows in written]
     elif args.command == "load-silver":
         warehouse.create_layers()
