@@ -76,12 +76,19 @@ def dim_customers(
     )
 
 
-def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """The current version (open validity) of every product, with its category."""
+def dim_products(
+    products: DataFrame, categories: DataFrame, hot_min_rows: int = 1_000_000, salts: int = 16
+) -> DataFrame:
+    """The current version (open validity) of every product, with its category.
+
+    The category lookup is a salted join, so a category holding a large share of all
+    products is spread over several tasks.
+    """
     current = products.where(F.col("prd_end_dt").isNull())
     cats = _one_per_key(categories, "id", "cat", "subcat", "maintenance")
     p = current.withColumn("_ckey", match_key("cat_id"))
-    return p.join(cats, p["_ckey"] == cats["_key"], "left").select(
+    hot = hot_key_values(p, "_ckey", hot_min_rows)
+    return salted_join(p, cats, "_ckey", "_key", hot, "left", None, salts).select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),

@@ -72,3 +72,15 @@ def test_customer_dimension_with_hot_keys_equals_reference(spark, data_root):
         salts=5,
     )
     assert spark_rows(dim) == duck_rows(duck(folder), reference_sql("gold_dim_customers"))
+
+
+def test_product_dimension_with_hot_categories_equals_reference(spark, data_root):
+    from layerhouse.plans import gold, queries
+    from layerhouse.plans.reference_sql import reference_sql
+    from tests.helpers import duck, duck_rows, spark_rows
+
+    folder = os.path.join(data_root, "sf0.01")
+    dim = gold.dim_products(
+        queries.silver_products(spark, folder), queries.silver_categories(spark, folder), hot_min_rows=2, salts=3
+    )
+    assert spark_rows(dim) == duck_rows(duck(folder), reference_sql("gold_dim_products"))
