@@ -25,7 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.llm.staging import connected_components, stored
@@ -36,6 +36,8 @@ TILE_ROWS = 1024
 TILE_GRAMS = 1 << 21
 PANEL = 2048
 PACK_ROWS = 400
+HELD_KEYS = 1 << 21
+BROADCAST_IDS = 1 << 19
 
 
 class GramSets(NamedTuple):
@@ -164,6 +166,36 @@ def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterat
             )
 
 
+def _first_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each column block key the smallest set of this task, and the task's other sets.
+
+    However many sets share a key, one row of each task takes part in the shuffle.
+    """
+    nodes, keys, held = [], [], 0
+    for batch in batches:
+        arrays = batch.column(1)
+        nodes.append(np.repeat(batch.column(0).to_numpy(), arrays.value_lengths().to_numpy()))
+        keys.append(arrays.flatten().to_numpy())
+        held += len(keys[-1])
+        if held >= HELD_KEYS:
+            yield _merge_keys(nodes, keys)
+            nodes, keys, held = [], [], 0
+    if held:
+        yield _merge_keys(nodes, keys)
+
+
+def _merge_keys(nodes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+    node, key = np.concatenate(nodes), np.concatenate(keys)
+    order = np.lexsort((node, key))
+    node, key = node[order], key[order]
+    new_key = np.concatenate([[True], key[1:] != key[:-1]])
+    new_node = np.concatenate([[True], node[1:] != node[:-1]])
+    first, other = np.flatnonzero(new_key), np.flatnonzero(~new_key & new_node)
+    offsets = np.append(np.searchsorted(other, first), len(other)).astype(np.int32)
+    others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(node[other]))
+    return pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(node[first]), others], ["key", "node", "others"])
+
+
 def linked_groups(sets: GramSets, percent: int) -> np.ndarray:
     """For each set the first set of its group, where sets that reach the similarity link.
 
@@ -235,14 +267,27 @@ def join_similar(
         "gram-sets",
     )
     rows = described.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
-    keys = described.where("id is not null and size > 0").select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last")
-    candidates = keys.join(shared, "key").select(F.col("node").alias("a"), "b").where("a > b").distinct()
+    keys = (
+        described.where("id is not null and size > 0")
+        .select("node", "keys")
+        .mapInArrow(_first_of_keys, "key long, node long, others array<long>")
+        .withColumn("before", F.lag("node").over(Window.partitionBy("key").orderBy("node")))
+        .where("before is not null or size(others) > 0")
+    )
+    candidates = (
+        keys.withColumn("a", F.explode(F.concat("others", F.array(F.coalesce("before", "node")))))
+        .select("a", F.col("node").alias("b"))
+        .where("a != b")
+        .distinct()
+    )
     clusters = connected_components(candidates, "gram-clusters")
 
     members = rows.join(clusters, "node").groupBy("component", "node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     members = stored(members.withColumnRenamed("component", "cluster"), "gram-members")
-    packs = members.count() // PACK_ROWS + 1
+    count = members.count()
+    packs = count // PACK_ROWS + 1
+    if count <= BROADCAST_IDS:  # else the join below shuffles all texts
+        source = source.join(F.broadcast(members.select("id")), "id", "left_semi")
     tiles = members.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_GRAMS)).cast("int").alias("tiles")
     )

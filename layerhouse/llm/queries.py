@@ -12,11 +12,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerhouse.llm.chat_format import format_conversations, read_conversations
+from layerhouse.llm.context_tree import score_texts
 from layerhouse.llm.line_quality import clean_lines
 from layerhouse.llm.ngram_join import join_similar
+from layerhouse.llm.page_text import extract_text
 from layerhouse.llm.piece_encoding import decode_texts, encode_texts, read_model
 from layerhouse.llm.secret_scan import find_secrets
 from layerhouse.llm.source_mixing import mix_sources
+from layerhouse.llm.staging import new_folder, stored
+from layerhouse.llm.warc_archive import read_archives, write_archives
 
 PIECE_MODEL = "piece_bpe_32k.model"
 
@@ -85,3 +90,69 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join(F.col("piece_ids").cast("array<string>"), ",")).alias("ids_sha256"),
         _sha256(F.col("decoded")).alias("decoded_sha256"),
     )
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Digests of conversations as read back from their formatted texts."""
+    chats = read_conversations(format_conversations(turns))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        _sha256(F.array_join(lines, "")).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        _sha256(F.col("loss_text")).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives of all pages hold when they are read back.
+
+    A revisit has no payload of its own, so its length is that of the page it refers to.
+    """
+    pages = _table(spark, folder, "pages")
+    path = new_folder(pages, "archives")
+    write_archives(pages, path)
+    page = F.regexp_extract("id", r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
+    records = stored(
+        read_archives(spark, path).select(
+            page.alias("page_id"),
+            F.octet_length("payload").cast("long").alias("own_bytes"),
+            F.when(F.col("type") == "response", F.sha1("payload")).alias("own_digest"),
+            F.col("type").alias("record_type"),
+            F.regexp_extract("refers_to", r"^<urn:page:(-?\d+)>$", 1).try_cast("long").alias("refers_to"),
+        ),
+        "archived",
+    )
+    full = records.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("full_bytes"), F.col("own_digest").alias("full_digest")
+    )
+    return records.join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
+        "page_id",
+        F.coalesce("full_bytes", "own_bytes").alias("payload_bytes"),
+        F.coalesce("full_digest", "own_digest").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents by a model of six sevenths of them."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 2
+    return score_texts(documents.withColumn("held_out", held_out), ~F.col("held_out")).select(
+        "doc_id",
+        "held_out",
+        "scored.n_tokens",
+        "scored.n_known",
+        "scored.train_tokens",
+        F.col("scored.unigram_score").alias("base_score"),
+        "scored.score",
+    )
