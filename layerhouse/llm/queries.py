@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from layerhouse.llm.chat_format import format_conversations, read_conversations
 from layerhouse.llm.context_tree import score_texts
 from layerhouse.llm.line_quality import clean_lines
+from layerhouse.llm.neighbour_graph import nearest_neighbours
 from layerhouse.llm.ngram_join import join_similar
 from layerhouse.llm.page_text import extract_text
 from layerhouse.llm.piece_encoding import decode_texts, encode_texts, read_model
@@ -156,3 +157,8 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("scored.unigram_score").alias("base_score"),
         "scored.score",
     )
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
