@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerhouse.llm.staging import connected_components, stored
+from layerhouse.llm.staging import connected_components, small, stored
 from layerhouse.llm.text_arrays import Block, find_words, lower_ascii, mix, text_blocks, word_hashes
 
 VALUE_BITS = 48
@@ -37,7 +37,6 @@ TILE_GRAMS = 1 << 21
 PANEL = 2048
 PACK_ROWS = 400
 HELD_KEYS = 1 << 21
-BROADCAST_IDS = 1 << 19
 
 
 class GramSets(NamedTuple):
@@ -146,40 +145,32 @@ def _block_key(total: np.ndarray, window: np.ndarray, number: np.ndarray) -> np.
     return mix(total + mix(window.astype(np.uint64) << np.uint64(40) | number.astype(np.uint64)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    columns = ColumnBlocks(percent)
+def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             sets = gram_sets(block, n)
-            keys, of = columns.keys(sets)
-            order = np.argsort(of, kind="stable")
-            texts = len(sets.bounds) - 1
-            offsets = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=texts))]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).slice(block.first, texts),
-                    pa.array(np.diff(sets.bounds).astype(np.int64)),
-                    pa.array(set_digests(sets).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys[order].view(np.int64))),
-                ],
-                ["id", "size", "node", "keys"],
-            )
-
-
-def _first_of_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            ids = batch.column(0).slice(block.first, len(sets.bounds) - 1)
+            sizes, nodes = np.diff(sets.bounds).astype(np.int64), set_digests(sets).view(np.int64)
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes)], ["id", "size", "node"])
+
+
+def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
     """For each column block key the smallest set of this task, and the task's other sets.
 
-    However many sets share a key, one row of each task takes part in the shuffle.
+    However many sets share a key, few rows of each task take part in the shuffle.
     """
+    columns = ColumnBlocks(percent)
     nodes, keys, held = [], [], 0
     for batch in batches:
-        arrays = batch.column(1)
-        nodes.append(np.repeat(batch.column(0).to_numpy(), arrays.value_lengths().to_numpy()))
-        keys.append(arrays.flatten().to_numpy())
-        held += len(keys[-1])
-        if held >= HELD_KEYS:
-            yield _merge_keys(nodes, keys)
-            nodes, keys, held = [], [], 0
+        for block in text_blocks(batch.column(0)):
+            sets = gram_sets(block, n)
+            found, of = columns.keys(sets)
+            nodes.append(set_digests(sets)[of].view(np.int64))
+            keys.append(found.view(np.int64))
+            held += len(found)
+            if held >= HELD_KEYS:
+                yield _merge_keys(nodes, keys)
+                nodes, keys, held = [], [], 0
     if held:
         yield _merge_keys(nodes, keys)
 
@@ -193,7 +184,8 @@ def _merge_keys(nodes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBat
     first, other = np.flatnonzero(new_key), np.flatnonzero(~new_key & new_node)
     offsets = np.append(np.searchsorted(other, first), len(other)).astype(np.int32)
     others = pa.ListArray.from_arrays(pa.array(offsets), pa.array(node[other]))
-    return pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(node[first]), others], ["key", "node", "others"])
+    table = pa.RecordBatch.from_arrays([pa.array(key[first]), pa.array(node[first]), others], ["key", "node", "others"])
+    return table.take(pa.array(np.argsort(node[first], kind="stable")))  # runs of equal sets compress well
 
 
 def linked_groups(sets: GramSets, percent: int) -> np.ndarray:
@@ -263,14 +255,14 @@ def join_similar(
     """
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = stored(
-        source.mapInArrow(partial(_describe, n=n, percent=percent), "id long, size long, node long, keys array<long>"),
+        source.mapInArrow(partial(_describe, n=n), "id long, size long, node long"),
         "gram-sets",
     )
     rows = described.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
     keys = (
-        described.where("id is not null and size > 0")
-        .select("node", "keys")
-        .mapInArrow(_first_of_keys, "key long, node long, others array<long>")
+        source.where("id is not null")
+        .select("text")
+        .mapInArrow(partial(_first_of_keys, n=n, percent=percent), "key long, node long, others array<long>")
         .withColumn("before", F.lag("node").over(Window.partitionBy("key").orderBy("node")))
         .where("before is not null or size(others) > 0")
     )
@@ -284,10 +276,7 @@ def join_similar(
 
     members = rows.join(clusters, "node").groupBy("component", "node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
     members = stored(members.withColumnRenamed("component", "cluster"), "gram-members")
-    count = members.count()
-    packs = count // PACK_ROWS + 1
-    if count <= BROADCAST_IDS:  # else the join below shuffles all texts
-        source = source.join(F.broadcast(members.select("id")), "id", "left_semi")
+    packs = members.count() // PACK_ROWS + 1
     tiles = members.groupBy("cluster").agg(
         F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_GRAMS)).cast("int").alias("tiles")
     )
@@ -299,7 +288,7 @@ def join_similar(
         .withColumn("pack", F.pmod(F.xxhash64("cluster", "low", "high"), F.lit(packs)))
     )
     links = (
-        source.join(dealt, "id")
+        source.join(small(stored(dealt, "gram-tiles")), "id")
         .groupBy("pack")
         .applyInPandas(lambda pack: _multiply(pack, n, percent), "a long, b long")
     )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from layerhouse.plans.warehouse import new_version, work_root
 
+BROADCAST_ROWS = 1 << 19
+
 
 def new_folder(df: DataFrame, name: str) -> str:
     """Path of a new, not yet existing folder for ``name`` on shared storage."""
@@ -25,6 +27,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(table: DataFrame) -> DataFrame:
+    """Broadcast a stored table of short rows to the tasks of a join if it has at most
+    ``BROADCAST_ROWS``; a longer one is joined as Spark sees fit."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def connected_components(edges: DataFrame, name: str = "components") -> DataFrame:
     """Label every node of an undirected graph with the smallest node it can reach.
 
