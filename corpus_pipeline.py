@@ -16,7 +16,7 @@ from layerhouse.llm.piece_encoding import encode_texts
 from layerhouse.llm.queries import piece_model
 from layerhouse.llm.secret_scan import find_secrets, mask_secrets
 from layerhouse.llm.source_mixing import mix_sources
-from layerhouse.llm.staging import stored
+from layerhouse.llm.staging import small, stored
 
 
 def _with_text(documents: DataFrame, text) -> DataFrame:
@@ -37,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     It is the one with the smallest id.  Documents without an id stay.
     """
     repeats = join_similar(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(stored(repeats, "repeats"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(small(stored(repeats, "repeats")), "doc_id", "left_anti").select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
