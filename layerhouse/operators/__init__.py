@@ -6,7 +6,6 @@ from layerhouse.operators.checks import (
     untrimmed_values,
 )
 from layerhouse.operators.dedup import drop_null_keys, keep_latest
-from layerhouse.operators.joins import hot_key_values, salted_join
 from layerhouse.operators.profiles import approx_column_profile, distinct_values, distinct_values_by_column
 from layerhouse.operators.validity import derive_validity, with_next_start
 
@@ -17,10 +16,8 @@ __all__ = [
     "distinct_values_by_column",
     "drop_null_keys",
     "find_orphans",
-    "hot_key_values",
     "keep_latest",
     "key_duplicates",
-    "salted_join",
     "untrimmed_values",
     "with_next_start",
 ]

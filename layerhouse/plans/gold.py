@@ -10,11 +10,8 @@ The ERP tables may repeat a customer id and the category table an id; each is re
 row per key before joining (an aggregate, so a repeated key never multiplies dimension or
 fact rows).  Keys are compared without trailing spaces.
 
-The fact's two lookups are salted joins (``operators.joins``): the most frequent product
-codes and customer ids of the sales lines (a top list of capped length, found by one small
-aggregate each) have their lines spread over several tasks and their dimension rows
-replicated, and lines without a product or customer are spread too, so neither a
-best-selling product nor a heavy buyer lands whole in one task.
+All lookups are plain equi-joins: adaptive execution broadcasts a small side and splits the
+partitions of a best-selling product or a heavy buyer.
 
 Product versions are given fact-validity intervals per *product code*: a code that moved
 between categories has versions under two raw keys, and ordering all of them by start date
@@ -25,12 +22,11 @@ plus a date range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layerhouse.functions.codes import UNKNOWN
 from layerhouse.functions.keys import match_key
-from layerhouse.operators.joins import hot_key_values, salted_join
 from layerhouse.operators.validity import with_next_start
 
 
@@ -41,26 +37,21 @@ def _one_per_key(df: DataFrame, key: str, *values: str) -> DataFrame:
     )
 
 
-def dim_customers(
-    customers: DataFrame,
-    demographics: DataFrame,
-    locations: DataFrame,
-    hot_min_rows: int = 1_000_000,
-    salts: int = 16,
-) -> DataFrame:
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """One row per silver customer with ERP birthdate, gender fallback and country.
 
-    Per ERP id the latest birthdate is kept (NULL oldest), and the greatest country.
-    The CRM gender wins unless it is ``n/a``; then the ERP gender is used.  Both lookups
-    are salted joins, so customer keys shared by very many customers (NULL included) are
-    spread over several tasks.
+    Of an ERP id's rows the latest birthdate counts, and a known gender or country before
+    ``n/a`` (of several known ones the greatest).  The CRM gender wins unless it is ``n/a``;
+    then the ERP gender is used.
     """
-    demo = _one_per_key(demographics, "cid", "bdate", "gen")
-    loc = _one_per_key(locations, "cid", "cntry").withColumnRenamed("_key", "_loc_key")
+
+    def known(column: str) -> Column:
+        return F.max(F.when(F.col(column) != UNKNOWN, F.col(column))).alias(column)
+
+    demo = demographics.groupBy(match_key("cid").alias("_key")).agg(F.max("bdate").alias("bdate"), known("gen"))
+    loc = locations.groupBy(match_key("cid").alias("_loc_key")).agg(known("cntry"))
     c = customers.withColumn("_ckey", match_key("cst_key"))
-    hot = hot_key_values(c, "_ckey", hot_min_rows)
-    with_demo = salted_join(c, demo, "_ckey", "_key", hot, "left", None, salts).drop("_key")
-    joined = salted_join(with_demo, loc, "_ckey", "_loc_key", hot, "left", None, salts)
+    joined = c.join(demo, F.col("_ckey") == F.col("_key"), "left").join(loc, F.col("_ckey") == F.col("_loc_key"), "left")
     crm_gender = F.col("cst_gender")
     gender = F.when(crm_gender != UNKNOWN, F.initcap(crm_gender)).otherwise(F.coalesce(F.col("gen"), F.lit(UNKNOWN)))
     return joined.select(
@@ -76,19 +67,17 @@ def dim_customers(
     )
 
 
-def dim_products(
-    products: DataFrame, categories: DataFrame, hot_min_rows: int = 1_000_000, salts: int = 16
-) -> DataFrame:
-    """The current version (open validity) of every product, with its category.
+def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """The current version of every product (category and code), with its category.
 
-    The category lookup is a salted join, so a category holding a large share of all
-    products is spread over several tasks.
+    That is the version with open validity that starts last; of versions starting on one day
+    the one with the greatest id, and one without a start only if there is no other.
     """
-    current = products.where(F.col("prd_end_dt").isNull())
+    version = F.struct("prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line")
+    last = products.where(F.col("prd_end_dt").isNull()).groupBy("cat_id", "prd_key").agg(F.max(version).alias("_v"))
     cats = _one_per_key(categories, "id", "cat", "subcat", "maintenance")
-    p = current.withColumn("_ckey", match_key("cat_id"))
-    hot = hot_key_values(p, "_ckey", hot_min_rows)
-    return salted_join(p, cats, "_ckey", "_key", hot, "left", None, salts).select(
+    p = last.select("cat_id", "prd_key", "_v.*").withColumn("_ckey", match_key("cat_id"))
+    return p.join(cats, F.col("_ckey") == F.col("_key"), "left").select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
         F.col("prd_nm").alias("product_name"),
@@ -116,13 +105,7 @@ def fact_validity(products: DataFrame) -> DataFrame:
     return nexts.select("_code", "prd_id", "cat_id", "valid_from", F.date_sub(F.col("_next"), 1).alias("valid_to"))
 
 
-def fact_sales(
-    sales: DataFrame,
-    products: DataFrame,
-    customers: DataFrame,
-    hot_min_rows: int = 1_000_000,
-    salts: int = 16,
-) -> DataFrame:
+def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Every silver sales line with the product version valid on its order date.
 
     Lines keep their repeats; a line whose product or customer is unknown keeps NULL keys.
@@ -133,11 +116,9 @@ def fact_sales(
     s = sales.withColumn("_code", match_key("sls_prd_key"))
     order = F.col("sls_order_dt")
     on_date = (order >= F.col("valid_from")) & (F.col("valid_to").isNull() | (order <= F.col("valid_to")))
-    hot_codes = hot_key_values(s, "_code", hot_min_rows)
-    with_product = salted_join(s, validity, "_code", "_version_code", hot_codes, "left", on_date, salts)
+    with_product = s.join(validity, (F.col("_code") == F.col("_version_code")) & on_date, "left")
     known = customers.select(F.col("cst_id").alias("_cst_id"))
-    hot_customers = hot_key_values(sales, "sls_cust_id", hot_min_rows)
-    with_customer = salted_join(with_product, known, "sls_cust_id", "_cst_id", hot_customers, "left", None, salts)
+    with_customer = with_product.join(known, F.col("sls_cust_id") == F.col("_cst_id"), "left")
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("prd_id").alias("product_id"),

@@ -16,8 +16,8 @@ from layerhouse.plans.audit import read_audit
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.plans.warehouse import OPS, Warehouse
 from layerhouse.plans.silver import build_silver, product_attributes
-from layerhouse.schemas import FEEDS, QUARANTINE_SCHEMA, TABLE_ORDER
-from layerhouse.sources.feeds import feed_data_lines, parse_feed, read_feed_lines, rejected_lines
+from layerhouse.schemas import BRONZE, FEEDS, FEEDS_BY_TABLE, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS, TABLE_ORDER
+from layerhouse.sources.feeds import accepted_rows, feed_data_lines, parse_feed, read_feed_lines, rejected_lines
 from layerhouse.sources.tables import read_table, table_path
 
 #: Rejected lines a feed may have before the bronze load fails it.
@@ -90,6 +90,87 @@ def quarantine_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _publish_silver(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Cleanse one given table, replace its silver table with the result and read that."""
+    wh = Warehouse.fresh(spark, f"silver_{table}")
+    wh.create_layers()
+    rows = build_silver(table, read_table(spark, data_dir, table), run_ts(spark), as_of(spark))
+    wh.publish(SILVER, table, rows, SILVER_SCHEMAS[table])
+    return wh.read(SILVER, table)
+
+
+def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one current, cleansed row per CRM customer id."""
+    return _publish_silver(spark, data_dir, "crm_cust_info")
+
+
+def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish CRM product versions with category id, product code and validity end."""
+    return _publish_silver(spark, data_dir, "crm_prd_info")
+
+
+def silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish CRM order lines with real dates and repaired sales and price."""
+    return _publish_silver(spark, data_dir, "crm_sales_details")
+
+
+def silver_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish cleansed ERP demographics."""
+    return _publish_silver(spark, data_dir, "erp_cust_az12")
+
+
+def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish ERP locations with hyphen-free ids and country names."""
+    return _publish_silver(spark, data_dir, "erp_loc_a101")
+
+
+def silver_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the ERP categories, stamped."""
+    return _publish_silver(spark, data_dir, "erp_px_cat_g1v2")
+
+
+def _ingest(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Load one feed into its bronze table, its rejected lines into the quarantine."""
+    wh = Warehouse.fresh(spark, f"ingest_{table}")
+    wh.create_layers()
+    feed = FEEDS_BY_TABLE[table]
+    parsed = parse_feed(feed_data_lines(read_feed_lines(spark, data_dir), feed), feed)
+    wh.publish(BRONZE, table, accepted_rows(parsed, feed), feed.schema)
+    rejects = rejected_lines(parsed).withColumn("run_id", F.lit(loads.new_run_id()))
+    wh.append(OPS, loads.QUARANTINE_TABLE, rejects, QUARANTINE_SCHEMA)
+    return wh.read(BRONZE, table)
+
+
+def ingest_cust_info_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CRM customer extract files."""
+    return _ingest(spark, data_dir, "crm_cust_info")
+
+
+def ingest_prd_info_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CRM product extract files."""
+    return _ingest(spark, data_dir, "crm_prd_info")
+
+
+def ingest_sales_details_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CRM sales extract files."""
+    return _ingest(spark, data_dir, "crm_sales_details")
+
+
+def ingest_cust_az12_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ERP demographics extract files."""
+    return _ingest(spark, data_dir, "erp_cust_az12")
+
+
+def ingest_loc_a101_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ERP location extract files."""
+    return _ingest(spark, data_dir, "erp_loc_a101")
+
+
+def ingest_px_cat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the ERP category extract files."""
+    return _ingest(spark, data_dir, "erp_px_cat_g1v2")
+
+
 def bronze_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violation counts of every pre-cleansing check on the given tables, written as a table."""
     wh = Warehouse.fresh(spark, "bronze_quality_report")

@@ -65,8 +65,15 @@ class Warehouse:
 
     @classmethod
     def fresh(cls, spark: SparkSession, job: str) -> Warehouse:
-        """A new, empty warehouse for one run of ``job`` under the session's work root."""
-        return cls(spark, f"{work_root(spark)}/warehouse/{job}-{new_version()}")
+        """A new, empty warehouse for one run of ``job`` under the session's work root.
+
+        Its databases have names of their own, so runs never touch each other's tables nor
+        those of a long-lived warehouse in the same catalog.
+        """
+        version = new_version()
+        suffix = version.replace("-", "_").lower()
+        databases = {layer: f"{layer}_{suffix}" for layer in (BRONZE, SILVER, GOLD, OPS)}
+        return cls(spark, f"{work_root(spark)}/warehouse/{job}-{version}", databases)
 
     # ------------------------------------------------------------------ catalog
 

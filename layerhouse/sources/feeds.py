@@ -24,9 +24,10 @@ from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringT
 from layerhouse.schemas import MAX_STRING_LENGTH, Feed
 from layerhouse.sources.tables import read_table
 
-INTEGER_TEXT = r"^ *-?[0-9]+ *$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+# \z is the very end; $ would also match before a final carriage return.
+INTEGER_TEXT = r"^ *-?[0-9]+ *\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 ACCEPTED = "_accepted"
 REASON = "_reason"
