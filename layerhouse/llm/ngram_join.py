@@ -8,7 +8,8 @@ matrix is cut into blocks twice:
   similarity t differ in at most ``(a + b) * (1 - t) / (1 + t)`` n-grams.  With the columns
   dealt into more blocks than that, at least one block holds the same n-grams in both rows,
   so rows that agree in no whole block are never multiplied.  This loses no link.
-* **Row blocks bound the memory.**  Documents connected by such blocks form clusters.  Each
+* **Row blocks bound the memory.**  Documents of similar sizes connected by such blocks form
+  clusters.  Each
   cluster's rows are multiplied in square tiles of bounded size; overlap counts accumulate
   over panels of columns, and pairs below the bound that their sizes set are discarded.
 
@@ -108,14 +109,20 @@ class ColumnBlocks:
         self.differences = most * (100 - percent) // (100 + percent)
         self.spare = np.where(self.differences < 8, 1, 2)
 
-    def keys(self, sets: GramSets) -> tuple[np.ndarray, np.ndarray]:
-        """Fingerprints of all column blocks of every set, and the text of each."""
+    def places(self, sets: GramSets) -> np.ndarray:
+        """Each set's two names, one in each of its windows."""
+        first = np.maximum(np.searchsorted(self.limits, np.diff(sets.bounds), "right") - 1, 0).astype(np.uint64)
+        return mix(set_digests(sets)[:, None] + mix(first[:, None] + np.arange(1, 3, dtype=np.uint64)))
+
+    def keys(self, sets: GramSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fingerprints of all column blocks of every set, the text of each, and which of the
+        text's two windows it belongs to."""
         sizes = np.diff(sets.bounds)
         texts = np.flatnonzero(sizes)
         owner = np.repeat(np.arange(len(sizes)), sizes)
         scrambled = mix(sets.values + np.uint64(11))
         size_class = np.searchsorted(self.limits, sizes, "right") - 1
-        found, of = [], []
+        found, of, steps = [], [], []
         for step in (0, 1):
             window = np.maximum(size_class, 0) + step
             blocks = np.where(self.differences[window] > 0, self.differences[window] + 1 + self.spare[window], 0)
@@ -131,27 +138,31 @@ class ColumnBlocks:
             number = at[starts] - base[text]
             found.append(_block_key(total, window[text], number))
             of.append(text)
+            steps.append(np.full(len(text), step))
             filled = np.bincount(text, minlength=len(sizes))
             for i in texts[blocks[texts] - filled[texts] > self.spare[window[texts]]]:
                 empty = np.setdiff1d(np.arange(blocks[i]), number[text == i])
                 found.append(_block_key(np.zeros(len(empty), np.uint64), np.full(len(empty), window[i]), empty))
                 of.append(np.full(len(empty), i))
+                steps.append(np.full(len(empty), step))
         if not found:
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
-        return np.concatenate(found), np.concatenate(of)
+            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.concatenate(found), np.concatenate(of), np.concatenate(steps)
 
 
 def _block_key(total: np.ndarray, window: np.ndarray, number: np.ndarray) -> np.ndarray:
     return mix(total + mix(window.astype(np.uint64) << np.uint64(40) | number.astype(np.uint64)))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+    columns = ColumnBlocks(percent)
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             sets = gram_sets(block, n)
             ids = batch.column(0).slice(block.first, len(sets.bounds) - 1)
             sizes, nodes = np.diff(sets.bounds).astype(np.int64), set_digests(sets).view(np.int64)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes)], ["id", "size", "node"])
+            places = pa.array(list(columns.places(sets).view(np.int64)), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes), places], ["id", "size", "node", "places"])
 
 
 def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
@@ -164,8 +175,8 @@ def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> I
     for batch in batches:
         for block in text_blocks(batch.column(0)):
             sets = gram_sets(block, n)
-            found, of = columns.keys(sets)
-            nodes.append(set_digests(sets)[of].view(np.int64))
+            found, of, step = columns.keys(sets)
+            nodes.append(columns.places(sets)[of, step].view(np.int64))
             keys.append(found.view(np.int64))
             held += len(found)
             if held >= HELD_KEYS:
@@ -255,7 +266,7 @@ def join_similar(
     """
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     described = stored(
-        source.mapInArrow(partial(_describe, n=n), "id long, size long, node long"),
+        source.mapInArrow(partial(_describe, n=n, percent=percent), "id long, size long, node long, places array<long>"),
         "gram-sets",
     )
     rows = described.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
@@ -274,7 +285,8 @@ def join_similar(
     )
     clusters = connected_components(candidates, "gram-clusters")
 
-    members = rows.join(clusters, "node").groupBy("component", "node").agg(F.min("id").alias("id"), F.first("size").alias("size"))
+    placed = described.where("id is not null and size > 0").select("id", "size", F.col("node").alias("set"), F.explode("places").alias("node"))
+    members = placed.join(clusters, "node").groupBy("component", F.col("set").alias("node")).agg(F.min("id").alias("id"), F.first("size").alias("size"))
     members = stored(members.withColumnRenamed("component", "cluster"), "gram-members")
     packs = members.count() // PACK_ROWS + 1
     tiles = members.groupBy("cluster").agg(

@@ -93,5 +93,5 @@ def test_linked_sets_always_share_a_column_block():
             sets = gram_sets(next(text_blocks(pa.array(texts))), 3)
             first, second = (set(sets.values[sets.bounds[i] : sets.bounds[i + 1]]) for i in (0, 1))
             if first != second and 100 * len(first & second) >= 90 * len(first | second):
-                keys, of = blocks.keys(sets)
+                keys, of, _ = blocks.keys(sets)
                 assert set(keys[of == 0]) & set(keys[of == 1])
