@@ -50,9 +50,19 @@ def point_partition(warehouse: Warehouse, layer: str, table: str, column: str, v
     spark.sql(f"ALTER TABLE {name} PARTITION ({column}={value}) SET LOCATION '{path}'")
 
 
-def create_bucketed(warehouse: Warehouse, layer: str, table: str, schema: StructType) -> None:
-    """(Re)create an empty table partitioned by ``key_bucket``."""
-    create_partitioned(warehouse, layer, table, with_bucket(schema), BUCKET)
+def keep_in_buckets(warehouse: Warehouse, layer: str, table: str, schema: StructType, rows: DataFrame | None) -> None:
+    """Recreate a table partitioned by ``key_bucket`` that holds ``rows`` (with that column).
+
+    The rows are written before the catalog changes, so a failure leaves the old table.
+    """
+    path = warehouse.version_path(layer, table)
+    if rows is not None:
+        full = with_bucket(schema)
+        conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in full.fields])
+        conformed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
+    create_partitioned(warehouse, layer, table, with_bucket(schema), BUCKET, path)
+    if rows is not None:
+        warehouse.spark.sql(f"ALTER TABLE {warehouse.qualified(layer, table)} RECOVER PARTITIONS")
 
 
 def touched_buckets(df: DataFrame) -> list[int]:
@@ -72,7 +82,7 @@ def replace_buckets(
     repoint those partitions to it."""
     path = f"{warehouse.root}/{layer}/{table}/v={new_version()}"
     conformed = rows.select(*[F.col(f.name).cast(f.dataType) for f in with_bucket(schema).fields])
-    conformed.write.partitionBy(BUCKET).parquet(path)
+    conformed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(path)
     for b in buckets:
         point_partition(warehouse, layer, table, BUCKET, b, f"{path}/{BUCKET}={b}")
     warehouse.spark.catalog.refreshTable(warehouse.qualified(layer, table))

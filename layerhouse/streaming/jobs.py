@@ -8,6 +8,7 @@ return the resulting table.  Starting a query again with the same checkpoint res
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +25,8 @@ from layerhouse.sources.tables import stream_table
 from layerhouse.streaming.buckets import (
     BUCKET,
     bucket_of,
-    create_bucketed,
     create_partitioned,
+    keep_in_buckets,
     point_partition,
     read_buckets,
     replace_buckets,
@@ -42,6 +43,9 @@ DEFAULT_BUCKETS = 64
 PRODUCT_STATE = "product_versions"
 BATCH_ID = "batch_id"
 
+#: Batch of the rows that a table held before streams wrote to it.
+EARLIER = -1
+
 
 def _batch_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -56,9 +60,37 @@ def _start(writer, checkpoint: str, available_now: bool, processing_time: str |
     return writer
 
 
+def _batch_key(checkpoint: str, batch_id: int) -> int:
+    """Identifies a batch among those of all streams that write to a table.
+
+    Every new checkpoint counts its batches from 0, so the checkpoint is part of the key.
+    """
+    return (zlib.crc32(checkpoint.encode()) >> 1) << 32 | batch_id
+
+
+def _keep_in_batches(warehouse: Warehouse, layer: str, table: str, schema: StructType) -> None:
+    """Partition a table by batch; rows that it already holds become one earlier batch."""
+    exists = warehouse.exists(layer, table)
+    if exists and BATCH_ID in warehouse.read(layer, table).columns:
+        return
+    path = warehouse.version_path(layer, table)
+    earlier = f"{path}/{BATCH_ID}={EARLIER}"
+    if exists:
+        warehouse.read(layer, table).select(*schema.fieldNames()).write.parquet(earlier)
+    create_partitioned(warehouse, layer, table, StructType([*schema.fields, StructField(BATCH_ID, LongType(), True)]), BATCH_ID, path)
+    if exists:
+        point_partition(warehouse, layer, table, BATCH_ID, EARLIER, earlier)
+
+
+def _write_batch(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, key: int) -> None:
+    """Make ``rows`` the whole content of one batch; readers see it whole or not at all."""
+    path = f"{warehouse.root}/{layer}/{table}/{BATCH_ID}={key}/v={new_version()}"
+    rows.write.parquet(path)
+    point_partition(warehouse, layer, table, BATCH_ID, key, path)
+
+
 # --------------------------------------------------------------------------- silver sales
 
-SALES_STREAM_FOLDER = "stream"
 STREAM_QUARANTINE = "stream_quarantine"
 
 
@@ -71,18 +103,18 @@ def silver_sales_stream(
 ) -> StreamingQuery:
     """Cleanse streamed sales lines row by row and append them to ``silver.crm_sales_details``.
 
-    The table reads the folder of an exactly-once file sink, which commits each micro-batch
-    in its log: a restarted query neither loses nor repeats lines, and readers never see a
-    half-written batch.  ``dwh_create_date`` is the micro-batch's timestamp.
+    The table is partitioned by ``batch_id``.  A batch replayed after a failure replaces its
+    earlier output; rows from batch loads or other streams stay.
     """
     schema = SILVER_SCHEMAS["crm_sales_details"]
-    sink = f"{warehouse.root}/{SILVER}/crm_sales_details/{SALES_STREAM_FOLDER}"
-    if not warehouse.points_at(SILVER, "crm_sales_details", sink):
-        warehouse.register(SILVER, "crm_sales_details", schema, sink)
-    cleansed = transforms.cleanse_sales(sales).withColumn("dwh_create_date", F.localtimestamp())
-    out = cleansed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    writer = out.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, available_now, processing_time).start(sink)
+    _keep_in_batches(warehouse, SILVER, "crm_sales_details", schema)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        cleansed = transforms.cleanse_sales(batch).withColumn("dwh_create_date", as_timestamp(_batch_clock()))
+        rows = cleansed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+        _write_batch(warehouse, SILVER, "crm_sales_details", rows, _batch_key(checkpoint, batch_id))
+
+    return _start(sales.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time).start()
 
 
 # -------------------------------------------------------------------- raw sales lines
@@ -98,38 +130,21 @@ def sales_lines_stream(
     """Parse streamed extract lines of the sales feed into typed bronze rows.
 
     Accepted rows are appended to ``bronze.crm_sales_details`` and rejected lines to
-    ``ops.stream_quarantine``, both partitioned by ``batch_id``.  Each attempt at a batch
-    writes a new folder and then points the batch's partition at it, so readers see a batch
-    whole or not at all, and a batch replayed after a failure replaces its earlier output
-    instead of adding to it.
+    ``ops.stream_quarantine``, both partitioned by ``batch_id`` as in
+    ``silver_sales_stream``.
     """
     feed = FEEDS_BY_TABLE["crm_sales_details"]
-    bronze_schema = StructType([*feed.schema.fields, StructField(BATCH_ID, LongType(), True)])
-    quarantine_schema = StructType(
-        [*[f for f in QUARANTINE_SCHEMA.fields if f.name != "run_id"], StructField(BATCH_ID, LongType(), True)]
-    )
-    if not warehouse.exists(BRONZE, "crm_sales_details") or BATCH_ID not in warehouse.read(
-        BRONZE, "crm_sales_details"
-    ).columns:
-        create_partitioned(warehouse, BRONZE, "crm_sales_details", bronze_schema, BATCH_ID)
-    if not warehouse.exists(OPS, STREAM_QUARANTINE):
-        create_partitioned(warehouse, OPS, STREAM_QUARANTINE, quarantine_schema, BATCH_ID)
+    _keep_in_batches(warehouse, BRONZE, "crm_sales_details", feed.schema)
+    rejects = StructType([f for f in QUARANTINE_SCHEMA.fields if f.name != "run_id"])
+    _keep_in_batches(warehouse, OPS, STREAM_QUARANTINE, rejects)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_feed(feed_data_lines(batch.select(*LINE_COLUMNS), feed), feed).persist()
-        try:
-            for layer, table, rows in (
-                (BRONZE, "crm_sales_details", accepted_rows(parsed, feed)),
-                (OPS, STREAM_QUARANTINE, rejected_lines(parsed)),
-            ):
-                path = f"{warehouse.root}/{layer}/{table}/{BATCH_ID}={batch_id}/v={new_version()}"
-                rows.write.parquet(path)
-                point_partition(warehouse, layer, table, BATCH_ID, batch_id, path)
-        finally:
-            parsed.unpersist()
+        parsed = parse_feed(feed_data_lines(batch.select(*LINE_COLUMNS), feed), feed)
+        key = _batch_key(checkpoint, batch_id)
+        _write_batch(warehouse, BRONZE, "crm_sales_details", accepted_rows(parsed, feed), key)
+        _write_batch(warehouse, OPS, STREAM_QUARANTINE, rejected_lines(parsed), key)
 
-    writer = lines.writeStream.foreachBatch(write_batch)
-    return _start(writer, checkpoint, available_now, processing_time).start()
+    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time).start()
 
 
 # ------------------------------------------------------------------- latest customers
@@ -150,8 +165,10 @@ def latest_customers_stream(
     the newest row per id.  Merging is idempotent, so a replayed batch changes nothing.
     """
     schema = SILVER_SCHEMAS["crm_cust_info"]
-    if not warehouse.exists(SILVER, "crm_cust_info") or BUCKET not in warehouse.read(SILVER, "crm_cust_info").columns:
-        create_bucketed(warehouse, SILVER, "crm_cust_info", schema)
+    stored = warehouse.read(SILVER, "crm_cust_info") if warehouse.exists(SILVER, "crm_cust_info") else None
+    if stored is None or BUCKET not in stored.columns:
+        rows = None if stored is None else stored.withColumn(BUCKET, bucket_of("cst_id", buckets))
+        keep_in_buckets(warehouse, SILVER, "crm_cust_info", schema, rows)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         del batch_id
@@ -196,14 +213,21 @@ def product_versions_stream(
     """
     raw_schema = StructType([*BRONZE_SCHEMAS["crm_prd_info"].fields, StructField(BATCH_ID, LongType(), True)])
     silver_schema = SILVER_SCHEMAS["crm_prd_info"]
-    if not warehouse.exists(OPS, PRODUCT_STATE):
-        create_bucketed(warehouse, OPS, PRODUCT_STATE, raw_schema)
-    if not warehouse.exists(SILVER, "crm_prd_info") or BUCKET not in warehouse.read(SILVER, "crm_prd_info").columns:
-        create_bucketed(warehouse, SILVER, "crm_prd_info", silver_schema)
+    silver = warehouse.read(SILVER, "crm_prd_info") if warehouse.exists(SILVER, "crm_prd_info") else None
+    if silver is None or BUCKET not in silver.columns or not warehouse.exists(OPS, PRODUCT_STATE):
+        raw = warehouse.read(BRONZE, "crm_prd_info") if warehouse.exists(BRONZE, "crm_prd_info") else None
+        if silver is not None and not silver.isEmpty() and (raw is None or raw.isEmpty()):
+            raise ValueError("bronze.crm_prd_info is empty: load it first, as silver products lack the raw keys of their history")
+        if raw is not None:
+            raw = raw.withColumn(BATCH_ID, F.lit(EARLIER)).withColumn(BUCKET, bucket_of("prd_key", buckets))
+        keep_in_buckets(warehouse, OPS, PRODUCT_STATE, raw_schema, raw)
+        rows = None if raw is None else transforms.silver_products(raw, _batch_clock(), carry=(BUCKET,))
+        keep_in_buckets(warehouse, SILVER, "crm_prd_info", silver_schema, rows)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        key = _batch_key(checkpoint, batch_id)
         arrived = (
-            batch.withColumn(BATCH_ID, F.lit(batch_id).cast("long"))
+            batch.withColumn(BATCH_ID, F.lit(key).cast("long"))
             .withColumn(BUCKET, bucket_of("prd_key", buckets))
             .persist()
         )
@@ -211,7 +235,7 @@ def product_versions_stream(
             touched = touched_buckets(arrived)
             if not touched:
                 return
-            kept = read_buckets(warehouse, OPS, PRODUCT_STATE, touched).where(F.col(BATCH_ID) != batch_id)
+            kept = read_buckets(warehouse, OPS, PRODUCT_STATE, touched).where(F.col(BATCH_ID) != key)
             replace_buckets(warehouse, OPS, PRODUCT_STATE, kept.unionByName(arrived), raw_schema, touched)
             versions = read_buckets(warehouse, OPS, PRODUCT_STATE, touched)
             rows = transforms.silver_products(versions, _batch_clock(), carry=(BUCKET,))
@@ -236,7 +260,7 @@ def stream_silver_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_layers()
     source = stream_table(spark, data_dir, "crm_sales_details")
     silver_sales_stream(source, wh, _checkpoint(spark, "sales")).awaitTermination()
-    return wh.read(SILVER, "crm_sales_details")
+    return wh.read(SILVER, "crm_sales_details").select(*SILVER_SCHEMAS["crm_sales_details"].fieldNames())
 
 
 def stream_ingest_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def test_silver_sales_stream_survives_restarts_and_replays(spark, odd, scratch_d
     _run(start, drops, path, checkpoint)
     _forget_last_commit(checkpoint)
     start(checkpoint).awaitTermination()
-    got = wh.read(SILVER, "crm_sales_details").drop("dwh_create_date")
+    got = wh.read(SILVER, "crm_sales_details").drop("dwh_create_date", "batch_id")
     _same(got, queries.silver_sales(spark, odd).drop("dwh_create_date"))
 
 
@@ -126,3 +126,31 @@ def test_sales_lines_stream_quarantines_and_survives_replays(spark, data_root, s
     rejected = wh.read("ops", streams.STREAM_QUARANTINE).drop("batch_id")
     expected_rejects = queries.rejected_feed_lines(spark, small).where(F.col("file_name").endswith("sales_details.csv"))
     _same(rejected, expected_rejects)
+
+
+@pytest.mark.parametrize(
+    "table, stream, layer, key",
+    [
+        ("crm_sales_details", "silver_sales_stream", SILVER, "sls_ord_num"),
+        ("crm_cust_info", "latest_customers_stream", SILVER, "cst_id"),
+        ("crm_prd_info", "product_versions_stream", SILVER, "prd_id"),
+    ],
+)
+def test_streams_add_to_what_was_loaded(spark, data_root, scratch_dir, table, stream, layer, key):
+    """A loaded table keeps its rows, also when a second stream starts with a new checkpoint."""
+    wh = Warehouse.fresh(spark, "loaded")
+    wh.create_layers()
+    given = read_table(spark, os.path.join(data_root, "sf0.001"), table)
+    wh.publish("bronze", table, given, BRONZE_SCHEMAS[table])
+    loaded = getattr(queries, {"crm_sales_details": "silver_sales", "crm_cust_info": "silver_customers", "crm_prd_info": "silver_products"}[table])
+    wh.publish(layer, table, loaded(spark, os.path.join(data_root, "sf0.001")), SILVER_SCHEMAS[table])
+    before = wh.read(layer, table).count()
+    for n in (1, 2):
+        folder = os.path.join(scratch_dir, str(n))
+        new = F.lit(f"NEW{n}") if table == "crm_sales_details" else F.lit(10**12 + n)
+        row = given.where(F.col(key).isNotNull()).limit(1).withColumn(key, new.cast(BRONZE_SCHEMAS[table][key].dataType))
+        if table == "crm_prd_info":
+            row = row.withColumn("prd_key", F.lit(f"AA-BB-NEW{n}"))
+        row.write.parquet(os.path.join(folder, f"{table}.parquet"))
+        getattr(streams, stream)(stream_table(spark, folder, table), wh, os.path.join(folder, "ck")).awaitTermination()
+        assert wh.read(layer, table).count() == before + n
