@@ -132,15 +132,24 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         ),
         "archived",
     )
-    full = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("full_bytes"), F.col("own_digest").alias("full_digest")
+    responses = records.where("record_type = 'response'")
+    shared = responses.join(records.select(F.col("refers_to").alias("page_id")).distinct(), "page_id", "left_semi")
+    # Written first, so that the revisits of one page can be split among tasks in the join.
+    full = stored(
+        shared.groupBy(F.col("page_id").alias("refers_to")).agg(F.max(F.struct("own_bytes", "own_digest")).alias("full")),
+        "archived-shared",
     )
-    return records.join(full.dropDuplicates(["refers_to"]), "refers_to", "left").select(
-        "page_id",
-        F.coalesce("full_bytes", "own_bytes").alias("payload_bytes"),
-        F.coalesce("full_digest", "own_digest").alias("payload_digest"),
-        "record_type",
-        "refers_to",
+    columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
+    revisits = records.where("record_type != 'response'").join(full, "refers_to", "left")
+    return (
+        responses.withColumn("payload_bytes", F.col("own_bytes"))
+        .withColumn("payload_digest", F.col("own_digest"))
+        .select(columns)
+        .union(
+            revisits.withColumn("payload_bytes", F.col("full.own_bytes"))
+            .withColumn("payload_digest", F.col("full.own_digest"))
+            .select(columns)
+        )
     )
 
 
