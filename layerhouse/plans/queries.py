@@ -6,10 +6,12 @@ Each function takes the session and the folder holding the bronze tables
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layerhouse.operators.profiles import approx_column_profile, distinct_values, distinct_values_by_column
-from layerhouse.plans import gold, quality
+from layerhouse.plans import gold, quality, reports
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.schemas import FEEDS, FEEDS_BY_TABLE, TABLE_ORDER
@@ -312,3 +314,39 @@ def gold_customer_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_product_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, category and product code: sales, quantity and share of the category."""
     return gold.product_performance(gold_fact_sales(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------- reports
+
+#: First month that the bundled extract's demand is forecast for.
+FORECAST_START = dt.date(2025, 1, 1)
+
+
+def _sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return transforms.cleanse_sales(_bronze(spark, data_dir, "crm_sales_details"))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return reports.customer_retention(_sales_lines(spark, data_dir))
+
+
+def product_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly sales, cost and margin per product."""
+    return reports.product_margin(_sales_lines(spark, data_dir), _bronze(spark, data_dir, "crm_prd_info"))
+
+
+def sales_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly customers, orders and sales per country."""
+    locations = transforms.cleanse_locations(_bronze(spark, data_dir, "erp_loc_a101"))
+    return reports.sales_by_country(_sales_lines(spark, data_dir), _bronze(spark, data_dir, "crm_cust_info"), locations)
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that customers buy together in one order."""
+    return reports.products_bought_together(_bronze(spark, data_dir, "crm_sales_details"))
+
+
+def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly units expected of every product in the half-year from ``FORECAST_START`` on."""
+    return reports.forecast_product_demand(_sales_lines(spark, data_dir), FORECAST_START)
