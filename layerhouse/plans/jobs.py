@@ -7,12 +7,14 @@ returns what it wrote, read back from the catalog, or a summary of the run.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from layerhouse.plans import loads
-from layerhouse.plans.audit import read_audit
+from layerhouse.plans import loads, reports
+from layerhouse.plans.audit import read_audit, read_failures
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.plans.warehouse import OPS, Warehouse
 from layerhouse.plans.silver import build_silver, product_attributes
@@ -72,6 +74,27 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_audit(wh, run_id)
 
 
+def load_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stopped a refresh that allows no rejected line: the failed table loads and errors."""
+    wh = Warehouse.fresh(spark, "load_failure_report")
+    run_id = loads.new_run_id()
+    lines = read_feed_lines(spark, data_dir)
+    try:
+        loads.refresh_warehouse(wh, lines, run_ts(spark), as_of(spark), max_errors=0, run_id=run_id)
+    except loads.LoadError as failure:
+        print(f"refresh {run_id} stopped: {failure}", file=sys.stderr)
+    return read_failures(wh, run_id)
+
+
+def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the given bronze tables beside those of the silver tables published from them."""
+    wh = Warehouse.fresh(spark, "reconcile_layers")
+    wh.create_layers()
+    bronze = _bronze(spark, data_dir)
+    loads.load_silver(wh, run_ts(spark), as_of(spark), bronze)
+    return reports.reconcile_layers(bronze, {t: wh.read(SILVER, t) for t in TABLE_ORDER})
+
+
 def quarantine_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract line the typed load rejects, written to the quarantine table."""
     wh = Warehouse.fresh(spark, "quarantine_csv_rejects")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from layerhouse.plans import gold, quality
-from layerhouse.plans.audit import FAILED, SUCCEEDED, AuditEntry, Stopwatch, record
+from layerhouse.plans.audit import FAILED, SUCCEEDED, TOO_MANY_REJECTS, AuditEntry, LoadProblem, Stopwatch, problem_of, record
 from layerhouse.plans.silver import build_silver, product_keys
 from layerhouse.plans.warehouse import OPS, Warehouse, new_version
 from layerhouse.schemas import (
@@ -100,6 +100,7 @@ class FeedResult:
     rows_loaded: int = 0
     rows_rejected: int = 0
     error: str | None = None
+    problem: LoadProblem | None = None
 
     def row(self) -> tuple:
         return (self.feed, self.target_table, self.status, self.lines_read, self.rows_loaded, self.rows_rejected)
@@ -137,6 +138,7 @@ def load_feed(
             0,
             rejected,
             f"{feed.file_base_name}: {rejected} rejected lines exceed the limit of {max_errors}",
+            TOO_MANY_REJECTS,
         )
     warehouse.commit(BRONZE, feed.table, path, feed.schema, loaded)
     return FeedResult(feed.file_base_name, feed.table, LOADED, lines_read, loaded, rejected)
@@ -168,12 +170,20 @@ def load_bronze(
         try:
             result = load_feed(warehouse, lines, feed, run_id, max_errors)
         except Exception as exc:  # recorded in the audit, then reported as a failed feed
-            result = FeedResult(feed.file_base_name, feed.table, FAILED, error=f"{type(exc).__name__}: {exc}")
+            result = FeedResult(feed.file_base_name, feed.table, FAILED, error=f"{type(exc).__name__}: {exc}", problem=problem_of(exc))
         results.append(result)
         status = SUCCEEDED if result.status == LOADED else FAILED
         entries.append(
             AuditEntry(
-                run_id, BRONZE, feed.table, status, result.rows_loaded, clock.seconds(), result.error, clock.started_at
+                run_id,
+                BRONZE,
+                feed.table,
+                status,
+                result.rows_loaded,
+                clock.seconds(),
+                result.error,
+                clock.started_at,
+                result.problem,
             )
         )
         if result.status == FAILED:
@@ -188,6 +198,7 @@ def load_bronze(
             layer_clock.seconds(),
             failure,
             layer_clock.started_at,
+            next((r.problem for r in results if r.problem), None),
         )
     )
     record(warehouse, entries)
@@ -230,7 +241,7 @@ def load_silver(
                 warehouse,
                 [
                     *entries,
-                    AuditEntry(run_id, SILVER, table, FAILED, 0, clock.seconds(), message, clock.started_at),
+                    AuditEntry(run_id, SILVER, table, FAILED, 0, clock.seconds(), message, clock.started_at, problem_of(exc)),
                     AuditEntry(
                         run_id,
                         SILVER,
@@ -240,6 +251,7 @@ def load_silver(
                         layer_clock.seconds(),
                         message,
                         layer_clock.started_at,
+                        problem_of(exc),
                     ),
                 ],
             )
@@ -311,10 +323,10 @@ def load_gold(warehouse: Warehouse, run_id: str | None = None) -> dict[str, int]
                 warehouse,
                 [
                     *entries,
-                    AuditEntry(run_id, GOLD, table, FAILED, 0, clock.seconds(), message, clock.started_at),
+                    AuditEntry(run_id, GOLD, table, FAILED, 0, clock.seconds(), message, clock.started_at, problem_of(exc)),
                     AuditEntry(
                         run_id, GOLD, None, FAILED, sum(counts.values()), layer_clock.seconds(), message,
-                        layer_clock.started_at,
+                        layer_clock.started_at, problem_of(exc),
                     ),
                 ],
             )

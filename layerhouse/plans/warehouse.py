@@ -166,7 +166,8 @@ class Warehouse:
         path = f"{self.root}/{layer}/{table}/data"
         conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         conformed.write.mode("append").parquet(path)
-        if not self.exists(layer, table) or self._location(layer, table) != _normal(path):
+        current = self.points_at(layer, table, path) and self._columns(layer, table) == _ddl_columns(schema)
+        if not current:  # columns may have been added since
             self.register(layer, table, schema, path)
         else:
             self.spark.catalog.refreshTable(self.qualified(layer, table))

@@ -163,6 +163,8 @@ AUDIT_SCHEMA = _schema(
     ("duration_seconds", LongType()),
     ("error_message", StringType()),
     ("started_at", TimestampNTZType()),
+    ("error_number", StringType()),
+    ("error_state", StringType()),
 )
 
 REPORT_SCHEMA = _schema(

@@ -13,13 +13,13 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from layerhouse.functions import as_timestamp
 from layerhouse.operators.dedup import drop_null_keys, keep_latest
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.warehouse import OPS, Warehouse, new_version, work_root
-from layerhouse.schemas import BRONZE, BRONZE_SCHEMAS, FEEDS_BY_TABLE, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS
+from layerhouse.schemas import BRONZE, BRONZE_SCHEMAS, FEEDS_BY_TABLE, GOLD, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS
 from layerhouse.sources.feeds import LINE_COLUMNS, accepted_rows, feed_data_lines, parse_feed, rejected_lines
 from layerhouse.sources.tables import stream_table
 from layerhouse.streaming.buckets import (
@@ -247,6 +247,60 @@ def product_versions_stream(
     return _start(writer, checkpoint, available_now, processing_time).start()
 
 
+# ------------------------------------------------------------------------ daily totals
+
+DAILY_SALES = "daily_sales"
+DAILY_SALES_SCHEMA = StructType(
+    [
+        StructField("order_date", DateType()),
+        StructField("order_lines", LongType()),
+        StructField("quantity", LongType()),
+        StructField("sales", LongType()),
+        StructField("last_batch", LongType()),
+    ]
+)
+
+
+def daily_sales_stream(
+    sales: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Add streamed sales lines to the totals of their order dates in ``gold.daily_sales``.
+
+    Each batch is reduced to one row per day and merged into a new version of the table,
+    which has one row per day however many lines have passed.  A line of any age corrects its
+    own day.  The version names the last batch in it, so a batch replayed after a failure is
+    not added twice.  One stream at a time may write the table.
+    """
+    totals = ["order_lines", "quantity", "sales"]
+    if not warehouse.exists(GOLD, DAILY_SALES):
+        warehouse.create_empty([(GOLD, DAILY_SALES, DAILY_SALES_SCHEMA)])
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        key = _batch_key(checkpoint, batch_id)
+        stored = warehouse.read(GOLD, DAILY_SALES)
+        if not stored.where(F.col("last_batch") == key).isEmpty():
+            return
+        arrived = (
+            transforms.cleanse_sales(batch)
+            .groupBy(F.col("sls_order_dt").alias("order_date"))
+            .agg(F.count("*").alias("order_lines"), F.sum("sls_quantity").alias("quantity"), F.sum("sls_sales").alias("sales"))
+        )
+        merged = (
+            stored.select("order_date", *totals)
+            .union(arrived)
+            .groupBy("order_date")
+            .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in totals])
+            .withColumn("last_batch", F.lit(key))
+        )
+        warehouse.publish(GOLD, DAILY_SALES, merged, DAILY_SALES_SCHEMA)
+
+    return _start(sales.writeStream.foreachBatch(merge_batch), checkpoint, available_now, processing_time).start()
+
+
 # ---------------------------------------------------------------- runs over a folder
 
 
@@ -288,3 +342,11 @@ def upsert_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     query = product_versions_stream(stream_table(spark, data_dir, "crm_prd_info"), wh, _checkpoint(spark, "prd"))
     query.awaitTermination()
     return wh.read(SILVER, "crm_prd_info").select(*SILVER_SCHEMAS["crm_prd_info"].fieldNames())
+
+
+def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sales table into daily totals; one row per order date."""
+    wh = Warehouse.fresh(spark, "stream_daily_sales")
+    wh.create_layers()
+    daily_sales_stream(stream_table(spark, data_dir, "crm_sales_details"), wh, _checkpoint(spark, "daily")).awaitTermination()
+    return wh.read(GOLD, DAILY_SALES).drop("last_batch")
