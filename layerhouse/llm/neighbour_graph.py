@@ -4,7 +4,7 @@ NN-descent starts from rough neighbour lists and improves them in rounds of join
 sends its vector to its neighbours, and nodes that meet at a common neighbour are compared,
 as a neighbour's neighbours are likely to be neighbours too.  Queries then search the graph
 greedily: they look at the neighbours of the best nodes found so far and keep the best of
-all, for a few rounds.
+all.  Both go on until they find hardly anything better, so the effort follows the table.
 
 Lists hold neighbours by direction, which lead anywhere in few steps; a search ranks what it
 sees by the inner product.  Equal vectors are one node, so any number of copies costs no more
@@ -31,18 +31,21 @@ LISTS = "node long, packed binary, ids array<long>, scores array<float>"
 
 class GraphSettings(NamedTuple):
     """``neighbours`` per node; ``splits`` random partitions into cells of about
-    ``cell_rows`` nodes give the first lists, ``rounds`` joins improve them.  Nodes meet at
+    ``cell_rows`` nodes give the first lists, and joins improve them.  Nodes meet at
     a common neighbour in parties of about ``party`` and report ``reports`` finds each.  A
-    search keeps its best ``beam`` nodes and looks further ``hops`` times."""
+    search looks around its best ``beam`` nodes ``hops`` times, then around twice as many
+    each time.  Joins end when at most the share ``settled_lists`` of all neighbours is new,
+    a search when at most ``settled`` of its best are."""
 
     neighbours: int = 32
     splits: int = 4
     cell_rows: int = 1600
-    rounds: int = 2
     party: int = 96
     reports: int = 8
     beam: int = 256
     hops: int = 4
+    settled_lists: float = 0.1
+    settled: float = 0.05
 
 
 def _unpack(packed) -> np.ndarray:
@@ -160,7 +163,8 @@ def build_graph(points: DataFrame, dimension: int, settings: GraphSettings = Gra
     empty = F.array()
     alone = points.select("node", "packed", empty.cast("array<bigint>").alias("ids"), empty.cast("array<float>").alias("scores"))
     graph = stored(_by_node(alone.union(first), count, settings.neighbours), "graph")
-    for _ in range(settings.rounds if bits else 0):
+    improving = bits > 0
+    while improving:
         full = F.size("scores") >= settings.neighbours
         worst = F.when(full, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float")
         sent = graph.select("node", "packed", F.when(F.size("scores") > 0, worst).alias("worst"), F.explode("ids").alias("centre"))
@@ -171,7 +175,10 @@ def build_graph(points: DataFrame, dimension: int, settings: GraphSettings = Gra
             .groupBy(F.pmod(F.xxhash64("centre", "party"), F.lit(count * settings.neighbours // GROUP_ROWS + 1)))
             .applyInPandas(lambda part: _meet(part, settings.reports), LISTS)
         )
+        before = graph.select("node", F.col("ids").alias("old"))
         graph = stored(_by_node(graph.union(better), count, settings.neighbours), "graph")
+        new = graph.join(before, "node").agg(F.sum(F.size(F.array_except("ids", "old")))).first()[0]
+        improving = new > settings.settled_lists * settings.neighbours * count
     return graph
 
 
@@ -205,28 +212,41 @@ def _look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def search_graph(graph: DataFrame, queries: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
-    """Best nodes for each query (``query``, ``packed``, and ``start``, a node to begin at)."""
+def search_graph(graph: DataFrame, queries: DataFrame, wanted: int, settings: GraphSettings = GraphSettings()) -> DataFrame:
+    """Best nodes for each query (``query``, ``packed``, and ``start``, a node to begin at).
+
+    A query is done when looking around more nodes leaves its ``wanted`` best as they are.
+    """
     count = queries.count()
     near = graph.select("node", F.explode("ids").alias("id")).join(graph.select(F.col("node").alias("id"), "packed"), "id")
     near = near.groupBy("node").agg(F.collect_list(F.struct("id", "packed")).alias("near"))
     near = stored(near.select(F.col("node").alias("at"), F.col("near.id").alias("near"), F.col("near.packed").alias("vectors")), "graph-near")
     infinite = F.array(F.lit(float("inf")).cast("float"))
-    best = queries.select(F.col("query").alias("node"), "packed", F.array("start").alias("ids"), infinite.alias("scores"))
-    best = stored(best, "graph-best")
-    seen = None
-    for _ in range(settings.hops):
-        worst = F.when(F.size("ids") >= settings.beam, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float").alias("worst")
-        if seen is None:
-            new = best.select("node", "packed", worst, F.explode("ids").alias("at"))
-        else:
-            before = seen.select(F.col("node").alias("of"), F.col("ids").alias("old"))
-            new = best.join(before, F.col("node") == F.col("of")).select(
-                "node", "packed", worst, F.explode(F.array_except("ids", "old")).alias("at")
-            )
-        found = new.join(near, "at").select("node", "packed", "worst", "near", "vectors").mapInArrow(_look, LISTS)
-        seen, best = best, stored(_by_node(best.union(found), count, settings.beam), "graph-best")
-    return best.select(F.col("node").alias("query"), "ids", "scores")
+    going = queries.select(F.col("query").alias("node"), "packed", F.array("start").alias("ids"), infinite.alias("scores"))
+    going = stored(going.withColumn("next", F.col("ids")), "graph-best")
+    done = going.select("node", "ids", "scores").limit(0)
+    beam, hop = settings.beam, 0
+    while not going.isEmpty():
+        hop += 1
+        worst = F.when(F.size("ids") >= beam, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float").alias("worst")
+        looking = going.select("node", "packed", worst, F.explode("next").alias("at"))
+        found = looking.join(near, "at").select("node", "packed", "worst", "near", "vectors").mapInArrow(_look, LISTS)
+        best = _by_node(going.drop("next").union(found), count, 2 * beam)
+        before = going.select(F.col("node").alias("of"), F.slice("ids", 1, beam).alias("old"))
+        beam *= 2 if hop >= settings.hops else 1
+        best = best.join(before, F.col("node") == F.col("of")).select(
+            "node",
+            "packed",
+            "ids",
+            "scores",
+            F.array_except(F.slice("ids", 1, beam), "old").alias("next"),
+            F.size(F.array_except(F.slice("ids", 1, wanted), F.slice("old", 1, wanted))).alias("better"),
+        )
+        best = stored(best, "graph-best")
+        ended = (F.size("next") == 0) | (F.lit(hop >= settings.hops) & (F.col("better") <= settings.settled * wanted))
+        done = done.union(best.where(ended).select("node", "ids", "scores"))
+        going = best.where(~ended).drop("better")
+    return done.withColumnRenamed("node", "query")
 
 
 def nearest_neighbours(
@@ -272,7 +292,7 @@ def nearest_neighbours(
 
     asked = stored(valid.where("asks").select("id", "vector", "norm").join(nodes, "vector"), "vector-queries")
     queries = asked.select(F.col("id").alias("query"), pack("vector", "norm").alias("packed"), F.col("node").alias("start"))
-    found = search_graph(graph, queries, settings)
+    found = search_graph(graph, queries, k, settings)
     candidates = found.select("query", F.explode(F.slice("ids", 1, 2 * k + 10)).alias("node")).join(
         members.select("node", "id", F.col("vector").alias("other")), "node"
     )

@@ -37,6 +37,12 @@ def test_recall_in_random_vectors(spark, lengths):
     assert _recall(spark, vectors, cell_rows=400) >= 0.9
 
 
+def test_the_effort_grows_until_the_neighbours_are_found(spark):
+    vectors = np.random.default_rng(4).normal(size=(6000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert _recall(spark, vectors, cell_rows=200, neighbours=16, beam=50, hops=3) >= 0.9
+
+
 def test_odd_rows_and_many_copies(spark):
     nan = float("nan")
     rows = [(i, [1.0, 0.0]) for i in range(100, 160)] + [(0, [1.0, 0.0]), (20, [0.6, 0.8]), (None, [1.0, 1.0]), (21, None), (22, [0.0, 0.0])]
