@@ -1,7 +1,7 @@
 """Clean texts line by line, then reject those that lose too much.
 
 Every line is judged by itself: a line without a sentence end, full of symbols or marks, made
-of menu entries, or holding a boilerplate phrase is removed.  A document is rejected when its
+of menu entries, or largely of boilerplate phrases is removed.  A document is rejected when its
 removed lines hold too large a share of its words, or when it fails the whole-text rules on
 length and repetition.
 """
@@ -49,6 +49,7 @@ class LineRules:
         "sign up for our newsletter",
         "lorem ipsum",
     )
+    most_boilerplate: float = 0.2
     most_lost: float = 0.4
     least_words: int = 10
     most_repeated: int = 20
@@ -120,11 +121,13 @@ def judge(block: Block, rules: LineRules) -> tuple[dict[str, np.ndarray], np.nda
     bad |= (shouts[lines.end] - shouts[lines.start]) > np.maximum(rules.most_shouts_per_word * size, 3)
     bad |= np.diff(_running(menu)[np.stack([first, last])], axis=0)[0] > rules.most_menu_marks * size
     lowered = lower_ascii(data).tobytes()
+    stock = np.zeros(len(bad), np.int64)
     for phrase in rules.boilerplate:
         wanted, at = phrase.encode(), -1
         while (at := lowered.find(wanted, at + 1)) >= 0:
             line = np.searchsorted(lines.start, at, "right") - 1
-            bad[line] |= at + len(wanted) <= lines.end[line]
+            stock[line] += len(wanted.split()) * (at + len(wanted) <= lines.end[line])
+    bad |= stock > rules.most_boilerplate * size
     lost = np.diff(_running(np.where(bad, line_words, 0))[lines.bounds])
 
     figures = {

@@ -50,6 +50,12 @@ def test_bad_lines_go_and_good_ones_stay(spark):
     assert got == cases
 
 
+def test_a_boilerplate_phrase_does_not_condemn_a_long_line(spark):
+    text = "The council voted on Monday to publish its privacy policy in three languages, after readers had asked for it since the spring."
+    table = spark.createDataFrame([(text,), (f"{text}\nRead our privacy policy.",)], "text string")
+    assert [(r.quality.cleaned, r.quality.kept) for r in clean_lines(table).collect()] == [(text, True)] * 2
+
+
 def test_labelled_documents_are_told_apart(spark, data_root):
     documents = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
