@@ -13,6 +13,7 @@ over any number of pages.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -31,7 +32,8 @@ INLINE = frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 LOOSE = INLINE | VOID | frozenset("p li dt dd h1 h2 h3 h4 h5 h6 tr td th option".split())  # no containers of their own
-ASIDE = frozenset("nav footer aside form script style template noscript head button select textarea iframe svg dialog menu".split())
+IN_HEAD = frozenset("title meta link base style script noscript template".split())
+ASIDE = frozenset("nav footer aside script style template noscript head button select textarea iframe svg dialog menu".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsored|promo|banner|cookies?|consent|notice|popup|newsletter|sidebar|menu|navbar|"
     r"navigation|breadcrumbs?|footer|masthead|comments?|related|share|social)(?:$|[\s_-])",
@@ -55,6 +57,8 @@ def tokens(html: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
         found = _TOKEN.search(html, at)
         text = html[at : found.start() if found else len(html)]
         if text:
+            if path and path[-1].partition(" ")[0] == "head" and text.strip():
+                path.pop()
             yield "", text, tuple(path)
         if not found:
             return
@@ -69,6 +73,8 @@ def tokens(html: str) -> Iterator[tuple[str, str, tuple[str, ...]]]:
                     break
             yield "/" + name, "", tuple(path)
             continue
+        if path and path[-1].partition(" ")[0] == "head" and name not in IN_HEAD:
+            path.pop()  # its end tag may be omitted
         yield name, "", tuple(path)
         if name in _RAW:
             end = _RAW[name].search(html, at)
@@ -103,19 +109,45 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _is_aside(path: tuple[str, ...]) -> bool:
-    """Whether a container on the path holds anything but the page's own content."""
-    article = False
-    for container in path:
+def _asides(path: tuple[str, ...]) -> list[int] | None:
+    """Places on the path of forms and of containers named like an aside.
+
+    None if an element on the path never holds the page's own content.
+    """
+    article, found = False, []
+    for place, container in enumerate(path):
         name, _, names = container.partition(" ")
-        if name in ASIDE or (name == "header" and not article) or (names and name != "body" and ASIDE_NAMES.search(names)):
-            return True
+        if name in ASIDE or (name == "header" and not article):
+            return None
+        if name == "form" or (names and name not in ("html", "body") and ASIDE_NAMES.search(names)):
+            found.append(place)
         article |= name in ("article", "main")
-    return False
+    return found
+
 
+def _slot(path: tuple[str, ...]) -> int:
+    """Length of the path down to its first article, or else to its main element; 0 without any."""
+    names = [container.partition(" ")[0] for container in path]
+    if "article" in names:
+        return names.index("article") + 1
+    return next((n for n, container in enumerate(path, 1) if names[n - 1] == "main" or container.endswith(" main")), 0)
 
-def _is_article(path: tuple[str, ...]) -> bool:
-    return any(container.partition(" ")[0] in ("article", "main") or container.endswith(" main") for container in path)
+
+def _holders(paths: dict[tuple[str, ...], list[int]]) -> set[tuple[str, ...]]:
+    """The containers that hold the page's own article, whatever their names.
+
+    Teasers and comments can be articles too, so it is the one inside the fewest asides.
+    Without any article the main element counts, and without that what holds all texts.
+    """
+    slots = {path[: _slot(path)] for path in paths} - {()}
+    slots = {slot for slot in slots if slot[-1].partition(" ")[0] == "article"} or slots
+    if slots:
+        asides = {slot: _asides(slot) or [] for slot in slots}
+        depth = {slot: (sum(n < len(slot) - 1 for n in asides[slot]), len(asides[slot])) for slot in slots}
+        slots = {slot for slot in slots if depth[slot] == min(depth.values())}
+    elif paths:
+        slots = {tuple(os.path.commonprefix(list(paths)))}
+    return {slot[:n] for slot in slots for n in range(1, len(slot) + 1)}
 
 
 def main_text(html: str, constants: frozenset[str]) -> str:
@@ -124,15 +156,23 @@ def main_text(html: str, constants: frozenset[str]) -> str:
     ``constants`` are the texts of the host's template.  Inside an article even they are
     content: they repeat because whole pages do.
     """
+    found = list(tokens(html))
+    paths = {path: _asides(path) for path in {path for _, text, path in found if text.strip()} if "title" not in path}
+    paths = {path: asides for path, asides in paths.items() if asides is not None}
+    holders = _holders(paths)
+    own = {path: _slot(path) > 0 for path, asides in paths.items() if all(path[: n + 1] in holders for n in asides)}
     article: list[str] = []
     other: list[str] = []
-    for tag, text, path in tokens(html):
+    for tag, text, path in found:
         if tag:
             if tag.removeprefix("/") not in INLINE:
                 article.append(" ")
                 other.append(" ")
-        elif not _is_aside(path) and "title" not in path:
-            if _is_article(path):
+        elif not text.strip():
+            article.append(" ")
+            other.append(" ")
+        elif path in own:
+            if own[path]:
                 article.append(unescape(text))
             elif _text_token(text, path) not in constants:
                 other.append(unescape(text))

@@ -18,6 +18,21 @@ def test_only_the_article_is_left(spark):
     assert got == {n: f"Title {n} First bold & more{n} Second one line" for n in range(4)} | {7: "", 8: "", 9: "just text", 10: "a b"}
 
 
+def test_names_around_the_article_do_not_hide_it(spark):
+    text, more = "<p>Own text</p>", '<div class="related"><article>Teaser</article></div>'
+    pages = [
+        f'<article class="post has-sidebar">{text}<div class="comments"><article>Great!</article></div></article>{more}',
+        f'<div class="layout with-sidebar"><article>{text}</article>{more}</div>',
+        f'<main><div class="content-sidebar-wrap"><article class="hentry comments-open">{text}</article></div></main>',
+        f"<form><nav>Home</nav><article>{text}<form>Sign up</form></article></form>",
+        f'<form><nav>Home</nav><div>{text}</div><div class="newsletter">Sign up</div></form>',
+        f"<html><head><title>T</title><meta charset=utf-8><body><article>{text}</article>",
+        f"<html><head><title>T</title>{text}",
+    ]
+    table = spark.createDataFrame([(n, f"https://{n}.example/", page) for n, page in enumerate(pages)], "id int, url string, html string")
+    assert {r.id: r.main_text for r in extract_text(table).collect()} == dict.fromkeys(range(len(pages)), "Own text")
+
+
 def test_without_an_article_the_template_shows_what_is_constant(spark):
     rows = [(n, f"https://a.example/{n}", PAGE.format(n=n, main="div", tail="Same on all pages")) for n in range(5)]
     got = {r.id: r.main_text for r in extract_text(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
