@@ -5,7 +5,7 @@ them) occur equally often on every page.  Tokens with the same vector of occurre
 the host's pages form an equivalence class.  A class that holds tags and reaches every page
 of the host is part of the template, nested by the elements around its tokens; its texts are
 constants such as menus and footers.  What remains between them are the slots, and the main
-text is what stands in the slots for articles.
+text is what stands in the slots for articles.  Copies of one page do not make a template.
 
 Occurrence vectors are never built: a token's vector is a checksum that tasks pre-aggregate
 over any number of pages.
@@ -153,14 +153,17 @@ def _holders(paths: dict[tuple[str, ...], list[int]]) -> set[tuple[str, ...]]:
 def main_text(html: str, constants: frozenset[str]) -> str:
     """The text in the page's article slots, or without any in all slots of its content.
 
-    ``constants`` are the texts of the host's template.  Inside an article even they are
-    content: they repeat because whole pages do.
+    ``constants`` are the texts of the host's template.  Inside an article they are left out
+    where a container of its own holds nothing else, such as a notice.  Constant texts among
+    others belong to them, and an article of constants only is one that several pages share.
     """
     found = list(tokens(html))
     paths = {path: _asides(path) for path in {path for _, text, path in found if text.strip()} if "title" not in path}
     paths = {path: asides for path, asides in paths.items() if asides is not None}
     holders = _holders(paths)
     own = {path: _slot(path) > 0 for path, asides in paths.items() if all(path[: n + 1] in holders for n in asides)}
+    varying = {path for _, text, path in found if own.get(path) and text.strip() and _text_token(text, path) not in constants}
+    mixed = {path[:n] for path in varying for n in range(1, len(path) + 1)}
     article: list[str] = []
     other: list[str] = []
     for tag, text, path in found:
@@ -173,7 +176,8 @@ def main_text(html: str, constants: frozenset[str]) -> str:
             other.append(" ")
         elif path in own:
             if own[path]:
-                article.append(unescape(text))
+                if not mixed or path in mixed or len(path) == _slot(path):
+                    article.append(unescape(text))
             elif _text_token(text, path) not in constants:
                 other.append(unescape(text))
     return " ".join("".join(article).split()) or " ".join("".join(other).split())
@@ -188,10 +192,10 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_column), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
     html = F.coalesce(F.col(html_column), F.lit(""))
-    source = pages.select(host.alias("host"), F.xxhash64(F.col(url_column), html).alias("page"), html.alias("html"))
+    source = pages.select(host.alias("host"), F.xxhash64(html).alias("page"), html.alias("html"))
     found = source.mapInArrow(_occurrences, "host string, page long, token string, is_tag boolean, times long")
     vectors = found.groupBy("host", "token", "is_tag").agg(
-        F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages")
+        F.sum(F.shiftright(F.xxhash64("page", "times"), 32)).alias("vector"), F.count("*").alias("pages")
     )
     classes = vectors.groupBy("host", "vector", "pages").agg(
         F.count_if("is_tag").alias("tags"), F.collect_list(F.when(~F.col("is_tag"), F.col("token"))).alias("constants")
@@ -202,7 +206,8 @@ def extract_text(pages: DataFrame, url_column: str = "url", html_column: str = "
         .agg(F.max("pages").alias("most"), F.collect_list(F.when(F.col("tags") >= 2, F.struct("pages", "constants"))).alias("classes"))
         .select("host", F.flatten(F.transform(F.filter("classes", lambda c: c["pages"] == F.col("most")), lambda c: c["constants"])).alias("constants"))
     )
-    templates = stored(templates, "page-templates").withColumnsRenamed({"host": "_host", "constants": "_constants"})
+    varied = source.groupBy("host").agg(F.count_distinct("page").alias("distinct")).where(f"distinct >= {LEAST_PAGES}")
+    templates = stored(templates.join(varied, "host", "left_semi"), "page-templates").withColumnsRenamed({"host": "_host", "constants": "_constants"})
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

@@ -33,6 +33,15 @@ def test_names_around_the_article_do_not_hide_it(spark):
     assert {r.id: r.main_text for r in extract_text(table).collect()} == dict.fromkeys(range(len(pages)), "Own text")
 
 
+def test_the_template_shows_notices_inside_articles_but_copies_make_none(spark):
+    notice = '<div class="box-7">Read this first</div>'
+    pages = [(f"https://a.example/{n}", f"<article>{notice}<div><p>Text {n}<p>Same</div></article>", f"Text {n} Same") for n in range(4)]
+    pages += [(f"https://b.example/{n}", "<div><p>One page</div>", "One page") for n in range(4)]
+    pages += [(f"https://c.example/{n}", f"<title>{n}</title><article><div>Shared</div></article>", "Shared") for n in range(4)]
+    for row in extract_text(spark.createDataFrame(pages, "url string, html string, wanted string")).collect():
+        assert row.main_text == row.wanted
+
+
 def test_without_an_article_the_template_shows_what_is_constant(spark):
     rows = [(n, f"https://a.example/{n}", PAGE.format(n=n, main="div", tail="Same on all pages")) for n in range(5)]
     got = {r.id: r.main_text for r in extract_text(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
