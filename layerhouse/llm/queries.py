@@ -7,11 +7,15 @@ runs are easy to compare.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from layerhouse.llm.byte_encoding import decode_bytes, encode_bytes, read_ranks
 from layerhouse.llm.chat_format import format_conversations, read_conversations
 from layerhouse.llm.context_tree import score_texts
 from layerhouse.llm.line_quality import clean_lines
@@ -25,6 +29,7 @@ from layerhouse.llm.staging import new_folder, stored
 from layerhouse.llm.warc_archive import read_archives, write_archives
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -93,6 +98,26 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def byte_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's byte-level token ids and of the bytes decoded from them."""
+    ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS))
+    encoded = encode_bytes(_table(spark, folder, "documents").select("doc_id", "text"), ranks).drop("text")
+
+    @F.arrow_udf("string")
+    def packed_sha256(arrays: pa.Array) -> pa.Array:
+        """Digest of ids as little-endian unsigned 32-bit integers."""
+        packed = arrays.flatten().to_numpy(zero_copy_only=False).astype("<u4")
+        ends = np.cumsum(arrays.value_lengths().to_numpy(zero_copy_only=False))
+        return pa.array([hashlib.sha256(part).hexdigest() for part in np.split(packed, ends)[:-1]], pa.string())
+
+    return decode_bytes(encoded, ranks).select(
+        "doc_id",
+        F.size("byte_ids").cast("long").alias("n_tokens"),
+        packed_sha256("byte_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Digests of conversations as read back from their formatted texts."""
     chats = read_conversations(format_conversations(turns))
