@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-CACHED_CHUNKS = 600_000
-LONGEST_CACHED = 64
+CACHED_PAIRS = 300_000  # about 40 MB
+CACHED_CHUNKS = 120_000  # about 40 MB, in two halves
+LONGEST_CACHED = 32
+ROWS_AT_ONCE = 256
 
 
 class PieceModel:
@@ -37,30 +39,19 @@ class PieceModel:
         self.scores: dict[str, float] = {}
         self.bytes: dict[int, int] = {}
         self.unknown = model.unk_id()
-        spelled = []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                value = int(piece[3:5], 16)
-                self.bytes[value] = i
-                spelled.append(bytes([value]))
-            elif model.is_control(i):
-                spelled.append(b"")
-            elif model.is_unknown(i):
-                spelled.append(" ⁇ ".encode())
-            else:
-                spelled.append(piece.replace(SPACE, " ").encode())
-                if not model.is_unused(i):
-                    self.ids[piece] = i
-                    self.scores[piece] = model.get_score(i)
+                self.bytes[int(piece[3:5], 16)] = i
+            elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
+                self.ids[piece] = i
+                self.scores[piece] = model.get_score(i)
         self.automaton = ahocorasick.Automaton()
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        self.spelled_data = np.frombuffer(b"".join(spelled), np.uint8)
-        lengths = np.array([len(s) for s in spelled])
-        self.spelled_at, self.spelled_length = np.cumsum(lengths) - lengths, lengths
         self.chunks = re.compile(self._chunk_pattern())
+        self.shared = {piece: piece for piece in self.ids}  # one string for all pairs that hold a piece
         self.beside: dict[tuple[str, str], bool] = {}
         self.cache = _Chunks(self)
 
@@ -87,10 +78,10 @@ class PieceModel:
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether the merges of both pieces' characters end in the same two pieces."""
-        if len(self.beside) >= CACHED_CHUNKS:
+        if len(self.beside) >= CACHED_PAIRS:
             self.beside.clear()
         known = self.merge(before + piece) == ([before, piece] if before else [piece])
-        self.beside[before, piece] = known
+        self.beside[self.shared.get(before, before), self.shared.get(piece, piece)] = known
         return known
 
     def split(self, text: str) -> list[str]:
@@ -100,7 +91,7 @@ class PieceModel:
         for end, length in self.automaton.iter(text):
             matches[end - length + 1].append(end + 1)
         beside = self.beside
-        dead = 0  # bit i: no encoding continues from position i
+        dead = bytearray(size + 1)  # 1 where no encoding continues from a position
         pieces: list[str] = []
         resume: list[list[int]] = []
         at, before = 0, ""
@@ -113,7 +104,7 @@ class PieceModel:
             while ends:
                 end = ends.pop()
                 piece = text[at:end]
-                if dead >> end & 1:
+                if dead[end]:
                     continue
                 if (fits := beside.get((before, piece))) is None:
                     fits = self._fits(before, piece)
@@ -123,7 +114,7 @@ class PieceModel:
                     at, before, ends = end, piece, None
                     break
             else:
-                dead |= 1 << at
+                dead[at] = 1
                 at -= len(pieces.pop())
                 ends = resume.pop()
                 before = pieces[-1] if pieces else ""
@@ -147,46 +138,66 @@ class PieceModel:
         chunks = self.chunks.findall(self.library.normalize(text).replace(" ", SPACE))
         return b"".join(map(self.cache.__getitem__, chunks))
 
-    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """UTF-8 bytes and offsets of the texts whose ids are ``ids[bounds[i]:bounds[i + 1]]``."""
-        length = self.spelled_length[ids].astype(np.int64)
-        after = np.cumsum(length)
-        source = np.repeat(self.spelled_at[ids] - after + length, length) + np.arange(after[-1] if len(ids) else 0)
-        data = self.spelled_data[source]
-        offsets = np.concatenate([[0], after])[bounds]
-        first = offsets[:-1][(np.diff(offsets) > 0)]
-        first = first[data[first] == 32]  # the space that the model puts before every text
-        kept = np.ones(len(data), bool)
-        kept[first] = False
-        return data[kept], offsets - np.searchsorted(first, offsets)
-
 
 class _Chunks(dict):
-    """Packed ids of the chunks seen so far, encoded when first asked for."""
+    """Packed ids of the chunks seen lately, encoded when first asked for."""
 
     def __init__(self, model: PieceModel):
         self.model = model
+        self.earlier: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if len(self) >= CACHED_CHUNKS:
-            self.clear()
-        ids = self.model.chunk_ids(chunk)
+        ids = self.earlier.get(chunk)
+        if ids is None:
+            ids = self.model.chunk_ids(chunk)
         if len(chunk) <= LONGEST_CACHED:
+            if len(self) >= CACHED_CHUNKS:  # frequent chunks come back from the earlier half
+                self.earlier = dict(self)
+                self.clear()
             self[chunk] = ids
         return ids
 
 
-_MODELS: dict[int, PieceModel] = {}
+class Spelling:
+    """The bytes that each piece id stands for."""
+
+    def __init__(self, serialized: bytes):
+        model = sentencepiece.SentencePieceProcessor(model_proto=serialized)
+        self.spelled = [self._spell(model, i) for i in range(model.get_piece_size())]
+
+    @staticmethod
+    def _spell(model: sentencepiece.SentencePieceProcessor, i: int) -> bytes:
+        piece = model.id_to_piece(i)
+        if model.is_byte(i):
+            return bytes([int(piece[3:5], 16)])
+        if model.is_control(i):
+            return b""
+        return " ⁇ ".encode() if model.is_unknown(i) else piece.replace(SPACE, " ").encode()
+
+    def decode(self, ids: list[int] | None) -> bytes:
+        """UTF-8 bytes of a text, without the space that the model puts before every text."""
+        return b"".join(map(self.spelled.__getitem__, ids or ())).removeprefix(b" ")
+
+
+_MODELS: dict[tuple[type, int], PieceModel | Spelling] = {}
 
 
-def _model(serialized: bytes) -> PieceModel:
-    """One model per worker process, whose cache lasts for all its tasks."""
-    if (key := hash(serialized)) not in _MODELS:
-        _MODELS.clear()
-        _MODELS[key] = PieceModel(serialized)
+def _once(kind: type, serialized: bytes) -> PieceModel | Spelling:
+    """One of its kind per worker process, whose caches last for all its tasks."""
+    if (key := (kind, hash(serialized))) not in _MODELS:
+        for other in [k for k in _MODELS if k[0] is kind]:
+            del _MODELS[other]
+        _MODELS[key] = kind(serialized)
     return _MODELS[key]
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Short parts of the batches, so that a worker holds few texts as Python objects."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -203,8 +214,8 @@ def encode_texts(documents: DataFrame, model: bytes, text_column: str = "text",
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _model(shared.value)
-        for texts in batches:
+        encoder = _once(PieceModel, shared.value)
+        for texts in _slices(batches):
             packed = [encoder.encode(text) if (text := value.as_py()) else b"" for value in texts]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
@@ -219,14 +230,8 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "piece_ids"
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = _model(shared.value)
-        for arrays in batches:
-            ids = arrays.flatten().to_numpy(zero_copy_only=False)
-            lengths = arrays.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            data, offsets = decoder.decode(ids, np.concatenate([[0], np.cumsum(lengths)]))
-            try:
-                yield pa.StringArray.from_buffers(len(arrays), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
-            finally:
-                del data
+        decoder = _once(Spelling, shared.value)
+        for arrays in _slices(batches):
+            yield pa.array([decoder.decode(ids.as_py()) for ids in arrays], pa.binary()).cast(pa.string())
 
     return encoded.withColumn(text_column, decode(F.col(ids_column)))

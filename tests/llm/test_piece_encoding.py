@@ -32,3 +32,10 @@ def test_ids_and_decoded_texts_equal_the_library(spark, model, data_root):
 def test_an_empty_table(spark, model):
     table = spark.createDataFrame([], "text string")
     assert decode_texts(encode_texts(table, model), model).collect() == []
+
+
+def test_a_million_characters_without_a_space(spark, model):
+    text = "".join(random.Random(7).choices("abcdefghij", k=1_000_000))
+    row = decode_texts(encode_texts(spark.createDataFrame([(text,)], "text string"), model), model).first()
+    assert row.piece_ids == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
+    assert row.decoded == text
