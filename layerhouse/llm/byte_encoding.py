@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,12 +21,13 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.llm.text_arrays import row_slices
+
 #: Splits a text into contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 FIRST_CHARACTER = 0x100  # stands for the byte 0; one character per byte, none of them white space
-CACHED_PARTS = 1 << 17
-LONGEST_CACHED = 32
+CACHED_PARTS = 200_000  # about 40 MB
 
 _SPELLING = {byte: FIRST_CHARACTER + byte for byte in range(256)}
 
@@ -72,29 +74,32 @@ def piece_model(tokens: dict[bytes, int]) -> tuple[bytes, list[int]]:
     return b"".join(pieces) + trainer + normalizer, [rank for _, rank in by_rank]
 
 
-class ByteEncoder(dict):
-    """Packed ids of the parts seen lately, encoded when first asked for."""
+class ByteEncoder:
+    """Encodes texts, and keeps the packed ids of the parts seen lately."""
 
     def __init__(self, ranks: bytes, pattern: str):
-        self.tokens = parse_ranks(ranks)
-        model, self.ranks = piece_model(self.tokens)
+        tokens = parse_ranks(ranks)
+        model, self.ranks = piece_model(tokens)
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.whole = {_spell(token): rank for token, rank in tokens.items()}
         self.findall = regex.compile(pattern).findall
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, part: str) -> bytes:
-        data = part.encode()
-        whole = self.tokens.get(data)  # some vocabularies hold tokens that no merges lead to
-        ids = [self.ranks[i] for i in self.library.encode(_spell(data))] if whole is None else [whole]
-        packed = np.array(ids, np.int32).tobytes()
-        if len(part) <= LONGEST_CACHED:
-            if len(self) >= CACHED_PARTS:
-                self.clear()
-            self[part] = packed
-        return packed
+    def _learn(self, parts: list[str]) -> None:
+        spelled = [_spell(part.encode()) for part in parts]
+        for part, spelling, pieces in zip(parts, spelled, self.library.encode(spelled, num_threads=1)):
+            if (rank := self.whole.get(spelling)) is None:
+                self.known[part] = array("i", [self.ranks[i] for i in pieces]).tobytes()
+            else:  # some vocabularies hold tokens that no merges lead to
+                self.known[part] = array("i", [rank]).tobytes()
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as packed 32-bit integers."""
-        return b"".join(map(self.__getitem__, self.findall(text)))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as packed 32-bit integers."""
+        parts = [self.findall(text) for text in texts]
+        if len(self.known) > CACHED_PARTS:
+            self.known.clear()
+        self._learn(list(set().union(*parts).difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
 
 
 _ENCODERS: dict[tuple[int, str], ByteEncoder] = {}
@@ -122,8 +127,8 @@ def encode_bytes(
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value, pattern)
-        for texts in batches:
-            packed = [encoder.encode(text) if (text := value.as_py()) else b"" for value in texts]
+        for texts in row_slices(batches):
+            packed = encoder.encode([text or "" for text in texts.to_pylist()])
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
@@ -141,7 +146,7 @@ def decode_bytes(encoded: DataFrame, ranks: bytes, ids_column: str = "byte_ids",
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         spelled = {rank: token for token, rank in parse_ranks(shared.value).items()}
-        for arrays in batches:
+        for arrays in row_slices(batches):
             yield pa.array([b"".join(map(spelled.__getitem__, ids.as_py() or ())) for ids in arrays], pa.binary())
 
     return encoded.withColumn(bytes_column, decode(F.col(ids_column)))

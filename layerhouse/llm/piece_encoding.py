@@ -11,6 +11,7 @@ encoding continues, so each is left only once.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,11 +21,12 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerhouse.llm.text_arrays import row_slices
+
 SPACE = "▁"
 CACHED_PAIRS = 300_000  # about 40 MB
 CACHED_CHUNKS = 120_000  # about 40 MB, in two halves
 LONGEST_CACHED = 32
-ROWS_AT_ONCE = 256
 
 
 class PieceModel:
@@ -86,39 +88,32 @@ class PieceModel:
 
     def split(self, text: str) -> list[str]:
         """The pieces of ``text``; characters outside the vocabulary stand alone."""
-        size = len(text)
-        matches: list[list[int]] = [[] for _ in text]  # ends of the pieces that begin at each position, ascending
+        size, known, beside = len(text), self.ids, self.beside
+        longest = list(range(1, size + 1))  # where the longest piece from each position ends
         for end, length in self.automaton.iter(text):
-            matches[end - length + 1].append(end + 1)
-        beside = self.beside
+            longest[end - length + 1] = end + 1
         dead = bytearray(size + 1)  # 1 where no encoding continues from a position
         pieces: list[str] = []
-        resume: list[list[int]] = []
-        at, before = 0, ""
-        ends = None
-        while at < size:
-            if ends is None:
-                ends = matches[at][:]
-                if not ends or ends[0] != at + 1:
-                    ends.insert(0, at + 1)
-            while ends:
-                end = ends.pop()
+        at, before, end = 0, "", longest[0]
+        while True:
+            while end > at:
                 piece = text[at:end]
-                if dead[end]:
-                    continue
-                if (fits := beside.get((before, piece))) is None:
-                    fits = self._fits(before, piece)
-                if fits:
-                    pieces.append(piece)
-                    resume.append(ends)
-                    at, before, ends = end, piece, None
-                    break
+                if not dead[end] and (piece in known or end == at + 1):
+                    if (fits := beside.get((before, piece))) is None:
+                        fits = self._fits(before, piece)
+                    if fits:
+                        break
+                end -= 1
+            if end > at:
+                pieces.append(piece)
+                if end == size:
+                    return pieces
+                at, before, end = end, piece, longest[end]
             else:
                 dead[at] = 1
+                end = at - 1
                 at -= len(pieces.pop())
-                ends = resume.pop()
                 before = pieces[-1] if pieces else ""
-        return pieces
 
     def chunk_ids(self, chunk: str) -> bytes:
         out: list[int] = []
@@ -129,7 +124,7 @@ class PieceModel:
                 out.extend(self.bytes[b] for b in piece.encode())
             elif not out or out[-1] != self.unknown:
                 out.append(self.unknown)
-        return np.array(out, np.int32).tobytes()
+        return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The text's piece ids as packed 32-bit integers."""
@@ -191,13 +186,6 @@ def _once(kind: type, serialized: bytes) -> PieceModel | Spelling:
     return _MODELS[key]
 
 
-def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Short parts of the batches, so that a worker holds few texts as Python objects."""
-    for batch in batches:
-        for first in range(0, len(batch), ROWS_AT_ONCE):
-            yield batch.slice(first, ROWS_AT_ONCE)
-
-
 def read_model(path: str) -> bytes:
     with open(path, "rb") as file:
         return file.read()
@@ -215,7 +203,7 @@ def encode_texts(documents: DataFrame, model: bytes, text_column: str = "text",
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _once(PieceModel, shared.value)
-        for texts in _slices(batches):
+        for texts in row_slices(batches):
             packed = [encoder.encode(text) if (text := value.as_py()) else b"" for value in texts]
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
@@ -231,7 +219,7 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "piece_ids"
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _once(Spelling, shared.value)
-        for arrays in _slices(batches):
+        for arrays in row_slices(batches):
             yield pa.array([decoder.decode(ids.as_py()) for ids in arrays], pa.binary()).cast(pa.string())
 
     return encoded.withColumn(text_column, decode(F.col(ids_column)))

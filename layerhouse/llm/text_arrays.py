@@ -15,6 +15,7 @@ import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
 MAX_TEXTS = 1 << 15
+ROWS_AT_ONCE = 128
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
@@ -54,6 +55,13 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
         first = end
 
 
+def row_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Short parts of a column's batches, so that a worker holds few rows as Python objects."""
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            yield batch.slice(first, ROWS_AT_ONCE)
+
+
 def lower_ascii(data: np.ndarray) -> np.ndarray:
     """Lower-case the letters A to Z; all other bytes stay."""
     return _LOWER[data]

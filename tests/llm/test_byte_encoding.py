@@ -42,7 +42,7 @@ def test_every_character_is_split_as_in_the_library():
     characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
     for first in range(0, len(characters), 4096):
         text = "".join(f"a{c}a 1{c}1 -{c}-  {c} x" for c in characters[first : first + 4096])
-        assert encoder.encode(text) == struct.pack(f"<{len(ids := library.encode_ordinary(text))}i", *ids)
+        assert encoder.encode([text])[0] == struct.pack(f"<{len(ids := library.encode_ordinary(text))}i", *ids)
 
 
 def test_a_million_characters_without_a_space(spark):
