@@ -25,7 +25,7 @@ from layerhouse.llm.text_arrays import row_slices
 
 SPACE = "▁"
 CACHED_PAIRS = 300_000  # about 40 MB
-CACHED_CHUNKS = 120_000  # about 40 MB, in two halves
+CACHED_CHUNKS = 200_000  # about 90 MB, in two halves
 LONGEST_CACHED = 32
 
 
@@ -98,11 +98,10 @@ class PieceModel:
         while True:
             while end > at:
                 piece = text[at:end]
-                if not dead[end] and (piece in known or end == at + 1):
-                    if (fits := beside.get((before, piece))) is None:
-                        fits = self._fits(before, piece)
-                    if fits:
-                        break
+                if (fits := beside.get((before, piece))) is None and (piece in known or end == at + 1):
+                    fits = self._fits(before, piece)
+                if fits and not dead[end]:
+                    break
                 end -= 1
             if end > at:
                 pieces.append(piece)
@@ -116,14 +115,17 @@ class PieceModel:
                 before = pieces[-1] if pieces else ""
 
     def chunk_ids(self, chunk: str) -> bytes:
-        out: list[int] = []
-        for piece in self.split(chunk):
-            if (i := self.ids.get(piece)) is not None:
-                out.append(i)
-            elif self.bytes:
-                out.extend(self.bytes[b] for b in piece.encode())
-            elif not out or out[-1] != self.unknown:
-                out.append(self.unknown)
+        pieces = self.split(chunk)
+        out = list(map(self.ids.get, pieces))
+        if None in out:
+            out = []
+            for piece in pieces:
+                if (i := self.ids.get(piece)) is not None:
+                    out.append(i)
+                elif self.bytes:
+                    out.extend(self.bytes[b] for b in piece.encode())
+                elif not out or out[-1] != self.unknown:
+                    out.append(self.unknown)
         return array("i", out).tobytes()
 
     def encode(self, text: str) -> bytes:

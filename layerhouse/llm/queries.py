@@ -19,6 +19,7 @@ from layerhouse.llm.byte_encoding import decode_bytes, encode_bytes, read_ranks
 from layerhouse.llm.chat_format import format_conversations, read_conversations
 from layerhouse.llm.context_tree import score_texts
 from layerhouse.llm.line_quality import clean_lines
+from layerhouse.llm.merkle_manifest import fold, prove_rows, row_digest, siblings_digest
 from layerhouse.llm.neighbour_graph import nearest_neighbours
 from layerhouse.llm.ngram_join import join_similar
 from layerhouse.llm.page_text import extract_text
@@ -118,6 +119,31 @@ def byte_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in a manifest of all, and whether its text still fits its proof.
+
+    To show that changes are found, the texts of about half the documents are checked without
+    their line feeds.
+    """
+    documents = _table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    text = F.when(changed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    leaves = documents.select(
+        "doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"), row_digest(*fields, text).alias("checked")
+    )
+    proven = prove_rows(leaves, "leaf", "source", "doc_id").withColumn("folded_root", fold(F.col("checked"), F.col("proof")))
+    return proven.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        siblings_digest(F.col("proof")).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Digests of conversations as read back from their formatted texts."""
     chats = read_conversations(format_conversations(turns))
