@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from layerhouse.llm.byte_encoding import decode_bytes, encode_bytes, read_ranks
 from layerhouse.llm.chat_format import format_conversations, read_conversations
 from layerhouse.llm.context_tree import score_texts
+from layerhouse.llm.lexical_search import search
 from layerhouse.llm.line_quality import clean_lines
 from layerhouse.llm.merkle_manifest import fold, prove_rows, row_digest, siblings_digest
 from layerhouse.llm.neighbour_graph import nearest_neighbours
@@ -144,6 +145,11 @@ def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
 def chat_digests(turns: DataFrame) -> DataFrame:
     """Digests of conversations as read back from their formatted texts."""
     chats = read_conversations(format_conversations(turns))
