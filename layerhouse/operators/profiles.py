@@ -50,13 +50,11 @@ def approx_column_profile(df: DataFrame, table_name: str, lg_config_k: int = 12,
             F.count_if(F.col("value").isNull()).alias("_nulls"),
         )
     )
-    return (
-        partial.groupBy("column_name")
-        .agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_nulls").alias("_nulls"))
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            F.hll_sketch_estimate("_sketch").cast("long").alias("approx_distinct"),
-            F.col("_nulls").cast("long").alias("null_count"),
-        )
+    found = partial.groupBy("column_name").agg(F.hll_union_agg("_sketch").alias("_sketch"), F.sum("_nulls").alias("_nulls"))
+    listed = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name STRING")  # an empty table has columns too
+    return listed.join(found, "column_name", "left").select(
+        F.lit(table_name).alias("table_name"),
+        "column_name",
+        F.coalesce(F.hll_sketch_estimate("_sketch"), F.lit(0)).cast("long").alias("approx_distinct"),
+        F.coalesce("_nulls", F.lit(0)).cast("long").alias("null_count"),
     )

@@ -13,13 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from layerhouse.plans import loads, reports
+from layerhouse.plans import extracts, loads, reports
 from layerhouse.plans.audit import read_audit, read_failures
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.plans.warehouse import OPS, Warehouse
 from layerhouse.plans.silver import build_silver, product_attributes
-from layerhouse.schemas import BRONZE, FEEDS, FEEDS_BY_TABLE, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS, TABLE_ORDER
-from layerhouse.sources.feeds import accepted_rows, feed_data_lines, parse_feed, read_feed_lines, rejected_lines
+from layerhouse.schemas import BRONZE, FEEDS_BY_TABLE, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS, TABLE_ORDER
+from layerhouse.sources.feeds import (
+    REJECTED,
+    TARGET,
+    accepted_rows,
+    feed_data_lines,
+    parse_feed,
+    read_feed_lines,
+    rejected_lines,
+    route_lines,
+)
 from layerhouse.sources.tables import read_table, table_path
 
 #: Rejected lines a feed may have before the bronze load fails it.
@@ -51,6 +60,14 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.feed_results_frame(spark, results)
 
 
+def load_new_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add all extract files to empty bronze tables; the ledger of loaded files."""
+    wh = Warehouse.fresh(spark, "load_new_extracts")
+    wh.create_layers()
+    extracts.load_new_extracts(wh, read_feed_lines(spark, data_dir))
+    return extracts.read_ledger(wh)
+
+
 def load_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the six silver tables from the given bronze tables; rows written per table."""
     wh = Warehouse.fresh(spark, "load_silver")
@@ -100,11 +117,7 @@ def quarantine_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse.fresh(spark, "quarantine_csv_rejects")
     wh.create_layers()
     run_id = loads.new_run_id()
-    lines = read_feed_lines(spark, data_dir)
-    rejects = None
-    for feed in FEEDS:
-        part = rejected_lines(parse_feed(feed_data_lines(lines, feed), feed))
-        rejects = part if rejects is None else rejects.unionByName(part)
+    rejects = route_lines(read_feed_lines(spark, data_dir)).where(F.col(TARGET) == REJECTED)
     wh.append(OPS, loads.QUARANTINE_TABLE, rejects.withColumn("run_id", F.lit(run_id)), QUARANTINE_SCHEMA)
     return (
         wh.read(OPS, loads.QUARANTINE_TABLE)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -33,7 +34,7 @@ from layerhouse.schemas import (
     Feed,
     silver_schema,
 )
-from layerhouse.sources.feeds import ACCEPTED, accepted_rows, feed_data_lines, parse_feed, rejected_lines
+from layerhouse.sources.feeds import REJECTED, TARGET, rejected_rows, route_lines
 
 Clock = str | dt.datetime | dt.date
 
@@ -106,42 +107,32 @@ class FeedResult:
         return (self.feed, self.target_table, self.status, self.lines_read, self.rows_loaded, self.rows_rejected)
 
 
-def load_feed(
-    warehouse: Warehouse, lines: DataFrame, feed: Feed, run_id: str, max_errors: int | None
-) -> FeedResult:
-    """Load one feed into its bronze table; quarantine its rejected lines.
+def _stage_feeds(warehouse: Warehouse, lines: DataFrame, feeds: tuple[Feed, ...]) -> tuple[str, dict[str, tuple[int, int]]]:
+    """Parse and write the lines of all feeds in one pass, a folder per table and one for rejects.
 
-    The lines are parsed once and kept (memory, spilling to disk; lost blocks are
-    recomputed): the accepted rows are written while the number of lines and of rejects is
-    observed, and the rejects are appended to the quarantine table from the same parse.
-    The new version is published only when the rejects stay within ``max_errors`` (no
-    limit when None).
+    Returns the folder and each table's accepted and rejected lines, counted while writing.
+    The tables' files also hold the other tables' columns, all NULL, which take no space.
     """
-    parsed = parse_feed(feed_data_lines(lines, feed), feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        obs = Observation()
-        observed = parsed.observe(
-            obs, F.count(F.lit(1)).alias("lines"), F.count_if(~F.col(ACCEPTED)).alias("rejected")
-        )
-        path, loaded = warehouse.stage(BRONZE, feed.table, accepted_rows(observed, feed), feed.schema)
-        lines_read, rejected = int(obs.get["lines"]), int(obs.get["rejected"])
-        quarantine = rejected_lines(parsed).withColumn("run_id", F.lit(run_id))
-        warehouse.append(OPS, QUARANTINE_TABLE, quarantine, QUARANTINE_SCHEMA)
-    finally:
-        parsed.unpersist()
+    path = warehouse.version_path(BRONZE, "feeds")
+    counts = []
+    for feed in feeds:
+        rejected = (F.col(TARGET) == REJECTED) & F.col("file_name").endswith(feed.file_suffix)
+        counts += [F.count_if(F.col(TARGET) == feed.table).alias(feed.table), F.count_if(rejected).alias(f"{feed.table}_rejected")]
+    obs = Observation()
+    route_lines(lines, feeds).observe(obs, *counts).write.partitionBy(TARGET).parquet(path)
+    return path, {feed.table: (int(obs.get[feed.table]), int(obs.get[f"{feed.table}_rejected"])) for feed in feeds}
+
+
+def _publish_feed(warehouse: Warehouse, feed: Feed, path: str, loaded: int, rejected: int, max_errors: int | None) -> FeedResult:
+    """Point one bronze table at its staged rows, unless it has too many rejected lines."""
     if max_errors is not None and rejected > max_errors:
-        return FeedResult(
-            feed.file_base_name,
-            feed.table,
-            FAILED,
-            lines_read,
-            0,
-            rejected,
-            f"{feed.file_base_name}: {rejected} rejected lines exceed the limit of {max_errors}",
-            TOO_MANY_REJECTS,
-        )
-    warehouse.commit(BRONZE, feed.table, path, feed.schema, loaded)
-    return FeedResult(feed.file_base_name, feed.table, LOADED, lines_read, loaded, rejected)
+        message = f"{feed.file_base_name}: {rejected} rejected lines exceed the limit of {max_errors}"
+        return FeedResult(feed.file_base_name, feed.table, FAILED, loaded + rejected, 0, rejected, message, TOO_MANY_REJECTS)
+    if loaded:
+        warehouse.commit(BRONZE, feed.table, f"{path}/{TARGET}={feed.table}", feed.schema, loaded)
+    else:
+        warehouse.publish(BRONZE, feed.table, warehouse.spark.createDataFrame([], feed.schema), feed.schema)
+    return FeedResult(feed.file_base_name, feed.table, LOADED, loaded + rejected, loaded, rejected)
 
 
 def load_bronze(
@@ -151,24 +142,30 @@ def load_bronze(
     max_errors: int | None = 10,
     feeds: tuple[Feed, ...] = FEEDS,
 ) -> list[FeedResult]:
-    """Reload the bronze tables from the raw extract lines, feed by feed, in order.
+    """Reload the bronze tables from the raw extract lines, which are read once for all feeds.
 
-    A feed with more than ``max_errors`` rejected lines fails and loads nothing; every later
-    feed is skipped.  Earlier feeds stay loaded.  One audit row per loaded or failed feed and
-    one for the layer are appended.
+    The tables are then published feed by feed, in order.  A feed with more than
+    ``max_errors`` rejected lines (no limit when None) fails and loads nothing; every later
+    feed is skipped.  Earlier feeds stay loaded.  The rejected lines of the feeds that were
+    tried go to the quarantine table.  One audit row per loaded or failed feed and one for
+    the layer are appended; reading and parsing count in the layer's duration only.
     """
     run_id = run_id or new_run_id()
     results: list[FeedResult] = []
     entries: list[AuditEntry] = []
     layer_clock = Stopwatch()
     failure: str | None = None
+    path, counts = None, {}
     for feed in feeds:
         if failure is not None:
             results.append(FeedResult(feed.file_base_name, feed.table, SKIPPED))
             continue
         clock = Stopwatch()
         try:
-            result = load_feed(warehouse, lines, feed, run_id, max_errors)
+            if path is None:
+                path, counts = _stage_feeds(warehouse, lines, feeds)
+                clock = Stopwatch()
+            result = _publish_feed(warehouse, feed, path, *counts[feed.table], max_errors)
         except Exception as exc:  # recorded in the audit, then reported as a failed feed
             result = FeedResult(feed.file_base_name, feed.table, FAILED, error=f"{type(exc).__name__}: {exc}", problem=problem_of(exc))
         results.append(result)
@@ -188,6 +185,12 @@ def load_bronze(
         )
         if result.status == FAILED:
             failure = result.error
+    if any(r.rows_rejected for r in results):
+        tried = [feed for feed, result in zip(feeds, results) if result.status != SKIPPED]
+        rejects = rejected_rows(warehouse.spark, path).where(reduce(or_, (F.col("file_name").endswith(feed.file_suffix) for feed in tried)))
+        warehouse.append(OPS, QUARANTINE_TABLE, rejects.withColumn("run_id", F.lit(run_id)), QUARANTINE_SCHEMA)
+    elif not warehouse.exists(OPS, QUARANTINE_TABLE):
+        warehouse.create_empty([(OPS, QUARANTINE_TABLE, QUARANTINE_SCHEMA)])
     entries.append(
         AuditEntry(
             run_id,

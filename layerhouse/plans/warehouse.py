@@ -84,9 +84,16 @@ class Warehouse:
         return self.spark.catalog.tableExists(f"{self.databases[layer]}.{table}")
 
     def create_layers(self) -> None:
-        """Create the layer databases if they are missing."""
+        """Create the layer databases if they are missing.
+
+        A database of that name that belongs to another warehouse is an error: its tables
+        would be mistaken for this one's.
+        """
         for layer, db in self.databases.items():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}` LOCATION '{self.root}/{layer}'")
+            location = self.spark.catalog.getDatabase(db).locationUri
+            if _normal(location) != _normal(f"{self.root}/{layer}"):
+                raise ValueError(f"database {db} belongs to the warehouse at {location}, not to {self.root}")
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
@@ -127,8 +134,8 @@ class Warehouse:
     def commit(self, layer: str, table: str, path: str, schema: StructType, expected_rows: int) -> None:
         """Validate a staged version (schema and row count) and publish it."""
         staged = self.spark.read.parquet(path)
-        got = [(f.name, f.dataType) for f in staged.schema.fields]
         want = [(f.name, f.dataType) for f in schema.fields]
+        got = [(f.name, f.dataType) for f in staged.schema.fields if f.name in schema.names]
         if got != want:
             raise PublishError(f"{layer}.{table}: staged schema {got} differs from the declared {want}")
         rows = staged.count()
@@ -199,5 +206,5 @@ def _ddl_columns(schema: StructType) -> list[tuple[str, str]]:
 
 
 def _normal(path: str) -> str:
-    p = path[len("file:"):] if path.startswith("file:") else path
+    p = "/" + path[len("file:"):].lstrip("/") if path.startswith("file:") else path
     return os.path.normpath(p) if "://" not in p else p.rstrip("/")

@@ -17,11 +17,13 @@ single map-only pass; rejected lines keep their file name, line number and text.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DataType, DateType, IntegerType, LongType, StringType, StructType, TimestampNTZType
 
-from layerhouse.schemas import MAX_STRING_LENGTH, Feed
+from layerhouse.schemas import FEEDS, MAX_STRING_LENGTH, Feed
 from layerhouse.sources.tables import read_table
 
 # \z is the very end; $ would also match before a final carriage return.
@@ -31,6 +33,7 @@ TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9
 
 ACCEPTED = "_accepted"
 REASON = "_reason"
+TARGET, REJECTED, HEADER = "target", "rejected", "header"
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 
@@ -60,33 +63,74 @@ def _convert(raw: Column, dtype: DataType) -> tuple[Column, Column, str]:
     raise TypeError(f"unsupported column type {dtype}")
 
 
-def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
-    """Split and convert every data line of ``feed``.
+def _text(line: Column) -> Column:
+    """The line without one trailing carriage return."""
+    return F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
 
-    Returns the line columns, one typed column per declared field, ``_accepted`` and
-    ``_reason`` (NULL for accepted lines).
-    """
-    schema = feed.schema
-    n = len(schema.fields)
-    line = F.col("line")
-    text = F.when(line.endswith("\r"), F.expr("substring(line, 1, length(line) - 1)")).otherwise(line)
-    split = lines.select(*LINE_COLUMNS, text.alias("_text")).withColumn("_fields", F.split("_text", ",", -1))
-
-    fields = F.col("_fields")
-    typed: list[Column] = []
+
+def _converted(schema: StructType) -> tuple[dict[str, Column], Column]:
+    """Typed columns of a line cut into ``_fields``, and why it is rejected (NULL if it isn't)."""
+    fields, n = F.col("_fields"), len(schema.fields)
+    typed: dict[str, Column] = {}
     field_errors: list[Column] = []
     for i, field in enumerate(schema.fields):
         raw = F.try_element_at(fields, F.lit(i + 1))
         value, converts, failure = _convert(raw, field.dataType)
-        typed.append(F.when(raw != "", value).cast(field.dataType).alias(field.name))
+        typed[field.name] = F.when(raw != "", value).cast(field.dataType)
         field_errors.append(F.when((raw != "") & ~converts, F.lit(f"field {field.name}: {failure}")))
-
     reason = F.coalesce(
         F.when(F.col("_text") == "", F.lit("empty line")),
         F.when(F.size(fields) != n, F.concat(F.lit(f"expected {n} fields, found "), F.size(fields).cast("string"))),
         *field_errors,
     )
-    return split.select(*LINE_COLUMNS, reason.alias(REASON), *typed).withColumn(ACCEPTED, F.col(REASON).isNull())
+    return typed, reason
+
+
+def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Split and convert every data line of ``feed``.
+
+    Returns the line columns, one typed column per declared field, ``_accepted`` and
+    ``_reason`` (NULL for accepted lines).
+    """
+    split = lines.select(*LINE_COLUMNS, _text(F.col("line")).alias("_text")).withColumn("_fields", F.split("_text", ",", -1))
+    typed, reason = _converted(feed.schema)
+    columns = [value.alias(name) for name, value in typed.items()]
+    return split.select(*LINE_COLUMNS, reason.alias(REASON), *columns).withColumn(ACCEPTED, F.col(REASON).isNull())
+
+
+def route_lines(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Parse the lines of several feeds in one pass, each by the rules of its own feed.
+
+    ``target`` is the table of an accepted line, ``rejected`` or, for line 1 of a file,
+    ``header``; lines of other files are left out.  Every line has its ``file_name`` and the
+    columns of its table, those of other tables are NULL; only lines that aren't accepted
+    keep ``line_no``, ``line`` and a ``reason``.
+    """
+    number = F.coalesce(*(F.when(F.col("file_name").endswith(feed.file_suffix), F.lit(i)) for i, feed in enumerate(feeds)))
+    split = (
+        lines.select(*LINE_COLUMNS, number.alias("_feed"), _text(F.col("line")).alias("_text"))
+        .where("_feed IS NOT NULL")
+        .withColumn("_fields", F.split("_text", ",", -1))
+    )
+    reason, table = F.when(F.col("line_no") == 1, F.lit(HEADER)), F.lit(None)
+    values: dict[str, list[Column]] = {}
+    for i, feed in enumerate(feeds):
+        own = F.col("_feed") == i
+        typed, why = _converted(feed.schema)
+        reason, table = reason.when(own, why), F.when(own, F.lit(feed.table)).otherwise(table)
+        for name, value in typed.items():
+            values.setdefault(name, []).append(F.when(own, value))
+    judged = split.withColumn("reason", reason)
+    kept = F.col("reason").isNotNull()
+    target = F.when(F.col("reason") == HEADER, F.lit(HEADER)).when(kept, F.lit(REJECTED)).otherwise(table)
+    return judged.select(
+        target.alias(TARGET),
+        "file_name",
+        F.when(kept, F.col("line_no")).alias("line_no"),
+        F.when(kept, F.col("line")).alias("line"),
+        "reason",
+        *(F.coalesce(*parts).alias(name) for name, parts in values.items()),
+    )
 
 
 def accepted_rows(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -99,6 +143,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(~F.col(ACCEPTED)).select(*LINE_COLUMNS, F.col(REASON).alias("reason"))
 
 
+def rejected_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The rejected lines of routed lines that were written to ``path``, a folder per target."""
+    return spark.read.schema("file_name STRING, line_no BIGINT, line STRING, reason STRING").parquet(f"{path}/{TARGET}={REJECTED}")
+
+
 def ingest_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """Typed bronze rows of one feed: every accepted data line, repeats kept."""
     return accepted_rows(parse_feed(feed_data_lines(lines, feed), feed), feed)

@@ -11,11 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from layerhouse.plans.warehouse import Warehouse, new_version
 
 BUCKET = "key_bucket"
+BATCH_ID = "batch_id"
+
+#: Batch of the rows that a table held before batches were added to it.
+EARLIER = -1
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -87,3 +91,16 @@ def replace_buckets(
         point_partition(warehouse, layer, table, BUCKET, b, f"{path}/{BUCKET}={b}")
     warehouse.spark.catalog.refreshTable(warehouse.qualified(layer, table))
 
+
+def keep_in_batches(warehouse: Warehouse, layer: str, table: str, schema: StructType) -> None:
+    """Partition a table by batch; rows that it already holds become one earlier batch."""
+    exists = warehouse.exists(layer, table)
+    if exists and BATCH_ID in warehouse.read(layer, table).columns:
+        return
+    path = warehouse.version_path(layer, table)
+    earlier = f"{path}/{BATCH_ID}={EARLIER}"
+    if exists:
+        warehouse.read(layer, table).select(*schema.fieldNames()).write.parquet(earlier)
+    create_partitioned(warehouse, layer, table, StructType([*schema.fields, StructField(BATCH_ID, LongType(), True)]), BATCH_ID, path)
+    if exists:
+        point_partition(warehouse, layer, table, BATCH_ID, EARLIER, earlier)

@@ -23,9 +23,11 @@ from layerhouse.schemas import BRONZE, BRONZE_SCHEMAS, FEEDS_BY_TABLE, GOLD, QUA
 from layerhouse.sources.feeds import LINE_COLUMNS, accepted_rows, feed_data_lines, parse_feed, rejected_lines
 from layerhouse.sources.tables import stream_table
 from layerhouse.streaming.buckets import (
+    BATCH_ID,
     BUCKET,
+    EARLIER,
     bucket_of,
-    create_partitioned,
+    keep_in_batches,
     keep_in_buckets,
     point_partition,
     read_buckets,
@@ -41,11 +43,6 @@ FEED_LINES_SCHEMA = StructType(
 DEFAULT_BUCKETS = 64
 
 PRODUCT_STATE = "product_versions"
-BATCH_ID = "batch_id"
-
-#: Batch of the rows that a table held before streams wrote to it.
-EARLIER = -1
-
 
 def _batch_clock() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
@@ -68,20 +65,6 @@ def _batch_key(checkpoint: str, batch_id: int) -> int:
     return (zlib.crc32(checkpoint.encode()) >> 1) << 32 | batch_id
 
 
-def _keep_in_batches(warehouse: Warehouse, layer: str, table: str, schema: StructType) -> None:
-    """Partition a table by batch; rows that it already holds become one earlier batch."""
-    exists = warehouse.exists(layer, table)
-    if exists and BATCH_ID in warehouse.read(layer, table).columns:
-        return
-    path = warehouse.version_path(layer, table)
-    earlier = f"{path}/{BATCH_ID}={EARLIER}"
-    if exists:
-        warehouse.read(layer, table).select(*schema.fieldNames()).write.parquet(earlier)
-    create_partitioned(warehouse, layer, table, StructType([*schema.fields, StructField(BATCH_ID, LongType(), True)]), BATCH_ID, path)
-    if exists:
-        point_partition(warehouse, layer, table, BATCH_ID, EARLIER, earlier)
-
-
 def _write_batch(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, key: int) -> None:
     """Make ``rows`` the whole content of one batch; readers see it whole or not at all."""
     path = f"{warehouse.root}/{layer}/{table}/{BATCH_ID}={key}/v={new_version()}"
@@ -107,7 +90,7 @@ def silver_sales_stream(
     earlier output; rows from batch loads or other streams stay.
     """
     schema = SILVER_SCHEMAS["crm_sales_details"]
-    _keep_in_batches(warehouse, SILVER, "crm_sales_details", schema)
+    keep_in_batches(warehouse, SILVER, "crm_sales_details", schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleansed = transforms.cleanse_sales(batch).withColumn("dwh_create_date", as_timestamp(_batch_clock()))
@@ -134,9 +117,9 @@ def sales_lines_stream(
     ``silver_sales_stream``.
     """
     feed = FEEDS_BY_TABLE["crm_sales_details"]
-    _keep_in_batches(warehouse, BRONZE, "crm_sales_details", feed.schema)
+    keep_in_batches(warehouse, BRONZE, "crm_sales_details", feed.schema)
     rejects = StructType([f for f in QUARANTINE_SCHEMA.fields if f.name != "run_id"])
-    _keep_in_batches(warehouse, OPS, STREAM_QUARANTINE, rejects)
+    keep_in_batches(warehouse, OPS, STREAM_QUARANTINE, rejects)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(feed_data_lines(batch.select(*LINE_COLUMNS), feed), feed)

@@ -53,7 +53,7 @@ def test_bronze_load_from_files_equals_load_from_lines(spark, data_root, scratch
     stripped = from_files.withColumn("file_name", F.regexp_extract("file_name", r"(extract_\d+/.*)$", 1))
     assert stripped.exceptAll(lines).count() == 0 and lines.exceptAll(stripped).count() == 0
 
-    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh = Warehouse.fresh(spark, "test")
     loads.create_layer_tables(wh)
     a = [r.row() for r in loads.load_bronze(wh, from_files, max_errors=None)]
     b = [r.row() for r in loads.load_bronze(wh, lines, max_errors=None)]

@@ -53,7 +53,7 @@ def _run(start, drops, path, checkpoint):
 
 def test_silver_sales_stream_survives_restarts_and_replays(spark, odd, scratch_dir):
     path, drops = _drop_files(spark, odd, "crm_sales_details", scratch_dir, 4)
-    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh = Warehouse.fresh(spark, "test")
     wh.create_layers()
     checkpoint = os.path.join(scratch_dir, "ck")
 
@@ -70,7 +70,7 @@ def test_silver_sales_stream_survives_restarts_and_replays(spark, odd, scratch_d
 
 def test_latest_customers_stream_upserts_by_id(spark, odd, scratch_dir):
     path, drops = _drop_files(spark, odd, "crm_cust_info", scratch_dir, 5)
-    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh = Warehouse.fresh(spark, "test")
     wh.create_layers()
     checkpoint = os.path.join(scratch_dir, "ck")
 
@@ -90,7 +90,7 @@ def test_latest_customers_stream_upserts_by_id(spark, odd, scratch_dir):
 
 def test_product_versions_stream_recomputes_validity(spark, odd, scratch_dir):
     path, drops = _drop_files(spark, odd, "crm_prd_info", scratch_dir, 4)
-    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh = Warehouse.fresh(spark, "test")
     wh.create_layers()
     checkpoint = os.path.join(scratch_dir, "ck")
 
@@ -110,7 +110,7 @@ def test_sales_lines_stream_quarantines_and_survives_replays(spark, data_root, s
     lines = read_table(spark, small, "feed_lines", schema=streams.FEED_LINES_SCHEMA)
     path = os.path.join(scratch_dir, "feed_lines.parquet")
     drops = [lines.where(F.pmod(F.col("line_no"), F.lit(3)) == p) for p in range(3)]
-    wh = Warehouse(spark, os.path.join(scratch_dir, "wh"))
+    wh = Warehouse.fresh(spark, "test")
     wh.create_layers()
     checkpoint = os.path.join(scratch_dir, "ck")
 
