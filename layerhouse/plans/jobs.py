@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from layerhouse.plans import extracts, loads, reports
+from layerhouse.plans import column_profiles, extracts, loads, reports
 from layerhouse.plans.audit import read_audit, read_failures
 from layerhouse.plans.clock import as_of, run_ts
 from layerhouse.plans.warehouse import OPS, Warehouse
@@ -223,3 +223,11 @@ def silver_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The report reads only product ids, which silver copies row for row.
     silver["crm_prd_info"] = product_attributes(bronze["crm_prd_info"])
     return loads.write_silver_report(wh, silver, as_of(spark))
+
+
+def update_column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile the given bronze tables as one load; the profile of every column."""
+    wh = Warehouse.fresh(spark, "update_column_profiles")
+    wh.create_layers()
+    column_profiles.add_load(wh, 0, _bronze(spark, data_dir))
+    return column_profiles.read_profile(wh)

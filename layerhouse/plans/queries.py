@@ -7,15 +7,22 @@ Each function takes the session and the folder holding the bronze tables
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from layerhouse.functions.keys import match_key
+from layerhouse.operators.checks import find_orphans
+from layerhouse.operators.comparison import one_edit_apart, row_differences
+from layerhouse.operators.dedup import drop_null_keys
+from layerhouse.operators.discovery import column_inclusions, minimal_keys
 from layerhouse.operators.profiles import approx_column_profile, distinct_values, distinct_values_by_column
 from layerhouse.plans import gold, quality, reports
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.clock import as_of, run_ts
-from layerhouse.schemas import FEEDS, FEEDS_BY_TABLE, TABLE_ORDER
-from layerhouse.sources.feeds import feed_data_lines, ingest_feed, parse_feed, read_feed_lines, rejected_lines
+from layerhouse.schemas import BRONZE_SCHEMAS, FEEDS_BY_TABLE, TABLE_ORDER
+from layerhouse.sources.feeds import REJECTED, TARGET, ingest_feed, read_feed_lines, route_lines
 from layerhouse.sources.tables import read_table
 
 
@@ -95,12 +102,8 @@ def ingest_px_cat_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every extract line of the six feeds that the typed load rejects, with the reason."""
-    lines = read_feed_lines(spark, data_dir)
-    out = None
-    for feed in FEEDS:
-        rej = rejected_lines(parse_feed(feed_data_lines(lines, feed), feed))
-        out = rej if out is None else out.unionByName(rej)
-    return out
+    routed = route_lines(read_feed_lines(spark, data_dir))
+    return routed.where(F.col(TARGET) == REJECTED).select("file_name", "line_no", "line", "reason")
 
 
 # ------------------------------------------------------------------------------ checks
@@ -350,3 +353,74 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly units expected of every product in the half-year from ``FORECAST_START`` on."""
     return reports.forecast_product_demand(_sales_lines(spark, data_dir), FORECAST_START)
+
+
+def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines sold at another unit price than the product had before."""
+    return reports.price_changes(_sales_lines(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers, order lines and sales per country, category and month, with all subtotals."""
+    return reports.sales_cube(
+        _sales_lines(spark, data_dir),
+        _bronze(spark, data_dir, "crm_cust_info"),
+        transforms.cleanse_locations(_bronze(spark, data_dir, "erp_loc_a101")),
+        _bronze(spark, data_dir, "crm_prd_info"),
+        _bronze(spark, data_dir, "erp_px_cat_g1v2"),
+    )
+
+
+# -------------------------------------------------------------------------- discovery
+
+
+def _as_text(table: str) -> list[Column]:
+    """The values of a bronze table's columns as text."""
+    return [F.col(name).cast("string") for name in BRONZE_SCHEMAS[table].fieldNames()]
+
+
+def compare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the delivery in ``feed_lines`` would change in the six bronze tables.
+
+    One row per table and row whose number of copies changes; the delivery is read once.
+    """
+    delivered = route_lines(read_feed_lines(spark, data_dir)).where(F.col(TARGET).isin(*TABLE_ORDER))
+    values = F.coalesce(*(F.when(F.col(TARGET) == table, F.array(*_as_text(table))) for table in TABLE_ORDER))
+    held = [_bronze(spark, data_dir, t).select(F.lit(t).alias("table_name"), F.array(*_as_text(t)).alias("row_values")) for t in TABLE_ORDER]
+    changes = row_differences(reduce(DataFrame.union, held), delivered.select(F.col(TARGET).alias("table_name"), values.alias("row_values")))
+    return changes.select("table_name", "change", "row_values", "copies")
+
+
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver columns of which at least four fifths of the values occur in another column.
+
+    Every customer version counts, not only the newest.
+    """
+    bronze = {table: _bronze(spark, data_dir, table) for table in TABLE_ORDER}
+    silver = {
+        "crm_cust_info": transforms.cleanse_customers(drop_null_keys(bronze["crm_cust_info"], "cst_id")),
+        "crm_prd_info": transforms.product_attributes(bronze["crm_prd_info"]),
+        "crm_sales_details": transforms.cleanse_sales(bronze["crm_sales_details"]),
+        "erp_cust_az12": transforms.cleanse_demographics(bronze["erp_cust_az12"], as_of(spark)),
+        "erp_loc_a101": transforms.cleanse_locations(bronze["erp_loc_a101"]),
+        "erp_px_cat_g1v2": bronze["erp_px_cat_g1v2"],
+    }
+    return column_inclusions(silver, 0.8)
+
+
+def discover_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest column sets that identify 99 % of the distinct rows of each bronze table."""
+    found = [(table, key, share) for table in TABLE_ORDER for key, share in minimal_keys(_bronze(spark, data_dir, table), 0.99)]
+    return spark.createDataFrame(found, "table_name STRING, key_columns ARRAY<STRING>, share DOUBLE")
+
+
+def suggest_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer keys that one typing error apart would explain an ERP id without a customer."""
+    customers = _bronze(spark, data_dir, "crm_cust_info").where("cst_id IS NOT NULL")
+    keys = customers.select(match_key("cst_key", fold_case=True).alias("cst_key")).where("cst_key IS NOT NULL").distinct()
+    cleaned = {"erp_cust_az12": transforms.clean_customer_id("cid"), "erp_loc_a101": transforms.clean_location_id("cid")}
+    ids = [_bronze(spark, data_dir, t).select(F.lit(t).alias("table_name"), match_key(c, fold_case=True).alias("cid")) for t, c in cleaned.items()]
+    orphans = find_orphans(ids[0].union(ids[1]).where("cid IS NOT NULL").distinct(), "cid", keys, "cst_key")
+    pairs = one_edit_apart(orphans.select("cid"), keys)
+    candidates = pairs.join(pairs.groupBy("cid").agg(F.count("*").alias("candidates")), "cid")
+    return orphans.join(candidates, "cid", "left").select("table_name", "cid", "cst_key", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))

@@ -104,3 +104,10 @@ def keep_in_batches(warehouse: Warehouse, layer: str, table: str, schema: Struct
     create_partitioned(warehouse, layer, table, StructType([*schema.fields, StructField(BATCH_ID, LongType(), True)]), BATCH_ID, path)
     if exists:
         point_partition(warehouse, layer, table, BATCH_ID, EARLIER, earlier)
+
+
+def write_batch(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, key: int) -> None:
+    """Make ``rows`` the whole content of one batch; readers see it whole or not at all."""
+    path = f"{warehouse.root}/{layer}/{table}/{BATCH_ID}={key}/v={new_version()}"
+    rows.write.parquet(path)
+    point_partition(warehouse, layer, table, BATCH_ID, key, path)

@@ -29,10 +29,10 @@ from layerhouse.streaming.buckets import (
     bucket_of,
     keep_in_batches,
     keep_in_buckets,
-    point_partition,
     read_buckets,
     replace_buckets,
     touched_buckets,
+    write_batch,
 )
 
 FEED_LINES_SCHEMA = StructType(
@@ -65,13 +65,6 @@ def _batch_key(checkpoint: str, batch_id: int) -> int:
     return (zlib.crc32(checkpoint.encode()) >> 1) << 32 | batch_id
 
 
-def _write_batch(warehouse: Warehouse, layer: str, table: str, rows: DataFrame, key: int) -> None:
-    """Make ``rows`` the whole content of one batch; readers see it whole or not at all."""
-    path = f"{warehouse.root}/{layer}/{table}/{BATCH_ID}={key}/v={new_version()}"
-    rows.write.parquet(path)
-    point_partition(warehouse, layer, table, BATCH_ID, key, path)
-
-
 # --------------------------------------------------------------------------- silver sales
 
 STREAM_QUARANTINE = "stream_quarantine"
@@ -92,12 +85,12 @@ def silver_sales_stream(
     schema = SILVER_SCHEMAS["crm_sales_details"]
     keep_in_batches(warehouse, SILVER, "crm_sales_details", schema)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         cleansed = transforms.cleanse_sales(batch).withColumn("dwh_create_date", as_timestamp(_batch_clock()))
         rows = cleansed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        _write_batch(warehouse, SILVER, "crm_sales_details", rows, _batch_key(checkpoint, batch_id))
+        write_batch(warehouse, SILVER, "crm_sales_details", rows, _batch_key(checkpoint, batch_id))
 
-    return _start(sales.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time).start()
+    return _start(sales.writeStream.foreachBatch(add_batch), checkpoint, available_now, processing_time).start()
 
 
 # -------------------------------------------------------------------- raw sales lines
@@ -121,13 +114,13 @@ def sales_lines_stream(
     rejects = StructType([f for f in QUARANTINE_SCHEMA.fields if f.name != "run_id"])
     keep_in_batches(warehouse, OPS, STREAM_QUARANTINE, rejects)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feed(feed_data_lines(batch.select(*LINE_COLUMNS), feed), feed)
         key = _batch_key(checkpoint, batch_id)
-        _write_batch(warehouse, BRONZE, "crm_sales_details", accepted_rows(parsed, feed), key)
-        _write_batch(warehouse, OPS, STREAM_QUARANTINE, rejected_lines(parsed), key)
+        write_batch(warehouse, BRONZE, "crm_sales_details", accepted_rows(parsed, feed), key)
+        write_batch(warehouse, OPS, STREAM_QUARANTINE, rejected_lines(parsed), key)
 
-    return _start(lines.writeStream.foreachBatch(write_batch), checkpoint, available_now, processing_time).start()
+    return _start(lines.writeStream.foreachBatch(add_batch), checkpoint, available_now, processing_time).start()
 
 
 # ------------------------------------------------------------------- latest customers

@@ -26,6 +26,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(value):
     if isinstance(value, decimal.Decimal):
         return int(value) if value == value.to_integral_value() else float(value)
+    if isinstance(value, list):
+        return tuple(map(_norm, value))
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
