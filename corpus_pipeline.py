@@ -19,22 +19,26 @@ from layerhouse.llm.source_mixing import mix_sources
 from layerhouse.llm.staging import small, stored
 
 
-def _with_text(documents: DataFrame, text) -> DataFrame:
-    """Replace the text and its length."""
-    changed = documents.withColumn("text", text)
-    return changed.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+def _opened(docs: DataFrame) -> DataFrame:
+    """What the operators read, and all columns but the text in one that they leave alone."""
+    return docs.select("doc_id", "source", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("_row"))
+
+
+def _closed(changed: DataFrame, docs: DataFrame, text: str = "text") -> DataFrame:
+    """The columns of ``docs`` again, with a new text and its length."""
+    new = {"text": F.col(text), "n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)}
+    return changed.select(*(new.get(c, F.col("_row")[c]).alias(c) for c in docs.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of low quality, and bad lines from the others."""
-    kept = clean_lines(docs).where("quality.kept")
-    return _with_text(kept, F.col("quality.cleaned")).select(docs.columns)
+    return _closed(clean_lines(_opened(docs)).where("quality.kept"), docs, "quality.cleaned")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares four fifths of its five-word shingles.
 
-    It is the one with the smallest id.  Documents without an id stay.
+    It is the one with the smallest id.  Ids tell documents apart; those without one stay.
     """
     repeats = join_similar(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(small(stored(repeats, "repeats")), "doc_id", "left_anti").select(docs.columns)
@@ -42,13 +46,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask all secrets; every document stays."""
-    return _with_text(mask_secrets(find_secrets(docs)), F.col("text")).select(docs.columns)
+    return _closed(mask_secrets(find_secrets(_opened(docs))), docs)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources meet their target weights."""
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))
-    return mix_sources(docs).withColumn("copy", copies).select(docs.columns)
+    mixed = mix_sources(_opened(docs))
+    return _closed(mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))), docs)
 
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,13 +4,13 @@ The overlaps are entries of the product of the document by n-gram incidence matr
 own transpose.  Computing that whole product would need every pair of documents, so the
 matrix is cut into blocks twice:
 
-* **Column blocks find the candidates.**  Two sets of sizes a and b that reach the
-  similarity t differ in at most ``(a + b) * (1 - t) / (1 + t)`` n-grams.  With the columns
-  dealt into more blocks than that, at least one block holds the same n-grams in both rows,
-  so rows that agree in no whole block are never multiplied.  This loses no link.
-* **Row blocks bound the memory.**  Documents of similar sizes connected by such blocks form
-  clusters.  Each
-  cluster's rows are multiplied in square tiles of bounded size; overlap counts accumulate
+* **Bounds on the sizes find the candidates.**  A set of s n-grams must share at least
+  ``t * s`` of them with any set that reaches the similarity t.  Of its ``(1 - t) * s + 1``
+  first n-grams, in an order common to all sets, at least one is then among the other set's
+  first, so only rows that meet in such a column are multiplied.  This loses no link.  Rare
+  n-grams come first, so passages that many texts quote bring few rows together.
+* **Row blocks bound the memory.**  Documents of similar sizes connected by such columns form
+  clusters.  Each cluster's rows are multiplied in square tiles of bounded size; overlap counts accumulate
   over panels of columns, and pairs below the bound that their sizes set are discarded.
 
 Documents with equal sets count as one row of the matrix, and a tile returns its connected
@@ -26,6 +26,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,6 +39,9 @@ TILE_GRAMS = 1 << 21
 PANEL = 2048
 PACK_ROWS = 400
 HELD_KEYS = 1 << 21
+CELLS = 1 << 20  # of the table of n-gram counts, 8 bytes each
+SECTION = 1 << 14  # cells that are added up together
+PARTS = 256  # groups of tasks whose counts are added up first
 
 
 class GramSets(NamedTuple):
@@ -90,95 +94,89 @@ def set_digests(sets: GramSets) -> np.ndarray:
     return np.where(sizes > 0, mix(total[sets.bounds[1:]] - total[sets.bounds[:-1]] + sizes), np.uint64(0))
 
 
-class ColumnBlocks:
-    """How many column blocks sets of each size need, for a similarity in percent.
+def size_windows(sets: GramSets, percent: int) -> np.ndarray:
+    """The two windows of sizes that each set belongs to; linked sets have one in common.
 
-    Sizes fall into classes so that linked sets lie in the same or in neighbouring classes.
-    Window k covers the classes k - 1 and k; every set takes part in the two windows of its
-    class.  ``spare`` further blocks make up for blocks in which a set has no n-gram at all:
-    those say little, so they count only for sets that have more of them than ``spare``.
+    Sizes fall into classes so that linked sets lie in the same or in neighbouring classes,
+    and a window covers two neighbouring classes.
     """
+    limits = [1]
+    while limits[-1] <= np.diff(sets.bounds).max(initial=1):
+        limits.append(max(limits[-1] + 1, -(-limits[-1] * 100 // percent)))
+    first = np.searchsorted(limits, np.diff(sets.bounds), "right").astype(np.uint64)
+    return mix(first[:, None] + np.arange(2, dtype=np.uint64))
 
-    def __init__(self, percent: int, largest: int = 1 << 40):
-        self.percent = percent
-        limits = [1]
-        while limits[-1] <= largest:
-            limits.append(max(limits[-1] + 1, -(-limits[-1] * 100 // percent)))
-        self.limits = np.array(limits)
-        most = 2 * (np.append(self.limits[1:], self.limits[-1]) - 1)
-        self.differences = most * (100 - percent) // (100 + percent)
-        self.spare = np.where(self.differences < 8, 1, 2)
-
-    def places(self, sets: GramSets) -> np.ndarray:
-        """Each set's two names, one in each of its windows."""
-        first = np.maximum(np.searchsorted(self.limits, np.diff(sets.bounds), "right") - 1, 0).astype(np.uint64)
-        return mix(set_digests(sets)[:, None] + mix(first[:, None] + np.arange(1, 3, dtype=np.uint64)))
-
-    def keys(self, sets: GramSets) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Fingerprints of all column blocks of every set, the text of each, and which of the
-        text's two windows it belongs to."""
-        sizes = np.diff(sets.bounds)
-        texts = np.flatnonzero(sizes)
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        scrambled = mix(sets.values + np.uint64(11))
-        size_class = np.searchsorted(self.limits, sizes, "right") - 1
-        found, of, steps = [], [], []
-        for step in (0, 1):
-            window = np.maximum(size_class, 0) + step
-            blocks = np.where(self.differences[window] > 0, self.differences[window] + 1 + self.spare[window], 0)
-            base = np.concatenate([[0], np.cumsum(blocks)])
-            used = blocks[owner] > 0  # else only equal sets can be linked
-            at = (sets.values[used] >> np.uint64(VALUE_BITS - 32)) * blocks[owner[used]].astype(np.uint64)
-            at = base[owner[used]] + (at >> np.uint64(32)).astype(np.int64)
-            if not len(at):
-                continue
-            starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-            total = np.add.reduceat(scrambled[used], starts)
-            text = owner[used][starts]
-            number = at[starts] - base[text]
-            found.append(_block_key(total, window[text], number))
-            of.append(text)
-            steps.append(np.full(len(text), step))
-            filled = np.bincount(text, minlength=len(sizes))
-            for i in texts[blocks[texts] - filled[texts] > self.spare[window[texts]]]:
-                empty = np.setdiff1d(np.arange(blocks[i]), number[text == i])
-                found.append(_block_key(np.zeros(len(empty), np.uint64), np.full(len(empty), window[i]), empty))
-                of.append(np.full(len(empty), i))
-                steps.append(np.full(len(empty), step))
-        if not found:
-            return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
-        return np.concatenate(found), np.concatenate(of), np.concatenate(steps)
-
-
-def _block_key(total: np.ndarray, window: np.ndarray, number: np.ndarray) -> np.ndarray:
-    return mix(total + mix(window.astype(np.uint64) << np.uint64(40) | number.astype(np.uint64)))
+
+def rare_first(sets: GramSets, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rarest n-grams of every set, as many as two linked sets must share one of, and their texts.
+
+    A set of s n-grams shares at least ``percent`` hundredths of s with any set it links to.
+    If both are ordered alike, the first others and one more therefore can't all differ.
+    Any order will do; by ``counts`` it begins with what few texts have.
+    """
+    sizes = np.diff(sets.bounds)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    scrambled = mix(sets.values + np.uint64(11))
+    often = counts[(scrambled & np.uint64(len(counts) - 1)).astype(np.int64)]
+    order = np.lexsort((scrambled, often, owner))
+    place = np.arange(len(owner)) - sets.bounds[owner]
+    first = place < (sizes - -(-sizes * percent // 100) + 1)[owner]
+    return scrambled[order[first]], owner[first]
 
 
 def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    columns = ColumnBlocks(percent)
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             sets = gram_sets(block, n)
             ids = batch.column(0).slice(block.first, len(sets.bounds) - 1)
-            sizes, nodes = np.diff(sets.bounds).astype(np.int64), set_digests(sets).view(np.int64)
-            places = pa.array(list(columns.places(sets).view(np.int64)), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes), places], ["id", "size", "node", "places"])
+            sizes, nodes = np.diff(sets.bounds).astype(np.int64), set_digests(sets)
+            places = mix(nodes[:, None] + size_windows(sets, percent)).view(np.int64)
+            places = pa.array(list(places), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes.view(np.int64)), places], ["id", "size", "node", "places"])
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """How many of a task's texts have n-grams of each cell, in rows of ``SECTION`` cells."""
+    counts = np.zeros(CELLS, np.int64)
+    for batch in batches:
+        for block in text_blocks(batch.column(0)):
+            cells = mix(gram_sets(block, n).values + np.uint64(11)) & np.uint64(CELLS - 1)
+            counts += np.bincount(cells.astype(np.int64), minlength=CELLS)
+    parts = [part.tobytes() for part in np.split(counts, CELLS // SECTION)]
+    group = pa.array(np.full(len(parts), np.random.default_rng(int(counts.sum())).integers(PARTS)))
+    yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), group, pa.array(parts, pa.binary())], ["section", "part", "counts"])
+
+
+def _add_up(rows: pa.Table) -> pa.Table:
+    total = np.sum([np.frombuffer(part.as_py(), np.int64) for part in rows["counts"]], axis=0)
+    return pa.table({"section": rows["section"][:1], "part": rows["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+
+def gram_counts(texts: DataFrame, n: int) -> np.ndarray:
+    """A table of fixed size that tells about how many texts have an n-gram.
+
+    N-grams share cells, so it only serves to order them.
+    """
+    schema = "section long, part long, counts binary"
+    parts = texts.mapInArrow(partial(_count_grams, n=n), schema).groupBy("section", "part").applyInArrow(_add_up, schema)
+    total = parts.groupBy("section").applyInArrow(_add_up, schema).orderBy("section").collect()
+    return np.frombuffer(b"".join(row.counts for row in total), np.int64) if total else np.zeros(CELLS, np.int64)
 
 
-def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """For each column block key the smallest set of this task, and the task's other sets.
+def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, counts: Broadcast) -> Iterator[pa.RecordBatch]:
+    """For each rare n-gram the smallest set of this task that has it, and the task's other sets.
 
-    However many sets share a key, few rows of each task take part in the shuffle.
+    However many sets share one, few rows of each task take part in the shuffle.
     """
-    columns = ColumnBlocks(percent)
     nodes, keys, held = [], [], 0
     for batch in batches:
         for block in text_blocks(batch.column(0)):
             sets = gram_sets(block, n)
-            found, of, step = columns.keys(sets)
-            nodes.append(columns.places(sets)[of, step].view(np.int64))
-            keys.append(found.view(np.int64))
-            held += len(found)
+            found, of = rare_first(sets, percent, counts.value)
+            windows = size_windows(sets, percent)[of]
+            nodes.append(mix(set_digests(sets)[of, None] + windows).view(np.int64).ravel())
+            keys.append(mix(found[:, None] + windows).view(np.int64).ravel())
+            held += 2 * len(found)
             if held >= HELD_KEYS:
                 yield _merge_keys(nodes, keys)
                 nodes, keys, held = [], [], 0
@@ -270,10 +268,10 @@ def join_similar(
         "gram-sets",
     )
     rows = described.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
+    texts = source.where("id is not null").select("text")
+    counts = documents.sparkSession.sparkContext.broadcast(gram_counts(texts, n))
     keys = (
-        source.where("id is not null")
-        .select("text")
-        .mapInArrow(partial(_first_of_keys, n=n, percent=percent), "key long, node long, others array<long>")
+        texts.mapInArrow(partial(_first_of_keys, n=n, percent=percent, counts=counts), "key long, node long, others array<long>")
         .withColumn("before", F.lag("node").over(Window.partitionBy("key").orderBy("node")))
         .where("before is not null or size(others) > 0")
     )
@@ -285,8 +283,9 @@ def join_similar(
     )
     clusters = connected_components(candidates, "gram-clusters")
 
-    placed = described.where("id is not null and size > 0").select("id", "size", F.col("node").alias("set"), F.explode("places").alias("node"))
-    members = placed.join(clusters, "node").groupBy("component", F.col("set").alias("node")).agg(F.min("id").alias("id"), F.first("size").alias("size"))
+    sets = described.where("id is not null and size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("places").alias("places"))
+    members = sets.withColumnRenamed("node", "set").withColumn("node", F.explode("places")).join(clusters, "node")
+    members = members.select("component", F.col("set").alias("node"), "id", "size")
     members = stored(members.withColumnRenamed("component", "cluster"), "gram-members")
     packs = members.count() // PACK_ROWS + 1
     tiles = members.groupBy("cluster").agg(

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from layerhouse.llm.ngram_join import ColumnBlocks, gram_sets, join_similar
+from layerhouse.llm.ngram_join import gram_sets, join_similar, rare_first, size_windows
 from layerhouse.llm.text_arrays import text_blocks
 import pyarrow as pa
 
@@ -82,9 +82,10 @@ def test_an_empty_table_and_rows_without_an_id(spark):
     assert sorted((r.doc_id or 0, r.component_id or 0) for r in got) == [(0, 0), (4, 4), (7, 4), (7, 4)]
 
 
-def test_linked_sets_always_share_a_column_block():
+def test_linked_sets_always_meet():
+    """Linked sets share one of their first n-grams and a window of sizes, whatever the order."""
     rng = np.random.default_rng(3)
-    blocks = ColumnBlocks(90)
+    linked = 0
     for size in (10, 12, 19, 20, 40, 100, 399):
         for _ in range(30):
             words = [f"a{k}" for k in rng.integers(0, 10**6, size + 2)]
@@ -93,5 +94,8 @@ def test_linked_sets_always_share_a_column_block():
             sets = gram_sets(next(text_blocks(pa.array(texts))), 3)
             first, second = (set(sets.values[sets.bounds[i] : sets.bounds[i + 1]]) for i in (0, 1))
             if first != second and 100 * len(first & second) >= 90 * len(first | second):
-                keys, of, _ = blocks.keys(sets)
+                linked += 1
+                keys, of = rare_first(sets, 90, rng.integers(0, 5, 1 << 10))
                 assert set(keys[of == 0]) & set(keys[of == 1])
+                assert set(size_windows(sets, 90)[0]) & set(size_windows(sets, 90)[1])
+    assert linked > 50
