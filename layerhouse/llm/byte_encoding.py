@@ -106,7 +106,7 @@ _ENCODERS: dict[tuple[int, str], ByteEncoder] = {}
 
 
 def _encoder(ranks: bytes, pattern: str) -> ByteEncoder:
-    """One encoder per worker process, whose cache lasts for all its tasks."""
+    """One encoder per worker process, for all its tasks."""
     if (key := (hash(ranks), pattern)) not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = ByteEncoder(ranks, pattern)
@@ -132,6 +132,7 @@ def encode_bytes(
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
+        encoder.known.clear()  # the worker may go on to other jobs
 
     return documents.withColumn(ids_column, encode(F.col(text_column)))
 

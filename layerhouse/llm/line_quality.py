@@ -193,14 +193,12 @@ def clean_lines(documents: DataFrame, rules: LineRules = LineRules(), text_colum
     @F.arrow_udf(schema)
     def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = []
             for block in text_blocks(texts):
                 figures, data, offsets = judge(block, rules)
                 cleaned = pa.StringArray.from_buffers(
                     len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data.tobytes())
                 )
                 columns = [cleaned, *(pa.array(v if v.dtype == bool else v.astype(np.int64)) for v in figures.values())]
-                parts.append(pa.StructArray.from_arrays(columns, ["cleaned", *figures]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
+                yield pa.StructArray.from_arrays(columns, ["cleaned", *figures])
 
     return documents.withColumn("quality", judged(F.col(text_column)))

@@ -25,7 +25,7 @@ from layerhouse.llm.text_arrays import row_slices
 
 SPACE = "▁"
 CACHED_PAIRS = 300_000  # about 40 MB
-CACHED_CHUNKS = 200_000  # about 90 MB, in two halves
+CACHED_CHUNKS = 150_000  # about 70 MB, in two halves
 LONGEST_CACHED = 32
 
 
@@ -180,7 +180,7 @@ _MODELS: dict[tuple[type, int], PieceModel | Spelling] = {}
 
 
 def _once(kind: type, serialized: bytes) -> PieceModel | Spelling:
-    """One of its kind per worker process, whose caches last for all its tasks."""
+    """One of its kind per worker process, for all its tasks."""
     if (key := (kind, hash(serialized))) not in _MODELS:
         for other in [k for k in _MODELS if k[0] is kind]:
             del _MODELS[other]
@@ -210,6 +210,7 @@ def encode_texts(documents: DataFrame, model: bytes, text_column: str = "text",
             offsets = np.cumsum([0, *map(len, packed)]) // 4
             values = pa.array(np.frombuffer(b"".join(packed), np.int32))
             yield pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), values)
+        encoder.cache = _Chunks(encoder)  # the worker may go on to other jobs
 
     return documents.withColumn(ids_column, encode(F.col(text_column)))
 
