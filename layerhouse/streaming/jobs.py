@@ -17,6 +17,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from layerhouse.functions import as_timestamp
 from layerhouse.operators.dedup import drop_null_keys, keep_latest
+from layerhouse.plans import reports
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.warehouse import OPS, Warehouse, new_version, work_root
 from layerhouse.schemas import BRONZE, BRONZE_SCHEMAS, FEEDS_BY_TABLE, GOLD, QUARANTINE_SCHEMA, SILVER, SILVER_SCHEMAS
@@ -277,6 +278,80 @@ def daily_sales_stream(
     return _start(sales.writeStream.foreachBatch(merge_batch), checkpoint, available_now, processing_time).start()
 
 
+# --------------------------------------------------------------------- buying sessions
+
+SESSIONS = "buying_sessions"
+SESSION_LINES = "session_lines"
+SESSION_LINES_SCHEMA = StructType(
+    [
+        StructField("customer_id", LongType()),
+        StructField("order_date", DateType()),
+        StructField("order_number", StringType()),
+        StructField("order_lines", LongType()),
+        StructField("sales", LongType()),
+        StructField(BATCH_ID, LongType()),
+    ]
+)
+SESSIONS_SCHEMA = StructType(
+    [
+        StructField("customer_id", LongType()),
+        StructField("session_start", DateType()),
+        StructField("session_end", DateType()),
+        StructField("orders", LongType()),
+        StructField("order_lines", LongType()),
+        StructField("sales", LongType()),
+    ]
+)
+
+
+def buying_sessions_stream(
+    sales: DataFrame,
+    warehouse: Warehouse,
+    checkpoint: str,
+    max_gap: int = 30,
+    buckets: int = DEFAULT_BUCKETS,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Keep ``gold.buying_sessions`` current: each customer's series of orders without a long gap.
+
+    A line of any age counts.  It may extend a session or close the gap between two, so the
+    lines seen so far are kept in ``ops.session_lines``, one row per customer, day, order and
+    batch, and the sessions of the buckets that a batch touches are derived anew.  A batch
+    replayed after a failure replaces its own lines.
+    """
+    if not warehouse.exists(OPS, SESSION_LINES):
+        keep_in_buckets(warehouse, OPS, SESSION_LINES, SESSION_LINES_SCHEMA, None)
+        keep_in_buckets(warehouse, GOLD, SESSIONS, SESSIONS_SCHEMA, None)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        key = _batch_key(checkpoint, batch_id)
+        arrived = (
+            transforms.cleanse_sales(batch)
+            .where("sls_cust_id IS NOT NULL AND sls_order_dt IS NOT NULL")
+            .groupBy(
+                F.col("sls_cust_id").alias("customer_id"), F.col("sls_order_dt").alias("order_date"), F.col("sls_ord_num").alias("order_number")
+            )
+            .agg(F.count("*").alias("order_lines"), F.coalesce(F.sum("sls_sales"), F.lit(0)).alias("sales"))
+            .withColumn(BATCH_ID, F.lit(key).cast("long"))
+            .withColumn(BUCKET, bucket_of("customer_id", buckets))
+            .persist()
+        )
+        try:
+            touched = touched_buckets(arrived)
+            if not touched:
+                return
+            kept = read_buckets(warehouse, OPS, SESSION_LINES, touched).where(F.col(BATCH_ID) != key)
+            replace_buckets(warehouse, OPS, SESSION_LINES, kept.unionByName(arrived), SESSION_LINES_SCHEMA, touched)
+            sessions = reports.buying_sessions(read_buckets(warehouse, OPS, SESSION_LINES, touched), max_gap)
+            sessions = sessions.withColumn(BUCKET, bucket_of("customer_id", buckets))
+            replace_buckets(warehouse, GOLD, SESSIONS, sessions, SESSIONS_SCHEMA, touched)
+        finally:
+            arrived.unpersist()
+
+    return _start(sales.writeStream.foreachBatch(merge_batch), checkpoint, available_now, processing_time).start()
+
+
 # ---------------------------------------------------------------- runs over a folder
 
 
@@ -326,3 +401,11 @@ def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_layers()
     daily_sales_stream(stream_table(spark, data_dir, "crm_sales_details"), wh, _checkpoint(spark, "daily")).awaitTermination()
     return wh.read(GOLD, DAILY_SALES).drop("last_batch")
+
+
+def stream_buying_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the sales table into customers' buying sessions; one row per session."""
+    wh = Warehouse.fresh(spark, "stream_buying_sessions")
+    wh.create_layers()
+    buying_sessions_stream(stream_table(spark, data_dir, "crm_sales_details"), wh, _checkpoint(spark, "sessions")).awaitTermination()
+    return wh.read(GOLD, SESSIONS).drop(BUCKET)

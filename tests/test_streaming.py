@@ -128,6 +128,23 @@ def test_sales_lines_stream_quarantines_and_survives_replays(spark, data_root, s
     _same(rejected, expected_rejects)
 
 
+def test_sessions_join_when_late_lines_close_their_gap(spark, odd, scratch_dir):
+    """Lines arrive in any order and over several runs, and the last batch is replayed."""
+    path, drops = _drop_files(spark, odd, "crm_sales_details", scratch_dir, 3)
+    wh = Warehouse.fresh(spark, "test")
+    wh.create_layers()
+    checkpoint = os.path.join(scratch_dir, "ck")
+
+    def start(ck):
+        source = stream_table(spark, scratch_dir, "crm_sales_details", max_files_per_trigger=1)
+        return streams.buying_sessions_stream(source, wh, ck, buckets=4)
+
+    _run(start, drops, path, checkpoint)
+    _forget_last_commit(checkpoint)
+    start(checkpoint).awaitTermination()
+    _same(wh.read("gold", streams.SESSIONS).drop("key_bucket"), streams.stream_buying_sessions(spark, odd))
+
+
 @pytest.mark.parametrize(
     "table, stream, layer, key",
     [
