@@ -38,7 +38,7 @@ TILE_ROWS = 1024
 TILE_GRAMS = 1 << 21
 PANEL = 2048
 PACK_ROWS = 400
-HELD_KEYS = 1 << 21
+HELD_KEYS = 1 << 19
 CELLS = 1 << 20  # of the table of n-gram counts, 8 bytes each
 SECTION = 1 << 14  # cells that are added up together
 PARTS = 256  # groups of tasks whose counts are added up first
