@@ -16,7 +16,7 @@ from layerhouse.llm.piece_encoding import encode_texts
 from layerhouse.llm.queries import piece_model
 from layerhouse.llm.secret_scan import find_secrets, mask_secrets
 from layerhouse.llm.source_mixing import mix_sources
-from layerhouse.llm.staging import small, stored
+from layerhouse.llm.staging import limit_batches, small, stored
 
 
 def _opened(docs: DataFrame) -> DataFrame:
@@ -32,6 +32,7 @@ def _closed(changed: DataFrame, docs: DataFrame, text: str = "text") -> DataFram
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of low quality, and bad lines from the others."""
+    limit_batches(spark)
     return _closed(clean_lines(_opened(docs)).where("quality.kept"), docs, "quality.cleaned")
 
 
@@ -40,12 +41,14 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     It is the one with the smallest id.  Ids tell documents apart; those without one stay.
     """
+    limit_batches(spark)
     repeats = join_similar(docs).where("doc_id != component_id").select("doc_id")
     return docs.join(small(stored(repeats, "repeats")), "doc_id", "left_anti").select(docs.columns)
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask all secrets; every document stays."""
+    limit_batches(spark)
     return _closed(mask_secrets(find_secrets(_opened(docs))), docs)
 
 
@@ -57,6 +60,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text as pieces of the tokenizer's vocabulary."""
+    limit_batches(spark)
     return encode_texts(docs.select("doc_id", "source", "lang", "text"), piece_model()).drop("text")
 
 

@@ -27,7 +27,7 @@ from layerhouse.llm.page_text import extract_text
 from layerhouse.llm.piece_encoding import decode_texts, encode_texts, read_model
 from layerhouse.llm.secret_scan import find_secrets
 from layerhouse.llm.source_mixing import mix_sources
-from layerhouse.llm.staging import new_folder, stored
+from layerhouse.llm.staging import limit_batches, new_folder, stored
 from layerhouse.llm.warc_archive import read_archives, write_archives
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -35,6 +35,7 @@ BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

@@ -7,12 +7,23 @@ true size lets Spark broadcast a small table and shuffle a large one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layerhouse.plans.warehouse import new_version, work_root
 
 BROADCAST_ROWS = 1 << 19
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in batches of 8 MB, unless the session was built with another size.
+
+    Every running task holds a few batches on both sides, so this bounds its memory
+    however long the texts are.
+    """
+    if not spark.sparkContext.getConf().contains(BATCH_BYTES):
+        spark.conf.set(BATCH_BYTES, "8m")
 
 
 def new_folder(df: DataFrame, name: str) -> str:
