@@ -35,8 +35,9 @@ from layerhouse.llm.text_arrays import Block, find_words, lower_ascii, mix, text
 
 VALUE_BITS = 48
 TILE_ROWS = 1024
-TILE_GRAMS = 1 << 21
-PANEL = 2048
+TILE_GRAMS = 1 << 20
+PANEL = 1024
+STRIP = 256
 PACK_ROWS = 400
 HELD_KEYS = 1 << 19
 CELLS = 1 << 20  # of the table of n-gram counts, 8 bytes each
@@ -206,26 +207,30 @@ def linked_groups(sets: GramSets, percent: int) -> np.ndarray:
     """
     sizes = np.diff(sets.bounds)
     count = len(sizes)
-    row = np.repeat(np.arange(count), sizes)
     order = np.argsort(sets.values, kind="stable")
-    value, row = sets.values[order], row[order]
+    value = sets.values[order]
     starts = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1]])) if len(value) else np.empty(0, int)
+    entries = np.diff(np.append(starts, len(value)))
+    shared = entries > 1
+    row = np.repeat(np.arange(count, dtype=np.int32), sizes)[order[np.repeat(shared, entries)]]
+    del order, value, starts
+    entries = entries[shared]
     overlap = np.zeros((count, count), np.float32)
-    if len(starts):
-        entries = np.diff(np.append(starts, len(value)))
-        pattern = np.add.reduceat(mix(row.astype(np.uint64) + np.uint64(1)), starts)
-        shared = np.flatnonzero(entries > 1)
-        _, kept, weights = np.unique(pattern[shared], return_index=True, return_counts=True)
-        kept = shared[kept]
+    if len(entries):
+        starts = np.cumsum(entries) - entries
+        pattern = np.add.reduceat(mix(np.arange(1, count + 1, dtype=np.uint64))[row], starts)
+        _, kept, weights = np.unique(pattern, return_index=True, return_counts=True)
         for at in range(0, len(kept), PANEL):
             columns, lengths = kept[at : at + PANEL], entries[kept[at : at + PANEL]]
             panel = np.zeros((count, len(columns)), np.float32)
             entry = np.repeat(starts[columns] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
             panel[row[entry], np.repeat(np.arange(len(columns)), lengths)] = 1
             overlap += (panel * weights[at : at + PANEL].astype(np.float32)) @ panel.T
-    both = sizes[:, None] + sizes[None, :]
-    links = (100 + percent) * overlap.astype(np.float64) >= percent * both
-    links |= np.eye(count, dtype=bool)
+    links = np.eye(count, dtype=bool)
+    for at in range(0, count, STRIP):
+        both = sizes[at : at + STRIP, None] + sizes
+        links[at : at + STRIP] |= (100 + percent) * overlap[at : at + STRIP].astype(np.float64) >= percent * both
+    del overlap
     group = np.arange(count)
     while True:
         smaller = np.where(links, group, count).min(axis=1, initial=count)
