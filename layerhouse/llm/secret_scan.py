@@ -122,11 +122,16 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
             for block in text_blocks(texts):
                 lowered = lower_ascii(block.data).tobytes().decode("latin-1")
                 data, bounds = block.data.tobytes(), block.offsets.tolist()
+                current, at, chars = -1, 0, 0  # the text, a byte in it, and the code points before that
                 for text, span in sorted(find_spans(data, lowered, bounds)):
-                    at = bounds[text]
+                    if text != current:
+                        current, at, chars = text, bounds[text], 0
+                    start = bounds[text] + span.start
+                    chars += len(data[at:start].decode())
+                    at = start
                     kinds.append(KINDS[span.kind])
-                    starts.append(len(data[at : at + span.start].decode()))
-                    ends.append(starts[-1] + len(data[at + span.start : at + span.end]))  # secrets are ASCII
+                    starts.append(chars)
+                    ends.append(chars + span.end - span.start)  # secrets are ASCII
                     counts[block.first + text] += 1
             spans = pa.StructArray.from_arrays(
                 [pa.array(kinds, pa.string()), pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
@@ -137,28 +142,27 @@ def find_secrets(documents: DataFrame, text_column: str = "text") -> DataFrame:
     return documents.withColumn("secrets", scan(F.col(text_column)))
 
 
+def _masked(text: str, spans: list[dict], mask: str) -> str:
+    parts, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            parts += text[at : span["start"]], mask
+        at = max(at, span["end"])
+    return "".join((*parts, text[at:]))
+
+
 def mask_secrets(scanned: DataFrame, text_column: str = "text", mask: str = "[secret]") -> DataFrame:
     """Replace every found secret in the text by ``mask``; overlapping ones by a single mask.
 
-    Takes the result of ``find_secrets`` and drops its ``secrets`` column.
+    Takes the result of ``find_secrets`` and drops its ``secrets`` column.  Only texts with
+    secrets are sent to Python.
     """
-    start = F.aggregate(
-        "secrets",
-        F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.when(s["end"] <= done["at"], done).otherwise(
-            F.struct(
-                s["end"].alias("at"),
-                F.when(s["start"] < done["at"], done["out"])
-                .otherwise(
-                    F.concat(
-                        done["out"],
-                        F.substring(F.col(text_column), (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-                        F.lit(mask),
-                    )
-                )
-                .alias("out"),
-            )
-        ),
-    )
-    masked = F.concat(start["out"], F.substring(F.col(text_column), (start["at"] + 1).cast("int"), F.lit(2**31 - 1)))
-    return scanned.withColumn(text_column, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text_column))).drop("secrets")
+
+    @F.arrow_udf("string")
+    def masked(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, secrets in batches:
+            rows = ((text.as_py(), spans) for text, spans in zip(texts, secrets))
+            yield pa.array([None if text is None else _masked(text, spans.as_py(), mask) for text, spans in rows], pa.string())
+
+    text = F.col(text_column)
+    return scanned.withColumn(text_column, F.coalesce(masked(F.when(F.size("secrets") > 0, text), F.col("secrets")), text)).drop("secrets")
