@@ -15,7 +15,7 @@ from layerhouse.llm.ngram_join import join_similar
 from layerhouse.llm.piece_encoding import encode_texts
 from layerhouse.llm.queries import piece_model
 from layerhouse.llm.secret_scan import find_secrets, mask_secrets
-from layerhouse.llm.source_mixing import mix_sources
+from layerhouse.llm.source_mixing import length_odds, mix_sources
 from layerhouse.llm.staging import limit_batches, small, stored
 
 
@@ -53,8 +53,11 @@ def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources meet their target weights."""
-    mixed = mix_sources(_opened(docs))
+    """Repeat or leave out documents so that the sources meet their target weights.
+
+    Where a source gives only a part of its documents, long ones are likelier to stay.
+    """
+    mixed = mix_sources(_opened(docs), odds_ratio=length_odds(F.col("text")))
     return _closed(mixed.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("mix.copies")))), docs)
 
 

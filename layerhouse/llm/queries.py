@@ -26,7 +26,7 @@ from layerhouse.llm.ngram_join import join_similar
 from layerhouse.llm.page_text import extract_text
 from layerhouse.llm.piece_encoding import decode_texts, encode_texts, read_model
 from layerhouse.llm.secret_scan import find_secrets
-from layerhouse.llm.source_mixing import mix_sources
+from layerhouse.llm.source_mixing import length_odds, mix_sources
 from layerhouse.llm.staging import limit_batches, new_folder, stored
 from layerhouse.llm.warc_archive import read_archives, write_archives
 
@@ -49,8 +49,12 @@ def piece_model() -> bytes:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of all sources, weighted 3 to 1 to 2 in turn, takes of each document."""
-    mixed = mix_sources(_table(spark, folder, "documents").select("doc_id", "text", "source"))
+    """Words that a mix of all sources, weighted 3 to 1 to 2 in turn, takes of each document.
+
+    Long documents are likelier to be taken than short ones of their source.
+    """
+    documents = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(documents, odds_ratio=length_odds(F.col("text")))
     taken = (F.col("mix.size") * F.col("mix.copies")).alias("taken")
     return mixed.select("doc_id", "mix.size", "mix.source_size", "mix.target", taken, "source", "mix.copies")
 

@@ -28,6 +28,11 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def length_odds(text: Column) -> Column:
+    """Odds ratio that favours long texts: one more for each tenfold length, null and empty texts have 1."""
+    return 1 + F.log10(1 + F.coalesce(F.length(text), F.lit(0)))
+
+
 def source_targets(
     sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, total_share: float = 1.5, most_copies: int = 2
 ) -> DataFrame:

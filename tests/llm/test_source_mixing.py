@@ -1,12 +1,13 @@
 """Targets against step-by-step resharing, and the words that the mix takes against the targets."""
 
+import math
 import random
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from layerhouse.llm.source_mixing import mix_sources
+from layerhouse.llm.source_mixing import length_odds, mix_sources
 
 
 def _targets(sizes, share=1.5, most=2, weights=(3, 1, 2)):
@@ -62,5 +63,19 @@ def test_documents_with_better_odds_are_taken_more_often(spark):
     assert taken[0] + taken[1] == 2000 and taken[1] > 2 * taken[0] > 0
 
 
+def test_the_sample_is_the_plain_pareto_ranking(spark):
+    """With texts of one word each, a source's sample is the documents of lowest random odds over inclusion odds."""
+    rows = spark.range(3000).selectExpr("id AS doc_id", "repeat('x', cast(pow(10, id % 5) AS int)) AS text", "cast(id % 2 AS string) AS source")
+    drawn = rows.withColumn("u", (F.shiftrightunsigned(F.xxhash64(F.lit(17), "doc_id"), 12) + 0.5) / 2.0**52)
+    mixed = mix_sources(drawn, total_share=0.4, odds_ratio=length_odds(F.col("text"))).collect()
+    for source in ("0", "1"):
+        own = [r for r in mixed if r.source == source]
+        share = own[0].mix.target / len(own)
+        odds = lambda r: share / (1 - share) * (1 + math.log10(1 + len(r.text)))
+        ranked = sorted(own, key=lambda r: r.u / (1 - r.u) / odds(r))
+        wanted = {r.doc_id for r in ranked[: int(own[0].mix.target)]}
+        assert {r.doc_id for r in own if r.mix.copies} == wanted and 0 < len(wanted) < len(own)
+
+
 def test_an_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
