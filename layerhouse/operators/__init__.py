@@ -1,5 +1,6 @@
 """``DataFrame -> DataFrame`` building blocks shared by the warehouse jobs."""
 
+from layerhouse.operators.asof import asof_join
 from layerhouse.operators.checks import (
     find_orphans,
     key_duplicates,
@@ -11,6 +12,7 @@ from layerhouse.operators.validity import derive_validity, with_next_start
 
 __all__ = [
     "approx_column_profile",
+    "asof_join",
     "derive_validity",
     "distinct_values",
     "distinct_values_by_column",

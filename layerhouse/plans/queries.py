@@ -21,6 +21,7 @@ from layerhouse.operators.profiles import approx_column_profile, distinct_values
 from layerhouse.plans import gold, quality, reports
 from layerhouse.plans import silver as transforms
 from layerhouse.plans.clock import as_of, run_ts
+from layerhouse.plans.warehouse import new_version, work_root
 from layerhouse.schemas import BRONZE_SCHEMAS, FEEDS_BY_TABLE, TABLE_ORDER
 from layerhouse.sources.feeds import REJECTED, TARGET, ingest_feed, read_feed_lines, route_lines
 from layerhouse.sources.tables import read_table
@@ -355,6 +356,11 @@ def forecast_product_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast_product_demand(_sales_lines(spark, data_dir), FORECAST_START)
 
 
+def previous_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order line with its product's price on the last earlier day that it was sold."""
+    return reports.previous_prices(_sales_lines(spark, data_dir), f"{work_root(spark)}/asof/previous-prices-{new_version()}")
+
+
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines sold at another unit price than the product had before."""
     return reports.price_changes(_sales_lines(spark, data_dir))
