@@ -3,7 +3,7 @@
 import re
 from html import unescape
 
-from layerhouse.llm.page_text import extract_text
+from layerhouse.llm.page_text import extract_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T {n}</title><style>p{{}}</style><script>var t="</p><article>no</article>";</script></head>
 <body><header>Site</header><nav><ul><li><a href="/">Home</a></li></ul></nav><div class="cookie-notice">We use cookies</div>
@@ -42,6 +42,19 @@ def test_the_template_shows_notices_inside_articles_but_copies_make_none(spark):
         assert row.main_text == row.wanted
 
 
+def test_the_template_tells_asides_from_sections_with_similar_names(spark):
+    own = [f'<section id="related-work"><p>Older {n}</p></section>' for n in range(2)]
+    own += ['<div class="share-price">7 euros</div>', '<section class="menu-planning">Soup first</section>']
+    aside = '<div class="comments-area"><p>Nice, {n}</p></div><div class="cookie-notice">Cookies {n}</div>'
+    pages = [(n, f"https://a.example/{n}", f"<article><p>Text {n}</p>{part}{aside.format(n=n)}</article>") for n, part in enumerate(own)]
+    pages += [(9, "https://lone.example/", f"<article>Text{own[2]}{aside.format(n=9)}</article>")]
+    got = {r.id: r.main_text for r in extract_text(spark.createDataFrame(pages, "id int, url string, html string")).collect()}
+    wanted = {0: "Text 0 Older 0", 1: "Text 1 Older 1", 2: "Text 2 7 euros", 3: "Text 3 Soup first"}
+    assert got == wanted | {9: "Text 7 euros Nice, 9"}  # one page alone doesn't show that its comments are an aside
+    # Without the template all pages would keep their comments.
+    assert all("Nice" in main_text(html, frozenset()) for _, _, html in pages)
+
+
 def test_without_an_article_the_template_shows_what_is_constant(spark):
     rows = [(n, f"https://a.example/{n}", PAGE.format(n=n, main="div", tail="Same on all pages")) for n in range(5)]
     got = {r.id: r.main_text for r in extract_text(spark.createDataFrame(rows, "id int, url string, html string")).collect()}
