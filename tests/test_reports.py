@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -91,3 +92,10 @@ def test_late_lines_correct_their_day_once(spark, scratch_dir):
     for name in ("1", ".1.crc"):  # as if stopped after publishing: the second batch runs again
         os.remove(f"{scratch_dir}/progress/commits/{name}")
     assert run() == expected
+
+
+def test_subtotals_are_not_shuffled_per_customer(spark, folder):
+    plan = queries.sales_cube(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert any("all_months" in keys for keys in dealt)
+    assert not any("all_months" in keys and "sls_cust_id" in keys for keys in dealt)
