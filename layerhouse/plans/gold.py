@@ -168,10 +168,12 @@ def customer_lifetime(fact: DataFrame) -> DataFrame:
     """Per known customer: first and last order month, distinct orders, order lines and
     total sales amount, from the lines that have an order date.
 
-    Grouped sums are pre-aggregated on the map side, so a heavy buyer does not reach one
-    reducer whole; the distinct order count is exact.
+    The distinct order count is exact.  Lines are dealt by customer and order first, so a heavy
+    buyer does not reach one task whole, and a task only holds the orders of one partition,
+    whose size Spark limits.
     """
     lines = fact.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    lines = lines.select("customer_id", "order_number", "order_date", "sales_amount").repartition("customer_id", "order_number")
     return lines.groupBy("customer_id").agg(
         F.trunc(F.min("order_date"), "month").alias("first_order_month"),
         F.trunc(F.max("order_date"), "month").alias("last_order_month"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 
@@ -93,3 +94,11 @@ def test_a_hot_product_code_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("report, counted", [("gold_customer_lifetime", "order_number")])
+def test_distinct_counts_hold_one_partition_at_a_time(spark, data_root, report, counted):
+    """Lines are dealt by what is counted before they are grouped, and not once more after that."""
+    plan = getattr(queries, report)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    dealt = re.findall(r"hashpartitioning\(([^)]*)\), (\w+)", plan)
+    assert [why for keys, why in dealt if f"{counted}#" in keys] == ["REPARTITION_BY_COL"]
