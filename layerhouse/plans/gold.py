@@ -138,13 +138,15 @@ def sales_by_month(fact: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly totals per category: sales amount, quantity, order lines and distinct customers.
 
     Lines without an order date are left out; lines without a matched product count under a
-    NULL category.  The grouped sums are pre-aggregated on the map side; the distinct
-    customer count is exact.
+    NULL category.  The distinct customer count is exact.  Lines are dealt by customer first,
+    so that a task only holds the customers of one partition, whose size Spark limits.
     """
     cats = _one_per_key(categories, "id", "cat")
     monthly = (
         fact.where(F.col("order_date").isNotNull())
-        .groupBy(F.trunc("order_date", "month").alias("order_month"), F.col("category_id"))
+        .select(F.trunc("order_date", "month").alias("order_month"), "category_id", "customer_id", "sales_amount", "quantity")
+        .repartition("order_month", "category_id", "customer_id")
+        .groupBy("order_month", "category_id")
         .agg(
             F.sum("sales_amount").alias("sales_amount"),
             F.sum("quantity").alias("quantity"),

@@ -96,7 +96,7 @@ def test_a_hot_product_code_is_split(spark):
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-@pytest.mark.parametrize("report, counted", [("gold_customer_lifetime", "order_number")])
+@pytest.mark.parametrize("report, counted", [("gold_customer_lifetime", "order_number"), ("gold_sales_by_month", "customer_id")])
 def test_distinct_counts_hold_one_partition_at_a_time(spark, data_root, report, counted):
     """Lines are dealt by what is counted before they are grouped, and not once more after that."""
     plan = getattr(queries, report)(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
