@@ -47,6 +47,16 @@ def test_nulls_count_as_values_of_their_column(spark):
     assert minimal_keys(df.limit(0), 0.5) == []
 
 
+def test_keys_of_a_large_table_are_found_in_steps(spark, monkeypatch):
+    monkeypatch.setattr("layerhouse.operators.discovery.PAIRS_AT_ONCE", 0)
+    rng = random.Random(6)
+    rows = [(i // 2, i % 2, rng.randrange(3), rng.choice([None, i]), rng.randrange(400)) for i in range(600)]
+    columns = ["a", "b", "c", "d", "e"]
+    df = spark.createDataFrame(rows, "a INT, b INT, c INT, d INT, e INT")
+    for min_share in (0.99, 0.6):
+        assert sorted(minimal_keys(df, min_share)) == _plain_keys(columns, rows, min_share)
+
+
 def test_all_pairs_one_edit_apart(spark):
     rng = random.Random(3)
     words = {"", "a", "é", "🙂a"} | {"".join(rng.choices("abé🙂", k=rng.randrange(1, 6))) for _ in range(300)}
