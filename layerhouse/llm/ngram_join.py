@@ -4,12 +4,11 @@ The overlaps are entries of the product of the document by n-gram incidence matr
 own transpose.  Computing that whole product would need every pair of documents, so the
 matrix is cut into blocks twice:
 
-* **Bounds on the sizes find the candidates.**  A set of s n-grams must share at least
-  ``t * s`` of them with any set that reaches the similarity t.  Of its ``(1 - t) * s + 1``
-  first n-grams, in an order common to all sets, at least one is then among the other set's
-  first, so only rows that meet in such a column are multiplied.  This loses no link.  Rare
-  n-grams come first, so passages that many texts quote bring few rows together.
-* **Row blocks bound the memory.**  Documents of similar sizes connected by such columns form
+* **Equal parts find the candidates.**  Two linked sets differ in a bounded number d of n-grams.
+  If the n-grams are dealt by their fingerprints into more than d parts, the sets agree in at
+  least one whole part, so only rows with an equal part are multiplied.  This loses no link, and
+  as a part holds several n-grams, texts that share some by chance seldom meet.
+* **Row blocks bound the memory.**  Documents of similar sizes connected by such parts form
   clusters.  Each cluster's rows are multiplied in square tiles of bounded size; overlap counts accumulate
   over panels of columns, and pairs below the bound that their sizes set are discarded.
 
@@ -20,7 +19,7 @@ groups instead of its pairs, so large groups of copies stay linear in size.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -95,17 +94,86 @@ def set_digests(sets: GramSets) -> np.ndarray:
     return np.where(sizes > 0, mix(total[sets.bounds[1:]] - total[sets.bounds[:-1]] + sizes), np.uint64(0))
 
 
+def _size_limits(largest: int, percent: int) -> list[int]:
+    """Where the classes of sizes begin: linked sets lie in the same class or in neighbouring ones."""
+    limits = [1, 2]
+    while limits[-2] <= largest:
+        limits.append(max(limits[-1] + 1, -(-limits[-1] * 100 // percent)))
+    return limits
+
+
+def _window_numbers(sets: GramSets, limits: list[int]) -> np.ndarray:
+    return np.searchsorted(limits, np.diff(sets.bounds), "right")[:, None] + np.arange(2)
+
+
 def size_windows(sets: GramSets, percent: int) -> np.ndarray:
     """The two windows of sizes that each set belongs to; linked sets have one in common.
 
-    Sizes fall into classes so that linked sets lie in the same or in neighbouring classes,
-    and a window covers two neighbouring classes.
+    A window covers two neighbouring classes of sizes.
     """
-    limits = [1]
-    while limits[-1] <= np.diff(sets.bounds).max(initial=1):
-        limits.append(max(limits[-1] + 1, -(-limits[-1] * 100 // percent)))
-    first = np.searchsorted(limits, np.diff(sets.bounds), "right").astype(np.uint64)
-    return mix(first[:, None] + np.arange(2, dtype=np.uint64))
+    limits = _size_limits(np.diff(sets.bounds).max(initial=1), percent)
+    return mix(_window_numbers(sets, limits).astype(np.uint64))
+
+
+@lru_cache(maxsize=1 << 12)
+def _window_parts(smallest: int, differing: int) -> tuple[int, int]:
+    """Number of parts for sets of at least ``smallest`` n-grams of which ``differing`` may
+    differ, and how many of these parts may be empty.
+
+    Some parts are left over, as sets that agree only in parts without n-grams don't meet.
+    """
+    spare = 0
+    while spare < differing // 2:
+        parts = differing + 1 + spare
+        empty = parts * (1 - 1 / parts) ** smallest
+        if spare + 0.1 >= empty + 2.5 * empty**0.5:
+            break
+        spare += 1
+    return differing + 1 + spare, spare
+
+
+def _cells(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return (mix(grams + np.uint64(11)) & np.uint64(len(counts) - 1)).astype(np.int64)
+
+
+def meeting_keys(sets: GramSets, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys of which any two linked sets share one, with the text and window of each.
+
+    The larger the sets of a window, the more parts they are cut into.  N-grams that are
+    common by ``counts`` are in no part.  Sets with too many empty parts also meet each other
+    in their rarest n-grams.
+    """
+    sizes = np.diff(sets.bounds)
+    limits = _size_limits(sizes.max(initial=1), percent)
+    numbers, windows = _window_numbers(sets, limits), size_windows(sets, percent)
+    # Two sets of the window's lower class, or one of each class, rely on it.
+    differing = [(limits[w - 1] + limits[w] - 2) * (100 - percent) // (100 + percent) for w in range(1, len(limits))]
+    plan = np.array([(1, 0), *(_window_parts(limits[max(w - 2, 0)], d) for w, d in enumerate(differing, 1))])
+    usual = np.median(counts)
+    special = counts[_cells(sets.values, counts)] <= usual + 6 * usual**0.5 + 20
+    owner, values = np.repeat(np.arange(len(sizes)), sizes), sets.values
+    all_owners, owner, values = owner, owner[special], values[special]
+    total = np.zeros(len(owner) + 1, np.uint64)
+    np.cumsum(mix(values + np.uint64(5)), out=total[1:])
+    found: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    for side in range(2):
+        window = windows[:, side]
+        parts, spare = plan[np.where(sizes > 0, numbers[:, side], 0)].T
+        part = ((values >> np.uint64(VALUE_BITS - 32)) * parts[owner].astype(np.uint64)) >> np.uint64(32)
+        first = np.ones(len(owner), bool)
+        first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
+        start = np.flatnonzero(first)
+        of = owner[start]
+        content = total[np.append(start[1:], len(owner))[: len(start)]] - total[start]
+        found.append((mix(mix(content + part[start]) + window[of]), of, window[of]))
+        sparse = (sizes > 0) & (parts - np.bincount(of, minlength=len(sizes)) > spare)
+        if sparse.any():
+            chosen = np.flatnonzero(sparse)
+            bounds = np.concatenate([[0], np.cumsum(sizes[chosen])])
+            single, row = rare_first(GramSets(sets.values[sparse[all_owners]], bounds), percent, counts)
+            found.append((mix(single + window[chosen[row]]), chosen[row], window[chosen[row]]))
+    keys, of, within = map(np.concatenate, zip(*found))
+    return keys, of, within
 
 
 def rare_first(sets: GramSets, percent: int, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +224,7 @@ def _add_up(rows: pa.Table) -> pa.Table:
 def gram_counts(texts: DataFrame, n: int) -> np.ndarray:
     """A table of fixed size that tells about how many texts have an n-gram.
 
-    N-grams share cells, so it only serves to order them.
+    N-grams share cells, so it only serves to order them and to tell common ones.
     """
     schema = "section long, part long, counts binary"
     parts = texts.mapInArrow(partial(_count_grams, n=n), schema).groupBy("section", "part").applyInArrow(_add_up, schema)
@@ -165,7 +233,7 @@ def gram_counts(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, counts: Broadcast) -> Iterator[pa.RecordBatch]:
-    """For each rare n-gram the smallest set of this task that has it, and the task's other sets.
+    """For each key the smallest set of this task that has it, and the task's other sets.
 
     However many sets share one, few rows of each task take part in the shuffle.
     """
@@ -173,11 +241,10 @@ def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, coun
     for batch in batches:
         for block in text_blocks(batch.column(0)):
             sets = gram_sets(block, n)
-            found, of = rare_first(sets, percent, counts.value)
-            windows = size_windows(sets, percent)[of]
-            nodes.append(mix(set_digests(sets)[of, None] + windows).view(np.int64).ravel())
-            keys.append(mix(found[:, None] + windows).view(np.int64).ravel())
-            held += 2 * len(found)
+            found, of, windows = meeting_keys(sets, percent, counts.value)
+            nodes.append(mix(set_digests(sets)[of] + windows).view(np.int64))
+            keys.append(found.view(np.int64))
+            held += len(found)
             if held >= HELD_KEYS:
                 yield _merge_keys(nodes, keys)
                 nodes, keys, held = [], [], 0

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from layerhouse.llm.ngram_join import gram_sets, join_similar, rare_first, size_windows
+from layerhouse.llm.ngram_join import gram_sets, join_similar, meeting_keys, rare_first, size_windows
 from layerhouse.llm.text_arrays import text_blocks
 import pyarrow as pa
 
@@ -99,3 +99,32 @@ def test_linked_sets_always_meet():
                 assert set(keys[of == 0]) & set(keys[of == 1])
                 assert set(size_windows(sets, 90)[0]) & set(size_windows(sets, 90)[1])
     assert linked > 50
+
+
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_linked_sets_share_a_key_and_others_seldom_do(n, percent):
+    """Unrelated texts that quote the same common phrases stay apart."""
+    rng = np.random.default_rng(n)
+    phrases = [" ".join(f"p{i}w{k}" for k in range(8)) for i in range(60)]
+    linked, met, pairs = 0, 0, 0
+    for size in (10, 14, 25, 60, 150, 600):
+        texts = []
+        for i in range(30):
+            words = [f"a{k}" for k in rng.integers(0, 10**6, size)]
+            for at in range(20, size - 8, 40):
+                words[at : at + 8] = phrases[rng.integers(60)].split()
+            texts += [" ".join(words), " ".join(words[: size - size * rng.integers(0, 101 - percent) // 100])]
+        sets = gram_sets(next(text_blocks(pa.array(texts))), n)
+        keys, of, _ = meeting_keys(sets, percent, np.zeros(1, np.int64))
+        held = [set(keys[of == i].tolist()) for i in range(len(texts))]
+        grams = [set(sets.values[a:b].tolist()) for a, b in zip(sets.bounds, sets.bounds[1:])]
+        for i in range(len(texts)):
+            for j in range(i):
+                if 100 * len(grams[i] & grams[j]) >= percent * len(grams[i] | grams[j]):
+                    linked += 1
+                    assert held[i] & held[j]
+                elif i // 2 != j // 2:
+                    pairs += 1
+                    met += bool(held[i] & held[j])
+    assert linked > 100
+    assert met < pairs / 500
