@@ -2,14 +2,18 @@
 
 The overlaps are entries of the product of the document by n-gram incidence matrix with its
 own transpose.  Computing that whole product would need every pair of documents, so the
-matrix is cut into blocks twice:
+matrix is narrowed down first:
 
 * **Equal parts find the candidates.**  Two linked sets differ in a bounded number d of n-grams.
   If the n-grams are dealt by their fingerprints into more than d parts, the sets agree in at
   least one whole part, so only rows with an equal part are multiplied.  This loses no link, and
   as a part holds several n-grams, texts that share some by chance seldom meet.
-* **Row blocks bound the memory.**  Documents of similar sizes connected by such parts form
-  clusters.  Each cluster's rows are multiplied in square tiles of bounded size; overlap counts accumulate
+* **Bin counts rule out most candidates.**  Each set is summed up by the number of its n-grams in
+  every one of 128 bins.  These counts differ by at most as much as the sets, so pairs whose counts
+  differ by more than d are no links.  What texts have in common by chance thus connects few of
+  them, however many texts there are.
+* **Row blocks bound the memory.**  Documents connected by the remaining pairs form clusters.  Each
+  cluster's rows are multiplied in square tiles of bounded size; overlap counts accumulate
   over panels of columns, and pairs below the bound that their sizes set are discarded.
 
 Documents with equal sets count as one row of the matrix, and a tile returns its connected
@@ -39,6 +43,8 @@ PANEL = 1024
 STRIP = 256
 PACK_ROWS = 400
 HELD_KEYS = 1 << 19
+BINS = 128
+NEAR = 32  # sets that are paired with each set of a key; larger groups stay together
 CELLS = 1 << 20  # of the table of n-gram counts, 8 bytes each
 SECTION = 1 << 14  # cells that are added up together
 PARTS = 256  # groups of tasks whose counts are added up first
@@ -94,6 +100,19 @@ def set_digests(sets: GramSets) -> np.ndarray:
     return np.where(sizes > 0, mix(total[sets.bounds[1:]] - total[sets.bounds[:-1]] + sizes), np.uint64(0))
 
 
+def bin_counts(sets: GramSets) -> np.ndarray:
+    """How many n-grams of each set fall into each bin, 255 at most."""
+    sizes = np.diff(sets.bounds)
+    place = np.repeat(np.arange(len(sizes)) * BINS, sizes) + (mix(sets.values + np.uint64(3)) % np.uint64(BINS)).astype(np.int64)
+    return np.minimum(np.bincount(place, minlength=len(sizes) * BINS), 255).astype(np.uint8).reshape(-1, BINS)
+
+
+def may_link(bins: np.ndarray, others: np.ndarray, both: np.ndarray, percent: int) -> np.ndarray:
+    """False for pairs of sets, with ``both`` n-grams in all, whose bins differ more than linked sets can."""
+    differing = np.abs(bins.astype(np.int16) - others).sum(axis=1, dtype=np.int64)
+    return (100 + percent) * differing <= (100 - percent) * both
+
+
 def _size_limits(largest: int, percent: int) -> list[int]:
     """Where the classes of sizes begin: linked sets lie in the same class or in neighbouring ones."""
     limits = [1, 2]
@@ -193,15 +212,14 @@ def rare_first(sets: GramSets, percent: int, counts: np.ndarray) -> tuple[np.nda
     return scrambled[order[first]], owner[first]
 
 
-def _describe(batches: Iterator[pa.RecordBatch], n: int, percent: int) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1)):
             sets = gram_sets(block, n)
             ids = batch.column(0).slice(block.first, len(sets.bounds) - 1)
             sizes, nodes = np.diff(sets.bounds).astype(np.int64), set_digests(sets)
-            places = mix(nodes[:, None] + size_windows(sets, percent)).view(np.int64)
-            places = pa.array(list(places), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes.view(np.int64)), places], ["id", "size", "node", "places"])
+            bins = pa.array([row.tobytes() for row in bin_counts(sets)], pa.binary())
+            yield pa.RecordBatch.from_arrays([ids, pa.array(sizes), pa.array(nodes.view(np.int64)), bins], ["id", "size", "node", "bins"])
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
@@ -241,8 +259,8 @@ def _first_of_keys(batches: Iterator[pa.RecordBatch], n: int, percent: int, coun
     for batch in batches:
         for block in text_blocks(batch.column(0)):
             sets = gram_sets(block, n)
-            found, of, windows = meeting_keys(sets, percent, counts.value)
-            nodes.append(mix(set_digests(sets)[of] + windows).view(np.int64))
+            found, of, _ = meeting_keys(sets, percent, counts.value)
+            nodes.append(set_digests(sets)[of].view(np.int64))
             keys.append(found.view(np.int64))
             held += len(found)
             if held >= HELD_KEYS:
@@ -265,6 +283,46 @@ def _merge_keys(nodes: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBat
     return table.take(pa.array(np.argsort(node[first], kind="stable")))  # runs of equal sets compress well
 
 
+def _possible_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        bins, others = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, BINS) for c in ("bins", "other_bins"))
+        kept = batch["crowded"].to_numpy(zero_copy_only=False) | may_link(bins, others, batch["both"].to_numpy(), percent)
+        yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+
+def candidate_pairs(keys: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that have a key in common and may be linked by their bins.
+
+    A key of more than ``NEAR`` + 1 sets connects them all, so that no group costs more than
+    in proportion to its size.
+    """
+    by_key = Window.partitionBy("key").orderBy("node")
+    shared = (
+        keys.withColumn("before", F.lag("node").over(by_key))
+        .withColumn("after", F.lead("node").over(by_key))
+        .where("before is not null or after is not null or size(others) > 0")
+        .select("key", F.explode(F.concat(F.array("node"), "others")).alias("node"))
+        .distinct()
+    )
+    earlier = F.collect_list("node").over(by_key.rowsBetween(-NEAR, -1)).alias("earlier")
+    crowded = (F.count("*").over(Window.partitionBy("key")) > NEAR + 1).alias("crowded")
+    pairs = (
+        shared.select("node", earlier, crowded)
+        .where("size(earlier) > 0")
+        .select(F.col("node").alias("a"), F.explode(F.expr("if(crowded, slice(earlier, -1, 1), earlier)")).alias("b"), "crowded")
+        .groupBy("a", "b")
+        .agg(F.max("crowded").alias("crowded"))
+    )
+    one = sets.select(F.col("node").alias("a"), "size", "bins")
+    other = sets.select(F.col("node").alias("b"), F.col("size").alias("other_size"), F.col("bins").alias("other_bins"))
+    return (
+        pairs.join(one, "a")
+        .join(other, "b")
+        .select("a", "b", "crowded", (F.col("size") + F.col("other_size")).alias("both"), "bins", "other_bins")
+        .mapInArrow(partial(_possible_links, percent=percent), "a long, b long")
+    )
+
+
 def linked_groups(sets: GramSets, percent: int) -> np.ndarray:
     """For each set the first set of its group, where sets that reach the similarity link.
 
@@ -300,8 +358,10 @@ def linked_groups(sets: GramSets, percent: int) -> np.ndarray:
     del overlap
     group = np.arange(count)
     while True:
-        smaller = np.where(links, group, count).min(axis=1, initial=count)
-        smaller = smaller[smaller] if count else smaller
+        smaller = np.empty_like(group)
+        for at in range(0, count, STRIP):
+            smaller[at : at + STRIP] = np.where(links[at : at + STRIP], group, count).min(axis=1)
+        smaller = smaller[smaller]
         if (smaller == group).all():
             return group
         group = smaller
@@ -335,29 +395,16 @@ def join_similar(
     link with nothing; repeated rows link like any equal texts.  No other column is read.
     """
     source = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    described = stored(
-        source.mapInArrow(partial(_describe, n=n, percent=percent), "id long, size long, node long, places array<long>"),
-        "gram-sets",
-    )
+    described = stored(source.mapInArrow(partial(_describe, n=n), "id long, size long, node long, bins binary"), "gram-sets")
     rows = described.select("id", "size", F.when(F.col("id").isNotNull() & (F.col("size") > 0), F.col("node")).alias("node"))
     texts = source.where("id is not null").select("text")
     counts = documents.sparkSession.sparkContext.broadcast(gram_counts(texts, n))
-    keys = (
-        texts.mapInArrow(partial(_first_of_keys, n=n, percent=percent, counts=counts), "key long, node long, others array<long>")
-        .withColumn("before", F.lag("node").over(Window.partitionBy("key").orderBy("node")))
-        .where("before is not null or size(others) > 0")
-    )
-    candidates = (
-        keys.withColumn("a", F.explode(F.concat("others", F.array(F.coalesce("before", "node")))))
-        .select("a", F.col("node").alias("b"))
-        .where("a != b")
-        .distinct()
-    )
-    clusters = connected_components(candidates, "gram-clusters")
+    keys = texts.mapInArrow(partial(_first_of_keys, n=n, percent=percent, counts=counts), "key long, node long, others array<long>")
+    sets = described.where("id is not null and size > 0").groupBy("node")
+    sets = sets.agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("bins").alias("bins"))
+    clusters = connected_components(candidate_pairs(keys, sets, percent), "gram-clusters")
 
-    sets = described.where("id is not null and size > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("places").alias("places"))
-    members = sets.withColumnRenamed("node", "set").withColumn("node", F.explode("places")).join(clusters, "node")
-    members = members.select("component", F.col("set").alias("node"), "id", "size")
+    members = sets.drop("bins").join(clusters, "node").select("component", "node", "id", "size")
     members = stored(members.withColumnRenamed("component", "cluster"), "gram-members")
     packs = members.count() // PACK_ROWS + 1
     tiles = members.groupBy("cluster").agg(

@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from layerhouse.llm import ngram_join
 from layerhouse.llm.ngram_join import gram_sets, join_similar, meeting_keys, rare_first, size_windows
 from layerhouse.llm.text_arrays import text_blocks
 import pyarrow as pa
@@ -128,3 +129,26 @@ def test_linked_sets_share_a_key_and_others_seldom_do(n, percent):
                     met += bool(held[i] & held[j])
     assert linked > 100
     assert met < pairs / 500
+
+
+def test_texts_with_common_phrases_are_not_compared_in_full(spark, monkeypatch):
+    """Invented texts that quote one phrase stay apart from each other; only real copies are read again."""
+    rng = random.Random(8)
+    phrase = [f"p{k}" for k in range(25)]
+    rows = []
+    for i in range(300):
+        words = [f"x{rng.randrange(10**6)}" for _ in range(20)]
+        rows.append((i, " ".join([*words, *phrase])))
+    rows += [(300 + i, f"{rows[i][1]} end") for i in range(5)]
+    compared = []
+
+    def spy(table, name, store=ngram_join.stored):
+        written = store(table, name)
+        if name == "gram-members":
+            compared.append(written.count())
+        return written
+
+    monkeypatch.setattr(ngram_join, "stored", spy)
+    got = join_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _expected(rows, 5, 80)
+    assert compared == [10]
