@@ -14,6 +14,7 @@ than one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,8 @@ from layerhouse.llm.staging import stored
 
 PACKED = np.float16
 GROUP_ROWS = 50_000
+NODES_AT_ONCE = 4000  # whose lists are merged together
+LOOKS_AT_ONCE = 25_000  # of queries whose finds are merged together
 LISTS = "node long, packed binary, ids array<long>, scores array<float>"
 
 
@@ -135,8 +138,9 @@ def _meet(part: pd.DataFrame, reports: int) -> pd.DataFrame:
     return _frame(_lists(*map(np.concatenate, zip(*found)), most=1 << 30))
 
 
-def _by_node(rows: DataFrame, count: int, most: int) -> DataFrame:
-    task = F.pmod(F.xxhash64("node"), F.lit(count // 4000 + 1))
+def _by_node(rows: DataFrame, count: int, most: int, at_once: int = NODES_AT_ONCE) -> DataFrame:
+    """Merge the lists of each of ``count`` nodes, about ``at_once`` nodes at a time."""
+    task = F.pmod(F.xxhash64("node"), F.lit(count // at_once + 1))
     return rows.groupBy(task).applyInPandas(lambda part: _merge(part.iloc[:, -4:], most), LISTS)
 
 
@@ -182,8 +186,8 @@ def build_graph(points: DataFrame, dimension: int, settings: GraphSettings = Gra
     return graph
 
 
-def _look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scores of a node's neighbours for a query, those above the query's worst."""
+def _look(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Scores of a node's neighbours for a query, the best ``most`` above the query's worst."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -198,7 +202,7 @@ def _look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append(np.einsum("ij,ij->i", near[:, :-1], against[row[part]]) * near[:, -1])
         scores = np.concatenate(out) if out else np.empty(0, np.float32)
         kept = scores > worst.to_numpy()[row]
-        frame = _lists(query.to_numpy()[row[kept]], ids.flatten().to_numpy()[kept], scores[kept], 1 << 30)
+        frame = _lists(query.to_numpy()[row[kept]], ids.flatten().to_numpy()[kept], scores[kept], most)
         nodes, starts, others, found = frame
         offsets = pa.array(np.append(starts, len(others)).astype(np.int32))
         yield pa.RecordBatch.from_arrays(
@@ -230,8 +234,8 @@ def search_graph(graph: DataFrame, queries: DataFrame, wanted: int, settings: Gr
         hop += 1
         worst = F.when(F.size("ids") >= beam, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float").alias("worst")
         looking = going.select("node", "packed", worst, F.explode("next").alias("at"))
-        found = looking.join(near, "at").select("node", "packed", "worst", "near", "vectors").mapInArrow(_look, LISTS)
-        best = _by_node(going.drop("next").union(found), count, 2 * beam)
+        found = looking.join(near, "at").select("node", "packed", "worst", "near", "vectors").mapInArrow(partial(_look, most=2 * beam), LISTS)
+        best = _by_node(going.drop("next").union(found), count, 2 * beam, max(1, LOOKS_AT_ONCE // beam))
         before = going.select(F.col("node").alias("of"), F.slice("ids", 1, beam).alias("old"))
         beam *= 2 if hop >= settings.hops else 1
         best = best.join(before, F.col("node") == F.col("of")).select(

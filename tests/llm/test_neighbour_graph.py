@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from layerhouse.llm import neighbour_graph
 from layerhouse.llm.neighbour_graph import GraphSettings, nearest_neighbours
 
 
@@ -59,3 +61,26 @@ def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in nearest_neighbours(table, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 0.0)]
     assert nearest_neighbours(table.limit(0), F.lit(True)).collect() == []
+
+
+def test_a_look_returns_the_best_finds_only():
+    rng = np.random.default_rng(5)
+    near = np.hstack([rng.normal(size=(50, 4)), np.ones((50, 1))]).astype(neighbour_graph.PACKED)
+    query = np.array([1, 0, 0, 0, 1], neighbour_graph.PACKED)
+    columns = {"query": [7], "packed": [query.tobytes()], "worst": [-9.0], "near": [list(range(50))], "vectors": [[v.tobytes() for v in near]]}
+    (found,) = neighbour_graph._look([pa.RecordBatch.from_pydict(columns)], most=5)
+    assert found["ids"].to_pylist() == [np.argsort(-near[:, 0].astype(float), kind="stable")[:5].tolist()]
+
+
+def test_queries_are_merged_in_groups_that_shrink_with_their_beam(spark, monkeypatch):
+    groups = []
+
+    def spy(rows, count, most, *at_once, merge=neighbour_graph._by_node):
+        groups.append((most, *at_once))
+        return merge(rows, count, most, *at_once)
+
+    monkeypatch.setattr(neighbour_graph, "_by_node", spy)
+    vectors = np.random.default_rng(6).normal(size=(200, 8))
+    _recall(spark, vectors, k=5, beam=100)
+    searches = [g for g in groups if g[0] >= 200]
+    assert searches and all(most * at_once <= 2 * neighbour_graph.LOOKS_AT_ONCE for most, at_once in searches)
