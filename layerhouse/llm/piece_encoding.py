@@ -223,6 +223,8 @@ def decode_texts(encoded: DataFrame, model: bytes, ids_column: str = "piece_ids"
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         decoder = _once(Spelling, shared.value)
         for arrays in row_slices(batches):
-            yield pa.array([decoder.decode(ids.as_py()) for ids in arrays], pa.binary()).cast(pa.string())
+            ids = arrays.flatten().to_numpy(zero_copy_only=False).tolist()
+            ends = np.cumsum(arrays.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+            yield pa.array([decoder.decode(ids[a:b]) for a, b in zip([0, *ends], ends)], pa.binary()).cast(pa.string())
 
     return encoded.withColumn(text_column, decode(F.col(ids_column)))

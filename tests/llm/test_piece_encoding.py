@@ -39,3 +39,10 @@ def test_a_million_characters_without_a_space(spark, model):
     row = decode_texts(encode_texts(spark.createDataFrame([(text,)], "text string"), model), model).first()
     assert row.piece_ids == sentencepiece.SentencePieceProcessor(model_proto=model).encode(text)
     assert row.decoded == text
+
+
+def test_null_and_empty_arrays_between_others_decode_to_empty_texts(spark, model):
+    texts = ["one two", None, "", "three"] * 100
+    encoded = encode_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), model)
+    some = encoded.selectExpr("doc_id", "if(text is null, null, piece_ids) as piece_ids")
+    assert [r.decoded for r in decode_texts(some, model).orderBy("doc_id").collect()] == [t or "" for t in texts]
