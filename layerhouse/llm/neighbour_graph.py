@@ -1,10 +1,11 @@
-"""Nearest neighbours by inner product, over a neighbour graph built by NN-descent.
+"""Nearest neighbours by inner product, over a graph of neighbour lists.
 
-NN-descent starts from rough neighbour lists and improves them in rounds of joins: every node
-sends its vector to its neighbours, and nodes that meet at a common neighbour are compared,
-as a neighbour's neighbours are likely to be neighbours too.  Queries then search the graph
-greedily: they look at the neighbours of the best nodes found so far and keep the best of
-all.  Both go on until they find hardly anything better, so the effort follows the table.
+The lists start empty and improve in rounds of joins.  As in NN-descent, nodes that share a near
+node are compared, as they are likely to be neighbours; here the nodes they share are landmarks,
+picked anew for each round.  Every node sends its vector to the few landmarks nearest to it, so
+what a round sends and finds grows with the number of nodes.  Queries then search the graph greedily: they look at the
+neighbours of the best nodes found so far and keep the best of all.  Both go on until they
+find hardly anything better, so the effort follows the table.
 
 Lists hold neighbours by direction, which lead anywhere in few steps; a search ranks what it
 sees by the inner product.  Equal vectors are one node, so any number of copies costs no more
@@ -13,6 +14,7 @@ than one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -29,22 +31,20 @@ PACKED = np.float16
 GROUP_ROWS = 50_000
 NODES_AT_ONCE = 4000  # whose lists are merged together
 LOOKS_AT_ONCE = 25_000  # of queries whose finds are merged together
+SCORES_AT_ONCE = 4_000_000  # of nodes against landmarks
 LISTS = "node long, packed binary, ids array<long>, scores array<float>"
 
 
 class GraphSettings(NamedTuple):
-    """``neighbours`` per node; ``splits`` random partitions into cells of about
-    ``cell_rows`` nodes give the first lists, and joins improve them.  Nodes meet at
-    a common neighbour in parties of about ``party`` and report ``reports`` finds each.  A
-    search looks around its best ``beam`` nodes ``hops`` times, then around twice as many
-    each time.  Joins end when at most the share ``settled_lists`` of all neighbours is new,
-    a search when at most ``settled`` of its best are."""
+    """``neighbours`` per node.  In each round of joins a node meets others at the ``visits``
+    landmarks nearest to it, in cells of about ``cell_rows`` nodes.  A search looks around its
+    best ``beam`` nodes ``hops`` times, then around twice as many each time.  Joins end when
+    at most the share ``settled_lists`` of all neighbours is new, a search when at most
+    ``settled`` of its best are."""
 
     neighbours: int = 32
-    splits: int = 4
+    visits: int = 4
     cell_rows: int = 1600
-    party: int = 96
-    reports: int = 8
     beam: int = 256
     hops: int = 4
     settled_lists: float = 0.1
@@ -82,14 +82,15 @@ def _frame(lists: tuple[np.ndarray, ...], packed: dict[int, bytes] | None = None
 
 
 def _within_cell(cell: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Compare all nodes of one cell."""
-    nodes, vectors = cell["node"].to_numpy(), _unpack(cell["packed"])[:, :-1]
+    """Compare all nodes of one cell; report partners better than a node's worst neighbour."""
+    nodes, worst, vectors = cell["node"].to_numpy(), cell["worst"].to_numpy(), _unpack(cell["packed"])[:, :-1]
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
     count = min(most, len(nodes) - 1)
     best = np.argpartition(-scores, max(count - 1, 0), axis=1)[:, :count]
-    found = _lists(np.repeat(nodes, count), nodes[best].ravel(), np.take_along_axis(scores, best, 1).ravel(), most)
-    return _frame(found)
+    value = np.take_along_axis(scores, best, 1)
+    member, place = np.nonzero(value > worst[:, None])
+    return _frame(_lists(nodes[member], nodes[best[member, place]], value[member, place], most))
 
 
 def _merge(part: pd.DataFrame, most: int) -> pd.DataFrame:
@@ -104,85 +105,53 @@ def _merge(part: pd.DataFrame, most: int) -> pd.DataFrame:
     return pd.concat([merged, own[~own["node"].isin(merged["node"])]])
 
 
-def _meet(part: pd.DataFrame, reports: int) -> pd.DataFrame:
-    """Compare the nodes of each party; report partners better than a node's worst neighbour."""
-    part = part.sort_values(["centre", "party"], ignore_index=True)
-    new = (part["centre"].diff() != 0) | (part["party"].diff() != 0)
-    starts = np.flatnonzero(new)
-    sizes = np.diff(np.append(starts, len(part)))
-    nodes, worst, vectors = part["node"].to_numpy(), part["worst"].to_numpy(), _unpack(part["packed"])[:, :-1]
-    found: list[tuple[np.ndarray, ...]] = []
-    order = np.argsort(sizes, kind="stable")
-    order = order[sizes[order] > 1]
-    at = 0
-    while at < len(order):
-        width = sizes[order[min(at + 63, len(order) - 1)]]
-        chosen = order[at : at + 64]
-        at += len(chosen)
-        slot = np.arange(width)
-        rows = np.minimum(starts[chosen][:, None] + slot, len(part) - 1)
-        real = slot < sizes[chosen][:, None]
-        batch = vectors[rows]
-        scores = batch @ batch.transpose(0, 2, 1)
-        scores[~(real[:, :, None] & real[:, None, :])] = -np.inf
-        scores[:, slot, slot] = -np.inf
-        scores[scores <= worst[rows][:, :, None]] = -np.inf
-        count = min(reports, width)
-        best = np.argpartition(-scores, count - 1, axis=2)[:, :, :count]
-        value = np.take_along_axis(scores, best, 2)
-        party, member, _ = np.nonzero(value > -np.inf)
-        partner = best[value > -np.inf]
-        found.append((nodes[rows[party, member]], nodes[rows[party, partner]], value[value > -np.inf]))
-    if not found:
-        return _frame((np.empty(0, np.int64), np.empty(0, int), np.empty(0, np.int64), np.empty(0)))
-    return _frame(_lists(*map(np.concatenate, zip(*found)), most=1 << 30))
-
-
 def _by_node(rows: DataFrame, count: int, most: int, at_once: int = NODES_AT_ONCE) -> DataFrame:
     """Merge the lists of each of ``count`` nodes, about ``at_once`` nodes at a time."""
     task = F.pmod(F.xxhash64("node"), F.lit(count // at_once + 1))
     return rows.groupBy(task).applyInPandas(lambda part: _merge(part.iloc[:, -4:], most), LISTS)
 
 
-def build_graph(points: DataFrame, dimension: int, settings: GraphSettings = GraphSettings()) -> DataFrame:
-    """Neighbour lists of all ``points`` (``node``, ``packed``: distinct vectors)."""
-    count = points.count()
-    bits = max(0, int(np.ceil(np.log2(max(count, 1) / settings.cell_rows))))
-    planes = np.random.default_rng(7).normal(size=(dimension, settings.splits * bits)).astype(np.float32)
+def _meet(graph: DataFrame, landmarks: np.ndarray, turn: int, settings: GraphSettings) -> DataFrame:
+    """Compare the nodes that share one of their nearest ``landmarks``; a list per node and landmark."""
+    visits = min(settings.visits, len(landmarks))
 
     @F.arrow_udf("array<long>")
-    def cells(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def nearest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        step = max(1, SCORES_AT_ONCE // len(landmarks))
         for packed in batches:
-            sides = (_unpack(packed.to_pylist())[:, :-1] @ planes > 0).reshape(len(packed), settings.splits, bits)
-            yield pa.array(list(sides @ (1 << np.arange(bits))), pa.list_(pa.int64()))
-
-    placed = stored(points.select("node", "packed", F.posexplode(cells("packed")).alias("split", "cell")), "graph-cells")
-    parts = placed.groupBy("split", "cell").agg(F.ceil(F.count("*") / (1.5 * settings.cell_rows)).alias("parts"))
-    first = (
-        placed.join(parts, ["split", "cell"])
-        .withColumn("part", F.pmod(F.xxhash64("node", "split"), F.col("parts")))
-        .groupBy("split", "cell", "part")
+            vectors, found = _unpack(packed.to_pylist())[:, :-1], []
+            for at in range(0, len(vectors), step):
+                far = -(vectors[at : at + step] @ landmarks.T)
+                found.extend(np.argpartition(far, visits - 1, axis=1)[:, :visits])
+            yield pa.array(found, pa.list_(pa.int64()))
+
+    full = F.size("scores") >= settings.neighbours
+    worst = F.when(full, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float").alias("worst")
+    placed = stored(graph.select("node", "packed", worst, F.explode(nearest("packed")).alias("cell")), "graph-cells")
+    parts = placed.groupBy("cell").agg(F.ceil(F.count("*") / (1.5 * settings.cell_rows)).alias("parts"))
+    return (
+        placed.join(F.broadcast(parts), "cell")
+        .withColumn("part", F.pmod(F.xxhash64("node", F.lit(turn)), F.col("parts")))
+        .groupBy("cell", "part")
         .applyInPandas(lambda cell: _within_cell(cell, settings.neighbours), LISTS)
     )
+
+
+def build_graph(points: DataFrame, settings: GraphSettings = GraphSettings()) -> DataFrame:
+    """Neighbour lists of all ``points`` (``node``, ``packed``: distinct vectors)."""
+    count = points.count()
+    cells = math.ceil(count * settings.visits / settings.cell_rows) if count > settings.cell_rows else 1
     empty = F.array()
-    alone = points.select("node", "packed", empty.cast("array<bigint>").alias("ids"), empty.cast("array<float>").alias("scores"))
-    graph = stored(_by_node(alone.union(first), count, settings.neighbours), "graph")
-    improving = bits > 0
+    graph = stored(points.select("node", "packed", empty.cast("array<bigint>").alias("ids"), empty.cast("array<float>").alias("scores")), "graph")
+    turn, improving = 0, count > 0
     while improving:
-        full = F.size("scores") >= settings.neighbours
-        worst = F.when(full, F.element_at("scores", -1)).otherwise(F.lit(-2.0)).cast("float")
-        sent = graph.select("node", "packed", F.when(F.size("scores") > 0, worst).alias("worst"), F.explode("ids").alias("centre"))
-        crowded = sent.groupBy("centre").agg(F.ceil(F.count("*") / settings.party).alias("parties")).where("parties > 1")
-        better = (
-            sent.join(crowded, "centre", "left")
-            .withColumn("party", F.pmod(F.xxhash64("node"), F.coalesce("parties", F.lit(1))))
-            .groupBy(F.pmod(F.xxhash64("centre", "party"), F.lit(count * settings.neighbours // GROUP_ROWS + 1)))
-            .applyInPandas(lambda part: _meet(part, settings.reports), LISTS)
-        )
+        turn += 1
+        picked = graph.orderBy(F.xxhash64("node", F.lit(turn)), "node").limit(cells).select("packed").collect()
+        better = _meet(graph, _unpack([row.packed for row in picked])[:, :-1], turn, settings)
         before = graph.select("node", F.col("ids").alias("old"))
         graph = stored(_by_node(graph.union(better), count, settings.neighbours), "graph")
         new = graph.join(before, "node").agg(F.sum(F.size(F.array_except("ids", "old")))).first()[0]
-        improving = new > settings.settled_lists * settings.neighbours * count
+        improving = cells > 1 and new > settings.settled_lists * settings.neighbours * count
     return graph
 
 
@@ -292,7 +261,7 @@ def nearest_neighbours(
     members = valid.select("id", "vector").withColumn("place", F.row_number().over(copies)).where(F.col("place") <= k + 1)
     members = stored(members.withColumn("node", F.min("id").over(Window.partitionBy("vector"))), "vector-members")
     nodes = members.where("place = 1").select("node", "vector")
-    graph = build_graph(nodes.select("node", pack("vector", F.lit(longest)).alias("packed")), dimension, settings)
+    graph = build_graph(nodes.select("node", pack("vector", F.lit(longest)).alias("packed")), settings)
 
     asked = stored(valid.where("asks").select("id", "vector", "norm").join(nodes, "vector"), "vector-queries")
     queries = asked.select(F.col("id").alias("query"), pack("vector", "norm").alias("packed"), F.col("node").alias("start"))

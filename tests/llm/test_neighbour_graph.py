@@ -84,3 +84,21 @@ def test_queries_are_merged_in_groups_that_shrink_with_their_beam(spark, monkeyp
     _recall(spark, vectors, k=5, beam=100)
     searches = [g for g in groups if g[0] >= 200]
     assert searches and all(most * at_once <= 2 * neighbour_graph.LOOKS_AT_ONCE for most, at_once in searches)
+
+
+def test_a_join_returns_a_few_lists_per_node_in_tables_of_any_size(spark, monkeypatch):
+    lists = []
+
+    def spy(rows, count, *rest, merge=neighbour_graph._by_node):
+        lists.append(rows.count() / count)
+        return merge(rows, count, *rest)
+
+    monkeypatch.setattr(neighbour_graph, "_by_node", spy)
+    settings = GraphSettings()
+    for size in (3000, 12000):
+        vectors = np.random.default_rng(7).normal(size=(size, 16))
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        packed = np.hstack([vectors, np.ones((size, 1))]).astype(neighbour_graph.PACKED)
+        points = spark.createDataFrame([(i, v.tobytes()) for i, v in enumerate(packed)], "node long, packed binary")
+        assert neighbour_graph.build_graph(points, settings=settings).count() == size
+    assert max(lists) <= 1 + settings.visits
