@@ -99,3 +99,23 @@ def test_subtotals_are_not_shuffled_per_customer(spark, folder):
     dealt = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
     assert any("all_months" in keys for keys in dealt)
     assert not any("all_months" in keys and "sls_cust_id" in keys for keys in dealt)
+
+
+def test_pairs_count_each_product_once_per_order(spark):
+    lines = [("1", "a"), ("1", "A "), ("1", "b"), ("1", "é"), ("2", "b"), ("2", "a"), ("3", "c"), ("", "a"), ("", ""), (None, "a"), (None, "b"), ("4", None), ("1", None)]
+    sales = spark.createDataFrame(lines, "sls_ord_num STRING, sls_prd_key STRING")
+    got = {tuple(r)[:5]: r.lift for r in reports.products_bought_together(sales).collect()}
+    assert got == {
+        ("A", "B", 2, 3, 2): 2 * 4 / 6,
+        ("A", "É", 1, 3, 1): 4 / 3,
+        ("B", "É", 1, 2, 1): 4 / 2,
+        ("", "A", 1, 1, 3): 4 / 3,
+    }
+    assert reports.products_bought_together(sales.limit(0)).collect() == []
+
+
+def test_baskets_are_formed_in_one_shuffle_of_the_lines(spark, folder):
+    plan = queries.products_bought_together(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    dealt = [re.findall(r"(\w+)#", keys) for keys in re.findall(r"hashpartitioning\(([^)]*)\)", plan)]
+    assert ["order"] in dealt
+    assert not any("order" in keys and len(keys) > 1 for keys in dealt)
