@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from layerhouse.operators.comparison import one_edit_apart, row_differences
-from layerhouse.operators.discovery import minimal_keys
+from layerhouse.operators.discovery import column_inclusions, minimal_keys
 from layerhouse.plans import column_profiles, jobs, queries
 from layerhouse.plans.warehouse import Warehouse
 from layerhouse.schemas import TABLE_ORDER
@@ -57,6 +57,25 @@ def test_keys_of_a_large_table_are_found_in_steps(spark, monkeypatch):
         assert sorted(minimal_keys(df, min_share)) == _plain_keys(columns, rows, min_share)
 
 
+def test_inclusions_count_repeats_and_keep_types_apart(spark):
+    orders = spark.createDataFrame([("1", 1, "x"), ("1", 2, None), ("2", 1, None), ("3 ", None, None), (None, 7, "X")], "code STRING, id BIGINT, note STRING")
+    items = spark.createDataFrame([("1", 1, 1), ("2", 1, 2), ("2", 2, 3), ("", None, 4)], "code STRING, id BIGINT, place INT")
+    empty = spark.createDataFrame([(None, None)], "code STRING, id BIGINT")
+    got = column_inclusions({"orders": orders, "items": items, "empty": empty}, 0.7).collect()
+    assert sorted(map(tuple, got)) == [
+        ("items", "code", "orders", "code", 0.75, 1),
+        ("items", "id", "orders", "id", 1.0, 0),
+        ("orders", "code", "items", "code", 0.75, 1),
+        ("orders", "id", "items", "id", 0.75, 1),
+    ]
+
+
+def test_inclusions_read_tables_once_and_gather_no_lists_per_value(spark, data_root):
+    plan = queries.discover_foreign_keys(spark, os.path.join(data_root, "sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == len(TABLE_ORDER)
+    assert "ObjectHashAggregate" not in plan
+
+
 def test_all_pairs_one_edit_apart(spark):
     rng = random.Random(3)
     words = {"", "a", "é", "🙂a"} | {"".join(rng.choices("abé🙂", k=rng.randrange(1, 6))) for _ in range(300)}
