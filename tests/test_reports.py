@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,6 +103,37 @@ def test_subtotals_are_not_shuffled_per_customer(spark, folder):
     assert not any("all_months" in keys and "sls_cust_id" in keys for keys in dealt)
 
 
+def test_cube_gathers_no_lists_per_customer(spark, folder):
+    plan = queries.sales_cube(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan
+
+
+def test_cube_counts_customers_exactly(spark):
+    rng = random.Random(5)
+    months = [None, dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)]
+    codes = {"P1": "Bikes", "P2": "Bikes", "P3": "Clothing", "P4": "n/a", None: "n/a"}
+    places = {1: "France", 2: "France", 3: "Germany", 4: "n/a", None: "n/a"}
+    lines = [(rng.choice([*places]), rng.choice([*codes]), rng.choice(months), rng.choice([None, 5, 7])) for _ in range(60)]
+    expected = {}
+    for customer, code, month, amount in lines:
+        for by_country, by_category, by_month in product((True, False), repeat=3):
+            key = (by_country and places[customer] or None, by_category and codes[code] or None, month if by_month else None, not by_month)
+            group = expected.setdefault(key, [set(), 0, 0])
+            group[0] |= {customer} - {None}
+            group[1] += 1
+            group[2] += amount or 0
+    tables = [
+        spark.createDataFrame(lines, "sls_cust_id BIGINT, sls_prd_key STRING, sls_order_dt DATE, sls_sales INT"),
+        spark.createDataFrame([(i, f"c{i}", None) for i in (1, 2, 3, 4)], "cst_id BIGINT, cst_key STRING, cst_create_date DATE"),
+        spark.createDataFrame([("C1", "France"), ("c2", "France"), ("c3", "Germany"), ("c4", "France"), ("c4", "Germany")], "cid STRING, cntry STRING"),
+        spark.createDataFrame([("BI-KE-P1", None), ("BI-KE-p2", None), ("CL-OT-P3", None)], "prd_key STRING, prd_start_dt TIMESTAMP_NTZ"),
+        spark.createDataFrame([("BI_KE", "Bikes"), ("CL_OT", " Clothing")], "id STRING, cat STRING"),
+    ]
+    got = reports.sales_cube(*tables).collect()
+    assert rows(got) == rows([(*key, len(group[0]), *group[1:]) for key, group in expected.items()])
+    assert reports.sales_cube(tables[0].limit(0), *tables[1:]).collect() == []
+
+
 def test_pairs_count_each_product_once_per_order(spark):
     lines = [("1", "a"), ("1", "A "), ("1", "b"), ("1", "é"), ("2", "b"), ("2", "a"), ("3", "c"), ("", "a"), ("", ""), (None, "a"), (None, "b"), ("4", None), ("1", None)]
     sales = spark.createDataFrame(lines, "sls_ord_num STRING, sls_prd_key STRING")
